@@ -68,3 +68,26 @@ def stage_table(spark: SparkSession, df_factory, path: str, partition_by=None) -
 def write_json_document(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write a one-row DataFrame (nested structs allowed) as one JSON file."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_version(spark: SparkSession, base: str):
+    """(number, path) of the newest finished `v=N` snapshot under `base`,
+    or (0, None) when there is none."""
+    fs, hbase = _fs(spark, base)
+    if not fs.exists(hbase):
+        return 0, None
+    best = (0, None)
+    for status in fs.listStatus(hbase):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            n = int(name[2:])
+            path = os.path.join(base, name)
+            if n > best[0] and is_done(spark, path):
+                best = (n, path)
+    return best
