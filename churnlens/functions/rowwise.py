@@ -9,6 +9,7 @@ Conventions:
     row_std   - sample standard deviation of the non-null values, NULL below two
     is_zero   - `x = 0` that is false (not NULL) for a NULL x
     safe_div  - a / b, `default` when b is 0 or NULL
+    zero_guard_div - a / b, `default` when b is 0, NULL when b is NULL
 """
 
 from __future__ import annotations
@@ -82,9 +83,8 @@ def safe_div(a, b, default=0.0) -> Column:
 
 
 def zero_guard_div(a, b, default=0.0) -> Column:
-    """a / b with `default` when b = 0; NULL when either side is NULL."""
+    """a / b, `default` when b = 0 (whatever a is); otherwise NULL when
+    either side is NULL."""
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return (F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
-            .when(b == 0, F.lit(default))
-            .otherwise(_dbl(a) / _dbl(b)))
+    return F.when(b == 0, F.lit(default)).otherwise(_dbl(a) / _dbl(b))
