@@ -106,6 +106,38 @@ class RobustScaler:
                                   for r in self.fit_frame(df).collect()})
 
 
+# ----------------------------------------------------------- standardiser
+
+@dataclass
+class StandardizerModel:
+    figures: dict[str, tuple[float, float]]  # mean, sample standard deviation (0 read as 1)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({c: (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
+                               for c, (m, s) in self.figures.items() if c in df.columns})
+
+
+class Standardizer:
+    """(x - mean) / sample standard deviation, a zero deviation read as 1;
+    one aggregation."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = list(columns)
+
+    def fit(self, df: DataFrame) -> StandardizerModel:
+        aggs = []
+        for i, c in enumerate(self.columns):
+            aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"),
+                     F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}")]
+        row = df.agg(*aggs).collect()[0]
+        figures = {}
+        for i, c in enumerate(self.columns):
+            m, s = row[f"m{i}"], row[f"s{i}"]
+            s = 1.0 if s is None or np.isnan(s) or s == 0 else s
+            figures[c] = (m or 0.0, s)
+        return StandardizerModel(figures)
+
+
 # --------------------------------------------------------------- selector
 
 @dataclass

@@ -91,3 +91,18 @@ def latest_version(spark: SparkSession, base: str):
             if n > best[0] and is_done(spark, path):
                 best = (n, path)
     return best
+
+
+def input_fingerprint(spark: SparkSession, paths) -> str:
+    """Sizes and modification times of input files or folders, so that a
+    stage keyed by it is recomputed when its input changes."""
+    parts = []
+    for p in paths:
+        fs, hpath = _fs(spark, p)
+        if fs.exists(hpath):
+            summary = fs.getContentSummary(hpath)
+            status = fs.getFileStatus(hpath)
+            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
+        else:
+            parts.append(f"{p}:missing")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
