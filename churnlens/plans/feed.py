@@ -157,14 +157,15 @@ def cohort_long(feed: DataFrame) -> DataFrame:
     """Every feed row of a high-value customer with a known churn label,
     with customer_value, high_value and churned attached.
 
-    The per-customer table is joined back to the rows on customer_id; a hot
-    customer id on the row side is split across tasks by adaptive query
-    execution's skew-join handling."""
+    The per-customer table (one aggregation, see customer_segments) is
+    joined back to the rows on customer_id; a hot customer id on the row
+    side is split across tasks by adaptive query execution's skew-join
+    handling."""
+    from churnlens.plans.segmentation import customer_segments
     feed = tables.nan_to_null(feed)
-    hv = segment.high_value_long(feed).select("customer_id", "customer_value", "high_value")
-    lab = label.churn_label_long(feed).select("customer_id", "churned")
-    per_customer = (hv.join(lab, "customer_id")
-                    .filter((F.col("high_value") == 1) & F.col("churned").isNotNull()))
+    per_customer = (customer_segments(feed)
+                    .filter((F.col("high_value") == 1) & F.col("churned").isNotNull())
+                    .select("customer_id", "customer_value", "high_value", "churned"))
     return feed.join(per_customer, "customer_id").select(
         *feed.columns, "customer_value", "high_value", "churned")
 
@@ -177,10 +178,13 @@ def prepare_long_cohort(spark: SparkSession, tables_dir: str, target: str | None
     target = target or store.run_dir(spark, "long_cohort", tables_dir)
     path = f"{target}/cohort"
     cohort = store.stage_table(spark, lambda: cohort_long(feed), path)
-    summary = segment.threshold_summary_long(tables.nan_to_null(feed)).collect()[0]
-    rate = label.churn_label_long(tables.nan_to_null(feed)).agg(F.avg("churned")).collect()[0][0]
+    from churnlens.plans.segmentation import customer_segments
+    summary = customer_segments(tables.nan_to_null(feed)).agg(
+        F.first("threshold").alias("threshold"),
+        F.sum("high_value").alias("high_value_customers"),
+        F.avg("churned").alias("churn_rate")).collect()[0]
     log.info("cohort: threshold=%s high_value_customers=%s churn_rate=%s rows=%s nulls=%s",
-             summary.threshold, summary.high_value_customers, rate,
+             summary.threshold, summary.high_value_customers, summary.churn_rate,
              report["validation"]["rows"], report["null_counts"])
     return cohort
 

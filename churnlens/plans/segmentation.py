@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.rowwise import all_zero, flag
 from churnlens.operators import label, segment
 from churnlens.sources import tables
 
@@ -50,18 +51,40 @@ def churn_label_long_usage_fallback(spark: SparkSession, tables_dir: str) -> Dat
     return label.churn_label_long_usage(tables.subscriber_months(spark, tables_dir))
 
 
+def customer_segments(feed: DataFrame) -> DataFrame:
+    """customer_id, rows, customer_value, threshold, high_value, has_month9,
+    churned: one row per customer of the long feed.
+
+    Value, row count and the current month-9 row come out of *one* grouped
+    aggregation (one scan, one shuffle by customer_id, partial aggregates so
+    a hot id is reduced map-side); the row-weighted threshold is computed
+    from that same per-customer table and attached as a broadcast one-row
+    table, so no join on customer_id is needed."""
+    good = F.col("month").isin(*tables.GOOD_MONTHS)
+    others = [c for c in feed.columns if c != "loaded_at"]
+    m9 = F.when(F.col("month") == tables.CHURN_MONTH,
+                F.struct(F.col("loaded_at"), *[F.col(c) for c in others]))
+    per_customer = feed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.when(good, F.col("recharge_amount"))).alias("customer_value"),
+        F.max(m9).alias("m9"))
+    thr = segment.weighted_threshold(per_customer)
+    has9 = F.col("m9").isNotNull()
+    churned = F.when(has9, flag(all_zero([F.col(f"m9.{c}") for c in label.LONG_DIRECTION_COLUMNS])))
+    return (segment.with_threshold(per_customer, thr)
+            .select("customer_id", "rows", "customer_value", "threshold",
+                    segment.high_value_flag().alias("high_value"),
+                    has9.alias("has_month9"), churned.cast("int").alias("churned")))
+
+
 def segment_labels_long(feed: DataFrame) -> DataFrame:
-    """customer_id, customer_value, high_value, churned (one row per
-    customer). Both sides are grouped by customer_id, so Spark joins them
-    on the same hash partitioning."""
-    hv = segment.high_value_long(feed).select("customer_id", "customer_value", "high_value")
-    lab = label.churn_label_long(feed).select("customer_id", "churned")
-    return hv.join(lab, "customer_id")
+    """customer_id, customer_value, high_value, churned (one row per customer)."""
+    return customer_segments(feed).select("customer_id", "customer_value", "high_value", "churned")
 
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, churners and churn rate for high-value and other customers."""
-    seg = segment_labels_long(tables.subscriber_months(spark, tables_dir))
+    seg = customer_segments(tables.subscriber_months(spark, tables_dir))
     return (seg.filter(F.col("churned").isNotNull())
             .groupBy("high_value")
             .agg(F.count(F.lit(1)).alias("customers"),
