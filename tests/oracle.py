@@ -61,3 +61,12 @@ def assert_matches_sql(df, sql, tables_dir, places=6):
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)
+
+
+def dataset(data_root, name):
+    """Folder of a named test dataset; the small odd-rows copy falls back
+    to sf0.001 where it is not provided."""
+    path = os.path.join(data_root, name)
+    if name == "odd" and not os.path.isdir(path):
+        return os.path.join(data_root, "sf0.001")
+    return path

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from churnlens.plans import evaluation as ev
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
 CASES = [
     (ev.model_metric_table, ev.MODEL_METRIC_TABLE_SQL),
@@ -24,7 +24,7 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    tables_dir = os.path.join(data_root, dataset)
+    tables_dir = dataset_dir(data_root, dataset)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
 
@@ -49,7 +49,7 @@ def test_bands_at_edges(spark):
 
 
 def test_evaluate_models_writes_json_report(spark, data_root, tmp_path):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     out = str(tmp_path / "report")
     table = ev.evaluate_models(spark, tables_dir, report_to=out)
     doc = ev.read_report(out)

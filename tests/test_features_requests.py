@@ -9,7 +9,7 @@ import pytest
 from churnlens.plans import features as fp
 from churnlens.plans import requests as rp
 from churnlens.sources import tables
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
 CASES = [
     (fp.features_clean, fp.FEATURES_CLEAN_SQL),
@@ -22,12 +22,12 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    tables_dir = os.path.join(data_root, dataset)
+    tables_dir = dataset_dir(data_root, dataset)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
 
 def test_magnitude_top_factors_brute_force(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     got = {r.request_id: r for r in rp.magnitude_top_factors(spark, tables_dir).collect()}
     status = {r.request_id: r.status for r in rp.validate_scoring_requests(spark, tables_dir).collect()}
     assert set(got) == {k for k, s in status.items() if s == "accepted"}
@@ -50,7 +50,7 @@ def test_magnitude_top_factors_brute_force(spark, data_root):
 
 
 def test_features_parity_runs_with_expected_columns(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     df = fp.features_parity(spark, tables_dir)
     cols = set(df.columns)
     for c in ("customer_id", "total_calls_m8", "calls_change", "calls_trend", "data_trend",

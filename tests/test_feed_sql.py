@@ -6,7 +6,7 @@ import pytest
 
 from churnlens.plans import feed
 from churnlens.sources import tables
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
 CASES = [
     (feed.upsert_customer_months, feed.UPSERT_CUSTOMER_MONTHS_SQL),
@@ -23,12 +23,12 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    tables_dir = os.path.join(data_root, dataset)
+    tables_dir = dataset_dir(data_root, dataset)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
 
 def test_distinct_customers_approx_within_bound(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     exact = {r.month: r.customers for r in feed.distinct_customers_by_month(spark, tables_dir).collect()}
     est = {r.month: r.customers_estimate for r in feed.distinct_customers_approx(spark, tables_dir).collect()}
     assert set(exact) == set(est)
@@ -40,7 +40,7 @@ def test_distinct_customers_approx_within_bound(spark, data_root):
 
 
 def test_upsert_is_idempotent_and_order_free(spark, data_root, tmp_path):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     raw = tables.read_table(spark, tables_dir, "subscriber_months")
     a, b = raw.randomSplit([0.5, 0.5], seed=7)
     t1, t2 = str(tmp_path / "t1"), str(tmp_path / "t2")

@@ -6,7 +6,7 @@ import pytest
 
 from churnlens.operators import current, label, segment
 from churnlens.plans import segmentation as seg
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
 CASES = [
     (seg.high_value_threshold_long, segment.HIGH_VALUE_THRESHOLD_LONG_SQL),
@@ -27,7 +27,7 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    tables_dir = os.path.join(data_root, dataset)
+    tables_dir = dataset_dir(data_root, dataset)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {dataset} tables")
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)

@@ -9,7 +9,7 @@ import pytest
 
 from churnlens.plans import wide
 from churnlens.sources import tables
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
 CASES = [
     (wide.null_counts_wide, wide.NULL_COUNTS_WIDE_SQL),
@@ -28,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, sql):
-    tables_dir = os.path.join(data_root, dataset)
+    tables_dir = dataset_dir(data_root, dataset)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
 
@@ -42,7 +42,7 @@ def _features_frame(tables_dir):
 
 
 def test_feature_selection_brute_force(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     df, cols = _features_frame(tables_dir)
     got = {r.column_name: r for r in wide.feature_selection(spark, tables_dir).collect()}
     assert list(got) == cols or set(got) == set(cols)
@@ -73,7 +73,7 @@ def test_feature_selection_brute_force(spark, data_root):
 
 
 def test_pca_components_match_numpy(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     df, cols = _features_frame(tables_dir)
     x = df.fillna(df.median()).to_numpy()
     ev = np.sort(np.linalg.eigvalsh(np.cov(x, rowvar=False)))[::-1]
@@ -87,7 +87,7 @@ def test_pca_components_match_numpy(spark, data_root):
 
 
 def test_column_rename_plan(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = dataset_dir(data_root, "odd")
     rows = wide.column_rename_plan(spark, tables_dir).orderBy("position").collect()
     names = tables.read_table(spark, tables_dir, "subscriber_wide").columns
     assert [r.source_name for r in rows] == names
