@@ -69,6 +69,11 @@ def keyword_usage_columns(df: DataFrame, churn_month: int = CHURN_MONTH):
             and any(k in f.name.lower() for k in USAGE_KEYWORDS)]
 
 
+def row_sum_keyword(wide: DataFrame, churn_month: int = CHURN_MONTH):
+    """Summed churn-month usage over the keyword-matched columns (NULL as 0)."""
+    return row_sum(keyword_usage_columns(wide, churn_month))
+
+
 def churn_label_wide_keyword(wide: DataFrame) -> DataFrame:
     usage = row_sum(keyword_usage_columns(wide))
     return wide.select("mobile_number", usage.alias("usage_9"), flag(usage == 0).alias("churned"))

@@ -182,3 +182,94 @@ FROM (SELECT circle_id,
       FROM v)
 GROUP BY circle_id, high_value
 """
+
+
+# ------------------------------------------------- shape-agnostic cohort
+
+def _first_matching(columns, *fragments, any_of=()):
+    for c in columns:
+        low = c.lower()
+        if all(f in low for f in fragments) and (not any_of or any(a in low for a in any_of)):
+            return c
+    return None
+
+
+def long_value_expr(df: DataFrame):
+    """Good-phase value of a long row: recharge_amount; else the mean of the
+    row's recharge_amount_m6/_m7 columns; else the row's call volume."""
+    from churnlens.functions.rowwise import row_mean, row_sum
+    if "recharge_amount" in df.columns:
+        return F.col("recharge_amount")
+    per_month = [c for c in (f"recharge_amount_m{m}" for m in tables.GOOD_MONTHS) if c in df.columns]
+    if per_month:
+        return row_mean(per_month)
+    calls = [c for c in df.columns if "call" in c.lower()]
+    if calls:
+        return row_sum(calls)
+    raise ValueError("no recharge or call columns to value customers by")
+
+
+def long_churn_flag(df: DataFrame):
+    """Churn test on a churn-month row: the first incoming-call, outgoing-call
+    and data/usage columns all 0; else the summed calls/duration/usage is 0."""
+    from churnlens.functions.rowwise import row_sum
+    inc = _first_matching(df.columns, "incoming", "call")
+    out = _first_matching(df.columns, "outgoing", "call")
+    data = _first_matching(df.columns, any_of=("data", "internet", "usage"))
+    if inc and out and data:
+        return flag(all_zero([inc, out, data]))
+    usage = [c for c in df.columns if any(k in c.lower() for k in ("call", "duration", "usage"))]
+    if usage:
+        return flag(row_sum(usage) == 0)
+    raise ValueError("no usage columns to define churn by")
+
+
+def prepare_cohort(df: DataFrame, identify_high_value: bool = True, define_churn: bool = True,
+                   high_value_only: bool = True) -> DataFrame:
+    """Validate, segment and label a usage table of either shape, each step
+    optional: the composite preparation the training input is made with.
+
+    Wide tables: value = mean of the first present recharge-like column per
+    good month, else the summed good-phase minutes; churn = the standard or
+    alternative churn-month columns all 0, else the keyword fallback. Long
+    tables: value per customer from its good-phase rows, threshold over
+    rows; churn from the customer's latest churn-month row, joined back."""
+    from churnlens.sources import schema as sch
+    from churnlens.functions.rowwise import row_mean
+    fmt = sch.detect_format(df)
+    sch.id_column(df)
+    df = sch.normalise_id(tables.nan_to_null(df))
+    if fmt == "wide":
+        if identify_high_value:
+            vcols = sch.wide_value_columns(df)
+            value = row_mean(vcols) if vcols else segment.wide_minutes_value()
+            df = segment.high_value_wide(df, value).drop("threshold")
+        if define_churn:
+            cols = sch.wide_churn_columns(df)
+            if cols:
+                df = df.withColumn("churned", flag(all_zero(cols)))
+            else:
+                df = df.withColumn("churned", flag(
+                    label.row_sum_keyword(df) == 0))
+    else:
+        per_customer = df.select("customer_id").distinct()
+        if identify_high_value:
+            hv = segment.high_value_long(df, long_value_expr(df)).select(
+                "customer_id", "customer_value", "high_value")
+            per_customer = per_customer.join(hv, "customer_id", "left")
+        if define_churn:
+            rows9 = df.filter(F.col("month") == tables.CHURN_MONTH)
+            order = (["loaded_at"] if "loaded_at" in df.columns else []) + [
+                c for c in df.columns if c not in ("customer_id", "loaded_at")]
+            lab = (rows9.withColumn("__f", long_churn_flag(df))
+                   .groupBy("customer_id")
+                   .agg(F.max_by("__f", F.struct(*[F.col(c) for c in order])).alias("churned")))
+            per_customer = per_customer.join(lab, "customer_id", "left")
+        df = df.join(per_customer, "customer_id", "left")
+        if define_churn:
+            df = df.filter(F.col("churned").isNotNull())
+    if high_value_only:
+        if "high_value" not in df.columns:
+            raise ValueError("high_value flag missing: identify high-value customers first")
+        df = df.filter(F.col("high_value") == 1)
+    return df
