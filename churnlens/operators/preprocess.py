@@ -276,9 +276,9 @@ class PCA:
     """Principal components of centred (not scaled) features, keeping the
     smallest number whose cumulative explained variance exceeds `variance`.
 
-    The sample covariance matrix is one aggregation of p(p+1)/2
-    `covar_samp` figures (Spark's numerically stable co-moment update); the
-    p x p eigen-decomposition runs on the driver."""
+    The sample covariance matrix comes from the pairwise-moment kernel
+    (numpy matrix products per partition, a grouped sum across them); only
+    the p x p matrix reaches the driver for the eigen-decomposition."""
 
     def __init__(self, columns: list[str], variance: float = 0.95):
         self.columns = list(columns)
@@ -287,18 +287,9 @@ class PCA:
     def fit(self, df: DataFrame) -> PCAModel:
         cols = self.columns
         p = len(cols)
-        aggs = [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
-        for i in range(p):
-            for j in range(i, p):
-                aggs.append(F.covar_samp(F.col(cols[i]).cast("double"),
-                                         F.col(cols[j]).cast("double")).alias(f"c_{i}_{j}"))
-        row = df.agg(*aggs).collect()[0]
-        cov = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                v = row[f"c_{i}_{j}"]
-                v = 0.0 if v is None or np.isnan(v) else v
-                cov[i, j] = cov[j, i] = v
+        means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+        cov = stats.covariance_matrix(df, cols)
+        row = {f"m{i}": means[f"m{i}"] for i in range(p)}
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]
         vals = np.clip(vals[order], 0.0, None)

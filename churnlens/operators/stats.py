@@ -7,10 +7,70 @@ driver only as those p x p numbers, never as rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.quantile import exact_quantiles
+
+MOMENTS_SCHEMA = T.StructType([T.StructField(n, T.IntegerType() if n in ("i", "j") else T.DoubleType())
+                               for n in ("i", "j", "n", "sa", "sb", "saa", "sbb", "sab")])
+
+
+def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
+    """i, j (i <= j), n, sa, sb, saa, sbb, sab: pairwise-complete moments of
+    every column pair, over the rows where both are present.
+
+    Each partition reduces its Arrow batches with numpy matrix products
+    (mask' mask, x' mask, x^2' mask, x' x) to p x p figures, so a task emits
+    p(p+1)/2 rows whatever its size; a grouped sum merges the partitions.
+    Values are shifted by the column means first (one small aggregation),
+    which keeps the sums of squares free of cancellation."""
+    p = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    shift = np.array([float(means[f"m{i}"] or 0.0) for i in range(p)])
+    iu, ju = np.triu_indices(p)
+
+    def kernel(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype(float)
+            z = np.where(m > 0, x, 0.0)
+            parts = (m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z)
+            acc = parts if acc is None else tuple(a + b for a, b in zip(acc, parts))
+        if acc is not None:
+            n, s, ss, sxy = acc
+            yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju],
+                                "sa": s[iu, ju], "sb": s[ju, iu], "saa": ss[iu, ju],
+                                "sbb": ss[ju, iu], "sab": sxy[iu, ju]})
+
+    projected = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    return (projected.mapInPandas(kernel, MOMENTS_SCHEMA)
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]))
+
+
+def _corr_from_moments():
+    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    cxx = F.col("saa") - sa * sa / n
+    cyy = F.col("sbb") - sb * sb / n
+    cxy = F.col("sab") - sa * sb / n
+    constant = (cxx <= 1e-12 * F.greatest(F.col("saa"), F.lit(1e-300))) | \
+        (cyy <= 1e-12 * F.greatest(F.col("sbb"), F.lit(1e-300)))
+    return F.when((n >= 2) & ~constant, cxy / F.sqrt(cxx * cyy))
+
+
+def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """Sample covariance matrix (pairwise-complete) as a p x p numpy array."""
+    p = len(cols)
+    cov = np.zeros((p, p))
+    for r in pairwise_moments(df, cols).collect():
+        v = (r.sab - r.sa * r.sb / r.n) / (r.n - 1) if r.n and r.n > 1 else 0.0
+        cov[r.i, r.j] = cov[r.j, r.i] = v
+    return cov
+
 
 def numeric_columns(df: DataFrame, exclude=(), drop_suffixes=()) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -26,36 +86,26 @@ def _nan_safe(c: F.Column) -> F.Column:
 
 def pairwise_corr(df: DataFrame, cols: list[str]) -> dict:
     """{(a, b): (n, corr)} for every unordered pair a before b, over the rows
-    where both are not NULL (pairwise-complete), in one aggregation."""
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        aggs.append(F.count(F.when(both, True)).alias(f"n_{i}_{j}"))
-        aggs.append(_nan_safe(F.corr(F.when(both, a), F.when(both, b))).alias(f"c_{i}_{j}"))
-    if not aggs:
+    where both are not NULL (pairwise-complete); corr is None when a side
+    is constant there or fewer than two rows remain."""
+    if len(cols) < 2:
         return {}
-    row = df.agg(*aggs).collect()[0]
-    return {(cols[i], cols[j]): (row[f"n_{i}_{j}"], row[f"c_{i}_{j}"]) for i, j in pairs}
+    rows = (pairwise_moments(df, cols).filter(F.col("i") < F.col("j"))
+            .select("i", "j", "n", _corr_from_moments().alias("c")).collect())
+    return {(cols[r.i], cols[r.j]): (int(r.n), r.c) for r in rows}
 
 
 def corr_pairs_frame(spark: SparkSession, df: DataFrame, cols: list[str]) -> DataFrame:
     """col_a, col_b, n, correlation for every unordered pair (a before b),
-    as a DataFrame computed by one aggregation and an unpivot."""
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        aggs.append(F.count(F.when(both, True)).alias(f"n_{i}_{j}"))
-        aggs.append(F.corr(F.when(both, a), F.when(both, b)).alias(f"c_{i}_{j}"))
-    one = df.agg(*aggs)
-    stack = ", ".join(f"'{cols[i]}', '{cols[j]}', n_{i}_{j}, c_{i}_{j}" for i, j in pairs)
-    out = one.selectExpr(f"stack({len(pairs)}, {stack}) AS (col_a, col_b, n, correlation)")
-    corr = F.col("correlation")
-    return out.select("col_a", "col_b", F.col("n").cast("long").alias("n"),
-                      F.when((F.col("n") >= 2) & ~F.isnan(corr), corr).alias("correlation"))
+    pairwise-complete, from the moment kernel."""
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "k int, name string")
+    m = pairwise_moments(df, cols).filter(F.col("i") < F.col("j"))
+    a, b = F.broadcast(names.alias("a")), F.broadcast(names.alias("b"))
+    out = (m.join(a, m["i"] == F.col("a.k")).join(b, m["j"] == F.col("b.k"))
+           .select(F.col("a.name").alias("col_a"), F.col("b.name").alias("col_b"),
+                   F.col("n").cast("long").alias("n"), _corr_from_moments().alias("correlation"),
+                   "i", "j"))
+    return out.orderBy("i", "j").drop("i", "j")
 
 
 def corr_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
@@ -70,29 +120,25 @@ def corr_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
 
 
 def medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """column_name, median (exact, linear interpolation), imputed_cells."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.median(F.col(c).cast("double")).alias(f"m{i}"))
-        aggs.append(F.count(F.when(F.col(c).isNull(), True)).alias(f"z{i}"))
-    one = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', m{i}, z{i}" for i, c in enumerate(cols))
-    return one.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, median, imputed_cells)") \
-        .select("column_name", F.col("median").cast("double"),
-                F.col("imputed_cells").cast("long"))
+    """column_name, median (exact, linear interpolation), imputed_cells.
+    Medians come from the bounded-memory exact quantile search."""
+    q = exact_quantiles(df, cols, [0.5])
+    nulls = df.agg(*[F.count(F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), True))
+                     .alias(f"z{i}") for i, c in enumerate(cols)]).collect()[0]
+    rows = [(c, q[(c, 0.5)], int(nulls[f"z{i}"])) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, median double, imputed_cells bigint")
 
 
 def quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, median, q25, q75, scale (q75 - q25, or 1 when 0)."""
-    aggs = [F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            .alias(f"q{i}") for i, c in enumerate(cols)]
-    one = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', q{i}" for i, c in enumerate(cols))
-    out = one.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, q)")
-    iqr = F.col("q")[2] - F.col("q")[0]
-    return out.select("column_name", F.col("q")[1].alias("median"), F.col("q")[0].alias("q25"),
-                      F.col("q")[2].alias("q75"),
-                      F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    rows = []
+    for c in cols:
+        q25, med, q75 = q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)]
+        iqr = None if q25 is None else q75 - q25
+        rows.append((c, med, q25, q75, None if iqr is None else (1.0 if iqr == 0 else iqr)))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, median double, q25 double, q75 double, scale double")
 
 
 def equi_width_histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 50) -> DataFrame:
