@@ -168,15 +168,21 @@ def equi_width_histogram(spark: SparkSession, values: DataFrame, col: str, bins:
 def box_stats(values: DataFrame, group: str, col: str) -> DataFrame:
     """Box-plot figures per group: n, quartiles, iqr, whiskers, outliers.
 
-    Pass 1 computes exact quartiles per group; pass 2 joins the quartile
-    table (one row per group, so its size is the number of groups) back,
-    broadcast, to find the whiskers and count outliers."""
+    Pass 1 finds exact quartiles per group with the bounded quantile search
+    (groups are few: they are listed first); pass 2 joins the quartile
+    table (one row per group) back, broadcast, to find the whiskers and
+    count outliers."""
     v = values.select(group, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    q = v.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    counts = {r[group]: r["n"] for r in v.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = []
+    for g, n in counts.items():
+        part = v.filter(F.col(group).eqNullSafe(F.lit(g)))
+        q = exact_quantiles(part, ["v"], [0.25, 0.5, 0.75])
+        q1, med, q3 = q[("v", 0.25)], q[("v", 0.5)], q[("v", 0.75)]
+        rows.append((g, n, q1, med, q3, q3 - q1))
+    gtype = values.schema[group].dataType.simpleString()
+    q = values.sparkSession.createDataFrame(
+        rows, f"{group} {gtype}, n bigint, q1 double, median double, q3 double, iqr double")
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     # A value below the lower whisker is exactly a value below the lower

@@ -93,3 +93,39 @@ s AS (SELECT customer_id,
 SELECT customer_id, calls_scaled, duration_scaled, data_scaled,
   {_mean_sql(['calls_scaled', 'duration_scaled', 'data_scaled'])} AS engagement_score FROM s
 """
+
+
+# Measures watched for a sharp drop after the good phase, with short names.
+DECLINE_MEASURES = {"calls": "total_calls", "duration": "total_duration", "recharge": "recharge_amount"}
+DECLINE_SHARE = 0.5
+
+
+def monthly_decline_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early-warning flags per customer: for months 8 and 9, whether calls,
+    minutes and recharge fell below half of the customer's good-phase mean
+    (a missing month or good phase gives 0), and how many flags are set."""
+    from churnlens.functions.rowwise import flag, row_mean
+    wide = customer_wide(spark, tables_dir)
+    flags = {}
+    for short, m in DECLINE_MEASURES.items():
+        good = row_mean([F.col(f"{m}_m6").cast("double"), F.col(f"{m}_m7").cast("double")])
+        for k in (8, 9):
+            flags[f"{short}_decline_m{k}"] = flag(F.col(f"{m}_m{k}") < F.lit(DECLINE_SHARE) * good)
+    total = sum(flags.values())
+    return wide.select("customer_id", *[v.alias(n) for n, v in flags.items()],
+                       total.cast("int").alias("flags_set"))
+
+
+def _decline_sql() -> str:
+    parts, names = [], []
+    for short, m in DECLINE_MEASURES.items():
+        good = _mean_sql([f"CAST({m}_m6 AS DOUBLE)", f"CAST({m}_m7 AS DOUBLE)"])
+        for k in (8, 9):
+            e = f"CASE WHEN coalesce({m}_m{k} < 0.5 * ({good}), false) THEN 1 ELSE 0 END"
+            parts.append(f"{e} AS {short}_decline_m{k}")
+            names.append(e)
+    return (f"WITH w AS ({pivot.pivot_sql(current_sql=_CURRENT)})\nSELECT customer_id, "
+            + ", ".join(parts) + ", CAST(" + " + ".join(names) + " AS INTEGER) AS flags_set FROM w")
+
+
+MONTHLY_DECLINE_FLAGS_SQL = _decline_sql()

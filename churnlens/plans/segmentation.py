@@ -273,3 +273,39 @@ def prepare_cohort(df: DataFrame, identify_high_value: bool = True, define_churn
             raise ValueError("high_value flag missing: identify high-value customers first")
         df = df.filter(F.col("high_value") == 1)
     return df
+
+
+# Age-on-network bands in days: lower bound (inclusive) and label, in order.
+TENURE_BANDS = [(0, "0-6m"), (181, "6-12m"), (366, "1-2y"), (731, "2-4y"), (1461, "4y+")]
+
+
+def tenure_band(aon_col: str = "aon"):
+    aon = F.col(aon_col)
+    expr = F.when(aon.isNull() | (aon < 0), F.lit(None).cast("string"))
+    for lower, name in reversed(TENURE_BANDS):
+        expr = expr.when(aon >= lower, F.lit(name))
+    return expr
+
+
+def churn_by_tenure_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate of the wide table by age-on-network band and value
+    segment: whether recently joined subscribers churn more, and whether
+    that holds for high-value subscribers too."""
+    lw = labelled_wide(tables.subscriber_wide(spark, tables_dir))
+    return (lw.groupBy(tenure_band().alias("tenure_band"), "high_value")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col("churned") == 1, True)).alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("rows")))
+
+
+CHURN_BY_TENURE_BAND_SQL = segment.WIDE_VALUE_SQL + f"""
+SELECT tenure_band, high_value, CAST(count(*) AS BIGINT) AS rows,
+       CAST(sum(churned) AS BIGINT) AS churners, sum(churned) / count(*) AS churn_rate
+FROM (SELECT CASE WHEN aon IS NULL OR aon < 0 THEN NULL WHEN aon >= 1461 THEN '4y+'
+                  WHEN aon >= 731 THEN '2-4y' WHEN aon >= 366 THEN '1-2y'
+                  WHEN aon >= 181 THEN '6-12m' ELSE '0-6m' END AS tenure_band,
+        CASE WHEN customer_value >= (SELECT threshold FROM thr) THEN 1 ELSE 0 END AS high_value,
+        {label.WIDE_CHURN_SQL_EXPR} AS churned
+      FROM v)
+GROUP BY tenure_band, high_value
+"""

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -48,6 +49,8 @@ MODEL_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 INPUTS = list(tables.REQUEST_INPUTS)
 KEY = "customer_id"
 LABEL = "churned"
+MODEL_PARALLELISM = 3
+FOLD_PARALLELISM = 2
 
 
 # ------------------------------------------------------------------ stages
@@ -175,10 +178,14 @@ def fit_models(spark: SparkSession, train: DataFrame, seed: int = SEED, names=MO
     else:
         prepared = prepared.persist()
     total = float(sum(counts.values()))
-    models = {}
-    for name in names:
-        fitted = estimators(total)[name].fit(prepared)
-        models[name] = PipelineModel(stages=[prep, assembler, fitted])
+    # The classifiers are independent Spark jobs on the same staged input;
+    # submitting them from parallel driver threads lets the scheduler
+    # interleave their (many, small) stages, as CrossValidator's
+    # `parallelism` does.
+    with ThreadPoolExecutor(max_workers=MODEL_PARALLELISM) as pool:
+        futures = {name: pool.submit(estimators(total)[name].fit, prepared) for name in names}
+        models = {name: PipelineModel(stages=[prep, assembler, f.result()])
+                  for name, f in futures.items()}
     if not stage_dir:
         prepared.unpersist()
     return models
@@ -326,17 +333,22 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, seed: int = SEED)
         folds = sampling.stratified_folds(frame.select(KEY, LABEL), KEY, LABEL, FOLDS, seed)
         data = frame.join(folds.select(KEY, "fold"), KEY)
         data = store.stage_table(spark, lambda: data, f"{root}/cv_frame")
-        results = []
-        for f in range(FOLDS):
+
+        def run_fold(f):
             fit_on = data.filter(F.col("fold") != f)
             held = data.filter(F.col("fold") == f)
             models = fit_models(spark, fit_on, seed, MODEL_NAMES, stage_dir=f"{root}/cv_fold{f}")
+            out = []
             for name, model in models.items():
                 scored = churn_probability(model, held).select(
                     F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"),
                     F.lit(1).alias("g"))
                 r = metrics.evaluation_table(scored, ["g"]).collect()[0]
-                results.append((name, f, r.rows, r.roc_auc))
+                out.append((name, f, r.rows, r.roc_auc))
+            return out
+
+        with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+            results = [row for rows in pool.map(run_fold, range(FOLDS)) for row in rows]
         table = spark.createDataFrame(results, "model_name string, fold int, rows bigint, roc_auc double")
         store.write_table(table.coalesce(1), path)
     folds_t = spark.read.parquet(path)
@@ -475,11 +487,12 @@ def score_request_file(spark: SparkSession, tables_dir: str, target: str | None
 # ------------------------------------------------------------- end to end
 
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled cohort -> imputed, engineered, selected feature table, with
-    separate target and id tables and the fitted preprocessor saved.
+    """Labelled cohort -> imputed, engineered, selected and robustly scaled
+    feature table, with separate target and id tables and the fitted
+    preprocessor (imputer, selector, scaler) saved.
 
-    Imputation and selection are fitted on the training split only; the
-    churn month (9) never enters the features."""
+    Every step is fitted on the training split only and applied unchanged
+    to all cohort rows; the churn month (9) never enters the features."""
     from churnlens.operators import features as feats
     root = run_root(spark, tables_dir)
     split = split_table(spark, tables_dir)
@@ -491,10 +504,13 @@ def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     engineered = feats.clean_features(imputer.transform(cohort))
     feature_cols = [c for c in engineered.columns if c != KEY]
     engineered = engineered.join(split, KEY)
-    selector = preprocess.FeatureSelector(feature_cols).fit(engineered.filter(F.col("split") == "train"))
+    train_eng = engineered.filter(F.col("split") == "train")
+    selector = preprocess.FeatureSelector(feature_cols).fit(train_eng)
+    scaler = preprocess.RobustScaler(selector.kept).fit(train_eng)
     imputer.save(spark, f"{root}/preprocessor/imputer")
     selector.save(spark, f"{root}/preprocessor/selector")
-    table = engineered.select(KEY, *selector.kept)
+    scaler.save(spark, f"{root}/preprocessor/scaler")
+    table = scaler.transform(engineered.select(KEY, *selector.kept))
     store.write_table(table, f"{root}/features")
     store.write_table(engineered.select(KEY, LABEL), f"{root}/target")
     store.write_table(engineered.select(KEY), f"{root}/customer_ids")

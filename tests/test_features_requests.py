@@ -14,6 +14,7 @@ from tests.oracle import assert_matches_sql, dataset as dataset_dir
 CASES = [
     (fp.features_clean, fp.FEATURES_CLEAN_SQL),
     (fp.engagement_score, fp.ENGAGEMENT_SCORE_SQL),
+    (fp.monthly_decline_flags, fp.MONTHLY_DECLINE_FLAGS_SQL),
     (rp.validate_scoring_requests, rp.VALIDATE_SCORING_REQUESTS_SQL),
     (rp.rule_risk_score, rp.RULE_RISK_SCORE_SQL),
 ]

@@ -21,6 +21,7 @@ CASES = [
     (seg.churn_label_wide, label.CHURN_LABEL_WIDE_SQL),
     (seg.churn_label_wide_keyword_fallback, label.CHURN_LABEL_WIDE_KEYWORD_FALLBACK_SQL),
     (seg.churn_by_circle_segment, seg.CHURN_BY_CIRCLE_SEGMENT_SQL),
+    (seg.churn_by_tenure_band, seg.CHURN_BY_TENURE_BAND_SQL),
 ]
 
 

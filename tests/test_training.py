@@ -170,3 +170,28 @@ def test_cross_validated_auc_laws(spark, tables_dir):
         vals = np.array([r.roc_auc for r in folds])
         assert math.isclose(summary.cv_mean, vals.mean(), rel_tol=1e-9)
         assert math.isclose(summary.cv_std, vals.std(), rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_preprocess_features_no_nulls_and_saved_state(spark, tables_dir):
+    feats = tr.preprocess_features(spark, tables_dir)
+    cols = [c for c in feats.columns if c != "customer_id"]
+    assert cols, "no feature kept"
+    nulls = feats.select([F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in cols]).collect()[0]
+    assert all(nulls[c] == 0 for c in cols)
+    root = tr.run_root(spark, tables_dir)
+    assert spark.read.parquet(f"{root}/target").count() == feats.count()
+    kept = [r.column_name for r in spark.read.parquet(f"{root}/preprocessor/selector").collect()
+            if r.status == "kept"]
+    assert kept == cols
+
+
+def test_end_to_end_resumes_without_refitting(spark, tables_dir):
+    import time
+    first = sorted(map(tuple, tr.training_run_end_to_end(spark, tables_dir).collect()))
+    t0 = time.time()
+    second = sorted(map(tuple, tr.training_run_end_to_end(spark, tables_dir).collect()))
+    assert first == second
+    assert time.time() - t0 < 60
+    root = tr.run_root(spark, tables_dir)
+    report = tr.read_json(f"{root}/evaluation_report")
+    assert report["best_model"] in tr.MODEL_NAMES
