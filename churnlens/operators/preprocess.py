@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.operators import stats
+from churnlens.sources import store
 
 
 def _state_frame(spark: SparkSession, rows: list[dict], schema: T.StructType) -> DataFrame:
@@ -42,11 +43,11 @@ class MedianImputerModel:
                                T.StructField("imputed_cells", T.LongType())])
         rows = [{"column_name": c, "median": m, "imputed_cells": self.imputed_cells.get(c)}
                 for c, m in self.medians.items()]
-        _state_frame(spark, rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        store.write_table(_state_frame(spark, rows, schema).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MedianImputerModel":
-        rows = spark.read.parquet(path).collect()
+        rows = store.read_table(spark, path).collect()
         return cls({r.column_name: r.median for r in rows},
                    {r.column_name: r.imputed_cells for r in rows})
 
@@ -83,12 +84,12 @@ class RobustScalerModel:
                                for n in ("column_name", "median", "q25", "q75", "scale")])
         rows = [{"column_name": c, "median": f[0], "q25": f[1], "q75": f[2], "scale": f[3]}
                 for c, f in self.figures.items()]
-        _state_frame(spark, rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        store.write_table(_state_frame(spark, rows, schema).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RobustScalerModel":
         return cls({r.column_name: (r.median, r.q25, r.q75, r.scale)
-                    for r in spark.read.parquet(path).collect()})
+                    for r in store.read_table(spark, path).collect()})
 
 
 class RobustScaler:
@@ -152,12 +153,11 @@ class FeatureSelectorModel:
         return df.select(*keep, *self.kept)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame(self.report, FEATURE_SELECTION_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(path)
+        store.write_table(spark.createDataFrame(self.report, FEATURE_SELECTION_SCHEMA).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureSelectorModel":
-        return cls([r.asDict() for r in spark.read.parquet(path).collect()])
+        return cls([r.asDict() for r in store.read_table(spark, path).collect()])
 
 
 FEATURE_SELECTION_SCHEMA = T.StructType([
@@ -255,11 +255,11 @@ class PCAModel:
         doc = json.dumps({"columns": self.columns, "means": self.means,
                           "eigenvalues": self.eigenvalues, "components": self.components,
                           "k": self.k})
-        spark.createDataFrame([(doc,)], "state string").coalesce(1).write.mode("overwrite").parquet(path)
+        store.write_table(spark.createDataFrame([(doc,)], "state string").coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PCAModel":
-        d = json.loads(spark.read.parquet(path).collect()[0].state)
+        d = json.loads(store.read_table(spark, path).collect()[0].state)
         return cls(d["columns"], d["means"], d["eigenvalues"], d["components"], d["k"])
 
 

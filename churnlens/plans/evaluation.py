@@ -9,7 +9,6 @@ observed outcome.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,7 +111,7 @@ def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "high_risk", "avg_probability"))
 
 
-def test_evaluation(log: DataFrame) -> DataFrame:
+def evaluate_on_test_rows(log: DataFrame) -> DataFrame:
     """Metrics of every model on its test rows, with is_best on the highest
     ROC AUC (ties: alphabetically first model_name). The ranking window
     runs over the per-model table, one row per model."""
@@ -127,7 +126,7 @@ def test_evaluation(log: DataFrame) -> DataFrame:
 def evaluate_models(spark: SparkSession, tables_dir: str, report_to: str | None = None) -> DataFrame:
     """Test metrics per model with the best by ROC AUC; also writes the
     comparison report as one nested JSON document."""
-    table = test_evaluation(_log(spark, tables_dir))
+    table = evaluate_on_test_rows(_log(spark, tables_dir))
     path = report_to or os.path.join(store.run_dir(spark, "evaluation", tables_dir), "report")
     doc = table.agg(
         F.count(F.lit(1)).alias("models"),
@@ -143,7 +142,7 @@ def retention_target_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The best model is one row, attached by a broadcast semi-join."""
     log = _log(spark, tables_dir)
-    best = test_evaluation(log).filter("is_best").select(*MODEL)
+    best = evaluate_on_test_rows(log).filter("is_best").select(*MODEL)
     rows = latest_scores(log.join(F.broadcast(best), MODEL, "left_semi"))
     p = F.col("churn_probability")
     return (rows.filter(p.isNotNull() & (p >= bands.HIGH_RISK_CUTOFF))
@@ -152,11 +151,9 @@ def retention_target_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                     bands.recommendations(p).alias("recommendations")))
 
 
-def read_report(path: str) -> dict:
-    """Load a JSON report written by evaluate_models (local paths only)."""
-    files = [f for f in os.listdir(path) if f.endswith(".json")]
-    with open(os.path.join(path, files[0])) as fh:
-        return json.loads(fh.readline())
+def read_report(spark: SparkSession, path: str) -> dict:
+    """Load a JSON report written by evaluate_models, as a dict."""
+    return store.read_json_document(spark, path).collect()[0].asDict(recursive=True)
 
 
 # ------------------------------------------------------------ oracle SQL

@@ -27,22 +27,22 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     `target` and return the new current table.
 
     Each merge writes a new snapshot `target/current/v=N+1` (the reader
-    takes the newest finished one) and the batch's quarantined rows to
-    `target/quarantine/v=N+1` with their reason. Merging is idempotent:
+    takes the newest finished one; nothing is overwritten) and the batch's
+    quarantined rows to `target/quarantine/v=N+1` with their reason. Merging is idempotent:
     re-running with rows already merged leaves the table's content
     unchanged. The snapshot is partitioned by month, so month filters prune.
     """
     base = f"{target}/current"
-    n, path = store.latest_version(spark, base)
-    cur = spark.read.parquet(path) if path else None
+    _n, path, highest = store.latest_version(spark, base)
+    cur = store.read_table(spark, path) if path else None
     if cur is not None:
         cur = cur.select(*tables.SUBSCRIBER_MONTHS.fieldNames())
     merged = current.merge_current(cur, batch)
     _, quarantined = current.split_valid_months(batch)
-    new = f"{base}/v={n + 1}"
+    new = f"{base}/v={highest + 1}"
     store.write_table(merged, new, partition_by=["month"])
-    store.write_table(quarantined, f"{target}/quarantine/v={n + 1}")
-    return spark.read.parquet(new).select(*tables.SUBSCRIBER_MONTHS.fieldNames())
+    store.write_table(quarantined, f"{target}/quarantine/v={highest + 1}")
+    return store.read_table(spark, new).select(*tables.SUBSCRIBER_MONTHS.fieldNames())
 
 
 def upsert_customer_months(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -203,7 +203,7 @@ def _model_path(root: str, name: str) -> str:
 
 
 def _saved(spark, path) -> bool:
-    return store.is_done(spark, f"{path}/metadata")
+    return store.is_done(spark, path)
 
 
 def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
@@ -218,10 +218,10 @@ def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
     if missing:
         fitted = fit_models(spark, train, seed, missing, stage_dir=root)
         for name, model in fitted.items():
-            model.write().overwrite().save(_model_path(root, name))
+            store.save_model(model, _model_path(root, name))
     rows = []
     for name in MODEL_NAMES:
-        model = PipelineModel.load(_model_path(root, name))
+        model = store.load_model(spark, _model_path(root, name))
         scored = churn_probability(model, frame).select(
             "split", F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"))
         ev = metrics.evaluation_table(scored, ["split"]).withColumn("model_name", F.lit(name))
@@ -232,11 +232,11 @@ def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
     table = table.select("model_name", "split", "rows", "tn", "fp", "fn", "tp", "roc_auc",
                          "accuracy", "precision", "recall", "f1", "average_precision")
     store.write_table(table.coalesce(1), f"{root}/metrics_table")
-    table = spark.read.parquet(f"{root}/metrics_table")
+    table = store.read_table(spark, f"{root}/metrics_table")
     test = {r.model_name: r.roc_auc for r in table.filter("split = 'test'").collect()}
     best = max(MODEL_NAMES, key=lambda n: (test.get(n) if test.get(n) is not None else -1.0,
                                            -MODEL_NAMES.index(n)))
-    PipelineModel.load(_model_path(root, best)).write().overwrite().save(f"{root}/models/best")
+    store.save_model(store.load_model(spark, _model_path(root, best)), f"{root}/models/best")
     info = spark.createDataFrame([(best, json.dumps({"best_model": best, "seed": seed,
                                                      "models": list(MODEL_NAMES)}))],
                                  "best_model string, info string")
@@ -247,7 +247,7 @@ def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
 
 
 def best_model_name(spark: SparkSession, root: str) -> str:
-    return spark.read.json(f"{root}/model_info").collect()[0].best_model
+    return store.read_json_document(spark, f"{root}/model_info").collect()[0].best_model
 
 
 def train_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,14 +255,14 @@ def train_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     save the best by test ROC AUC."""
     root = train_all(spark, tables_dir)
     best = best_model_name(spark, root)
-    return (spark.read.parquet(f"{root}/metrics_table")
+    return (store.read_table(spark, f"{root}/metrics_table")
             .select("model_name", "split", "rows", "tn", "fp", "fn", "tp", "roc_auc",
                     (F.col("model_name") == best).alias("is_best")))
 
 
 def _one_model(spark, tables_dir, name):
     root = train_all(spark, tables_dir)
-    return (spark.read.parquet(f"{root}/metrics_table").filter(F.col("model_name") == name)
+    return (store.read_table(spark, f"{root}/metrics_table").filter(F.col("model_name") == name)
             .select("model_name", "split", "rows", "tn", "fp", "fn", "tp", "roc_auc"))
 
 
@@ -351,7 +351,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, seed: int = SEED)
             results = [row for rows in pool.map(run_fold, range(FOLDS)) for row in rows]
         table = spark.createDataFrame(results, "model_name string, fold int, rows bigint, roc_auc double")
         store.write_table(table.coalesce(1), path)
-    folds_t = spark.read.parquet(path)
+    folds_t = store.read_table(spark, path)
     summary = folds_t.groupBy("model_name").agg(
         F.sum("rows").alias("rows"), F.avg("roc_auc").alias("cv_mean"),
         F.stddev_pop("roc_auc").alias("cv_std"))
@@ -372,7 +372,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = train_all(spark, tables_dir)
     rows = []
     for name in MODEL_NAMES:
-        pm = PipelineModel.load(_model_path(root, name))
+        pm = store.load_model(spark, _model_path(root, name))
         names = pm.stages[1].getInputCols()
         clf = pm.stages[-1]
         values = ([abs(v) for v in clf.coefficients.toArray()] if name == "logistic_regression"
@@ -386,7 +386,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- scoring
 
 def load_best(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{train_all(spark, tables_dir)}/models/best")
+    return store.load_model(spark, f"{train_all(spark, tables_dir)}/models/best")
 
 
 def with_bands(scored: DataFrame) -> DataFrame:
@@ -408,7 +408,7 @@ def score_customers_batch(spark: SparkSession, tables_dir: str, target: str | No
     out = scored.select(KEY, "churn_probability", "prediction", "risk_level", "confidence")
     target = target or f"{run_root(spark, tables_dir)}/scored_customers"
     store.write_table(out, target)
-    return spark.read.parquet(target)
+    return store.read_table(spark, target)
 
 
 def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,8 +419,8 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     best model's pipeline adds are the logistic regression's inputs too;
     contributions are Column arithmetic on them, no join."""
     root = train_all(spark, tables_dir)
-    lr = PipelineModel.load(_model_path(root, "logistic_regression"))
-    best = PipelineModel.load(f"{root}/models/best")
+    lr = store.load_model(spark, _model_path(root, "logistic_regression"))
+    best = store.load_model(spark, f"{root}/models/best")
     names = lr.stages[1].getInputCols()
     coef = lr.stages[-1].coefficients.toArray()
     scored = churn_probability(best, customer_inputs(spark, tables_dir))
@@ -441,7 +441,7 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linear_log_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_id, log_odds of the saved logistic regression, for checks."""
     root = train_all(spark, tables_dir)
-    lr = PipelineModel.load(_model_path(root, "logistic_regression"))
+    lr = store.load_model(spark, _model_path(root, "logistic_regression"))
     scored = lr.transform(customer_inputs(spark, tables_dir))
     return scored.select(KEY, vector_to_array("rawPrediction")[1].alias("log_odds"))
 
@@ -473,7 +473,7 @@ def score_request_file(spark: SparkSession, tables_dir: str, target: str | None
         "prediction", "risk_level")
     target = target or f"{run_root(spark, tables_dir)}/request_files"
     store.write_table(out, f"{target}/results")
-    results = spark.read.parquet(f"{target}/results")
+    results = store.read_table(spark, f"{target}/results")
     store.write_table(results.filter("status = 'rejected'"), f"{target}/quarantine")
     store.write_table(results.filter("status = 'scored'"), f"{target}/scored")
     store.write_table(results.groupBy("batch_id").agg(
@@ -514,7 +514,7 @@ def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_table(table, f"{root}/features")
     store.write_table(engineered.select(KEY, LABEL), f"{root}/target")
     store.write_table(engineered.select(KEY), f"{root}/customer_ids")
-    return spark.read.parquet(f"{root}/features")
+    return store.read_table(spark, f"{root}/features")
 
 
 def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,7 +525,7 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_long_cohort(spark, tables_dir, target=f"{root}/cohort")
     split_train_test(spark, tables_dir)
     train_all(spark, tables_dir)
-    table = spark.read.parquet(f"{root}/metrics_table")
+    table = store.read_table(spark, f"{root}/metrics_table")
     best = best_model_name(spark, root)
     report = table.filter("split = 'test'").agg(
         F.collect_list(F.struct(*table.columns)).alias("test_metrics"),
@@ -534,8 +534,7 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.withColumn("is_best", F.col("model_name") == best)
 
 
-def read_json(path: str) -> dict:
-    files = sorted(f for f in os.listdir(path) if f.endswith(".json"))
-    with open(os.path.join(path, files[0])) as fh:
-        return json.loads(fh.readline())
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A JSON document written by this module, as a dict."""
+    return store.read_json_document(spark, path).collect()[0].asDict(recursive=True)
 

@@ -107,7 +107,7 @@ def median_impute_values(spark: SparkSession, tables_dir: str, save_to: str | No
     model = imputer.fit(wide)
     path = save_to or store.run_dir(spark, "median_imputer", tables_dir) + "/state"
     model.save(spark, path)
-    return spark.read.parquet(path)
+    return store.read_table(spark, path)
 
 
 def feature_selection(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def feature_selection(spark: SparkSession, tables_dir: str, save_to: str | None
     model = preprocess.FeatureSelector(model_feature_columns(wide)).fit(wide)
     path = save_to or store.run_dir(spark, "feature_selector", tables_dir) + "/state"
     model.save(spark, path)
-    return spark.read.parquet(path)
+    return store.read_table(spark, path)
 
 
 def imputed_features(spark: SparkSession, tables_dir: str):
@@ -134,7 +134,7 @@ def robust_scaler_fit(spark: SparkSession, tables_dir: str, save_to: str | None
     model = preprocess.RobustScaler(cols).fit(imputed)
     path = save_to or store.run_dir(spark, "robust_scaler", tables_dir) + "/state"
     model.save(spark, path)
-    return spark.read.parquet(path)
+    return store.read_table(spark, path)
 
 
 def pca_components(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Where jobs write their tables, models and reports.
+"""Where jobs write their tables, models and reports, and how they read
+them back.
 
 Outputs go under one shared folder: the session setting
 `churnlens.output.dir` if given, else a `churnlens` folder inside the
@@ -6,6 +7,13 @@ cluster's checkpoint folder (`spark.checkpoint.dir`), else one inside the
 SQL warehouse folder (`spark.sql.warehouse.dir`). All of these name storage
 every executor can reach on a cluster (HDFS, object store, shared volume);
 the library never picks a machine-local temporary folder itself.
+
+Writes never replace or delete anything: every write goes to a fresh
+`attempt=<time>-<id>` folder below its logical location (with Spark's
+`errorifexists` mode), and readers take the newest attempt that finished,
+i.e. that has Spark's `_SUCCESS` marker (or, for saved ML models, the
+marker of their metadata). A failed or stopped attempt is simply ignored,
+so every stage can be retried and resumed safely.
 """
 
 from __future__ import annotations
@@ -13,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,25 +46,66 @@ def run_dir(spark: SparkSession, job: str, *key_parts) -> str:
     return os.path.join(output_root(spark), job, digest)
 
 
-def done_marker(path: str) -> str:
-    return os.path.join(path, "_SUCCESS")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def is_done(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to `path` completed (its _SUCCESS file exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(done_marker(path))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a Parquet table atomically enough for resumable stages: Spark's
-    committer writes _SUCCESS only after every task committed."""
-    w = df.write.mode("overwrite")
+def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of `path` starting with `prefix`."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def attempt_path(path: str) -> str:
+    """A fresh folder below `path` for one write attempt."""
+    return os.path.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def _finished(spark: SparkSession, attempt: str) -> bool:
+    return exists(spark, os.path.join(attempt, "_SUCCESS")) or \
+        exists(spark, os.path.join(attempt, "metadata", "_SUCCESS"))
+
+
+def latest(spark: SparkSession, path: str) -> str | None:
+    """The newest finished attempt below `path`, or None."""
+    for name in reversed(children(spark, path, "attempt=")):
+        candidate = os.path.join(path, name)
+        if _finished(spark, candidate):
+            return candidate
+    return None
+
+
+def is_done(spark: SparkSession, path: str) -> bool:
+    """True when a write to the logical location `path` finished."""
+    return latest(spark, path) is not None
+
+
+def write_table(df: DataFrame, path: str, partition_by=None) -> str:
+    """Write a Parquet table to a fresh attempt of `path`; returns it."""
+    target = attempt_path(path)
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(target)
+    return target
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished table written to `path`."""
+    found = latest(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(found)
 
 
 def stage_table(spark: SparkSession, df_factory, path: str, partition_by=None) -> DataFrame:
@@ -62,35 +113,62 @@ def stage_table(spark: SparkSession, df_factory, path: str, partition_by=None) -
     read it back. Reading the written table also cuts the lineage."""
     if not is_done(spark, path):
         write_table(df_factory(), path, partition_by)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
-def write_json_document(spark: SparkSession, df: DataFrame, path: str) -> None:
+def write_json_document(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write a one-row DataFrame (nested structs allowed) as one JSON file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    target = attempt_path(path)
+    df.coalesce(1).write.mode("errorifexists").json(target)
+    return target
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def read_json_document(spark: SparkSession, path: str) -> DataFrame:
+    found = latest(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no finished document at {path}")
+    return spark.read.json(found)
+
+
+def save_model(model, path: str) -> str:
+    """Save a pyspark.ml model (or pipeline) to a fresh attempt of `path`."""
+    target = attempt_path(path)
+    model.write().save(target)
+    return target
+
+
+def load_model(spark: SparkSession, path: str, cls=None):
+    from pyspark.ml import PipelineModel
+    found = latest(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no finished model at {path}")
+    return (cls or PipelineModel).load(found)
 
 
 def latest_version(spark: SparkSession, base: str):
-    """(number, path) of the newest finished `v=N` snapshot under `base`,
-    or (0, None) when there is none."""
-    fs, hbase = _fs(spark, base)
-    if not fs.exists(hbase):
-        return 0, None
-    best = (0, None)
-    for status in fs.listStatus(hbase):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            path = os.path.join(base, name)
-            if n > best[0] and is_done(spark, path):
-                best = (n, path)
-    return best
+    """(number, path, highest) for the newest finished `v=N` snapshot under
+    `base` ((0, None, highest) when there is none); `highest` is the largest
+    version number used, finished or not, so a new version never reuses one."""
+    best, highest = (0, None), 0
+    for name in children(spark, base, "v="):
+        if not name[2:].isdigit():
+            continue
+        n = int(name[2:])
+        highest = max(highest, n)
+        path = os.path.join(base, name)
+        if n > best[0] and is_done(spark, path):
+            best = (n, path)
+    return best[0], best[1], highest
+
+
+def batch_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The newest finished attempt of every `batch=N` folder of a stream sink."""
+    found = []
+    for name in children(spark, folder, "batch="):
+        attempt = latest(spark, os.path.join(folder, name))
+        if attempt is not None:
+            found.append(attempt)
+    return found
 
 
 def input_fingerprint(spark: SparkSession, paths) -> str:

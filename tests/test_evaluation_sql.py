@@ -52,7 +52,7 @@ def test_evaluate_models_writes_json_report(spark, data_root, tmp_path):
     tables_dir = dataset_dir(data_root, "odd")
     out = str(tmp_path / "report")
     table = ev.evaluate_models(spark, tables_dir, report_to=out)
-    doc = ev.read_report(out)
+    doc = ev.read_report(spark, out)
     assert doc["models"] == table.count()
     best = table.filter("is_best").collect()[0]
     assert doc["best_model"]["model_name"] == best.model_name

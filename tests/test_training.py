@@ -100,9 +100,11 @@ def test_train_models_laws_and_reload(spark, tables_dir):
     assert len(best) == 1
     root = tr.run_root(spark, tables_dir)
     frame = tr.model_frame(spark, tables_dir).limit(50)
-    model = PipelineModel.load(f"{root}/models/random_forest")
+    from churnlens.sources import store
+    saved = store.latest(spark, f"{root}/models/random_forest")
+    model = PipelineModel.load(saved)
     a = tr.churn_probability(model, frame).select("customer_id", "churn_probability").collect()
-    b = tr.churn_probability(PipelineModel.load(f"{root}/models/random_forest"), frame) \
+    b = tr.churn_probability(PipelineModel.load(saved), frame) \
         .select("customer_id", "churn_probability").collect()
     assert sorted(a) == sorted(b)
 
@@ -122,7 +124,8 @@ def test_explanations_laws(spark, tables_dir):
     ex = {r.customer_id: r for r in tr.explain_predictions(spark, tables_dir).limit(300).collect()}
     lo = {r.customer_id: r.log_odds for r in tr.linear_log_odds(spark, tables_dir).collect()}
     root = tr.run_root(spark, tables_dir)
-    lr = PipelineModel.load(f"{root}/models/logistic_regression").stages[-1]
+    from churnlens.sources import store
+    lr = store.load_model(spark, f"{root}/models/logistic_regression").stages[-1]
     k = len(lr.coefficients)
     for cid, r in ex.items():
         a = [abs(f.contribution) for f in r.top_factors]
@@ -193,5 +196,5 @@ def test_end_to_end_resumes_without_refitting(spark, tables_dir):
     assert first == second
     assert time.time() - t0 < 60
     root = tr.run_root(spark, tables_dir)
-    report = tr.read_json(f"{root}/evaluation_report")
+    report = tr.read_json(spark, f"{root}/evaluation_report")
     assert report["best_model"] in tr.MODEL_NAMES
