@@ -1,8 +1,8 @@
-"""Validation and profiling of tables, each as a single aggregation pass.
+"""Validation and profiling of tables.
 
-Per-column figures for all columns are computed in *one* `agg` (Catalyst
-turns it into one scan plus, for exact distinct counts, one Expand +
-shuffle), never as one Spark job per column.
+Per-column figures for all columns are computed together (one aggregation
+for counts and statistics, one grouped pass for exact distinct counts),
+never as one Spark job per column.
 """
 
 from __future__ import annotations
@@ -60,16 +60,29 @@ def validate_customer_months(feed: DataFrame) -> DataFrame:
         ((F.col("rows") > 0) & F.lit(has_keys)).alias("passed"))
 
 
+def _distinct_key(c: str, dt) -> F.Column:
+    """A value's exact identity as text: NaN is missing, -0.0 equals 0.0."""
+    col = F.col(c)
+    if _is_float(dt):
+        return F.when(F.isnan(col), F.lit(None).cast("string")) \
+            .when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
+    return col.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: Spark type name, nulls (NaN counts as null),
-    distinct non-null values, and min/max/mean/sample stddev for numerics."""
+    distinct non-null values, and min/max/mean/sample stddev for numerics.
+
+    Two passes: one aggregation for nulls and statistics, and one for the
+    distinct counts, where the table is unpivoted to (column, value) pairs
+    and grouped twice. Putting many exact distinct counts in one aggregate
+    would make Spark copy every row once per column (Expand)."""
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f.name)
         present = ~missing(f.name, f.dataType)
         aggs.append(F.count(F.when(~present, True)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.when(present, c)).alias(f"d{i}"))
         if isinstance(f.dataType, T.NumericType):
             v = F.when(present, c.cast("double"))
             aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
@@ -78,16 +91,22 @@ def column_profile(df: DataFrame) -> DataFrame:
             aggs += [F.lit(None).cast("double").alias(f"{k}{i}") for k in ("lo", "hi", "mu", "sd")]
     one = df.agg(*aggs)
     stack = ", ".join(
-        f"'{f.name}', '{f.dataType.simpleString()}', n{i}, d{i}, lo{i}, hi{i}, mu{i}, sd{i}"
+        f"{i}, '{f.name}', '{f.dataType.simpleString()}', n{i}, lo{i}, hi{i}, mu{i}, sd{i}"
         for i, f in enumerate(fields))
-    return one.selectExpr(
-        f"stack({len(fields)}, {stack}) AS (column_name, data_type, null_count, distinct_count, "
-        "min_value, max_value, mean_value, stddev_value)").select(
-        "column_name", "data_type",
-        F.col("null_count").cast("long").alias("null_count"),
-        F.col("distinct_count").cast("long").alias("distinct_count"),
-        *[F.col(c).cast("double").alias(c) for c in ("min_value", "max_value", "mean_value",
-                                                      "stddev_value")])
+    figures = one.selectExpr(
+        f"stack({len(fields)}, {stack}) AS (k, column_name, data_type, null_count, "
+        "min_value, max_value, mean_value, stddev_value)")
+    pairs = F.array(*[F.struct(F.lit(i).alias("k"), _distinct_key(f.name, f.dataType).alias("s"))
+                      for i, f in enumerate(fields)])
+    distinct = (df.select(F.explode(pairs).alias("e")).select("e.k", "e.s")
+                .filter(F.col("s").isNotNull())
+                .distinct().groupBy("k").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (figures.join(F.broadcast(distinct), "k", "left")
+            .select("column_name", "data_type",
+                    F.col("null_count").cast("long").alias("null_count"),
+                    F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+                    *[F.col(c).cast("double").alias(c) for c in ("min_value", "max_value", "mean_value",
+                                                                  "stddev_value")]))
 
 
 def column_profile_sql(table: str, schema: T.StructType) -> str:

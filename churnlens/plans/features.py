@@ -12,7 +12,8 @@ from churnlens.sources import store, tables
 
 
 def customer_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months"))
+    from churnlens.plans.feed import current_wide_table
+    return current_wide_table(spark, tables_dir)
 
 
 def features_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,25 @@ def upsert_customer_months(spark: SparkSession, tables_dir: str, target: str | N
 
 
 def current_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current customer-month rows computed from the whole feed."""
-    return current.merge_current(None, tables.read_table(spark, tables_dir, "subscriber_months"))
+    """The current customer-month rows of the whole feed, materialised once
+    per version of the feed (keyed by its fingerprint) and shared by the
+    jobs that read it."""
+    src = tables.table_path(tables_dir, "subscriber_months")
+    path = store.run_dir(spark, "current_months", tables_dir, store.input_fingerprint(spark, [src]))
+    return store.stage_table(
+        spark, lambda: current.merge_current(None, tables.read_table(spark, tables_dir, "subscriber_months")),
+        path).select(*tables.SUBSCRIBER_MONTHS.fieldNames())
+
+
+def current_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rows pivoted to one row per customer (`{measure}_m{month}`),
+    materialised once per version of the feed: feature, scoring and
+    training jobs all read this one table instead of re-aggregating the
+    feed, and multi-pass fits (exact quantiles) scan it, not the feed."""
+    src = tables.table_path(tables_dir, "subscriber_months")
+    path = store.run_dir(spark, "current_wide", tables_dir, store.input_fingerprint(spark, [src]))
+    return store.stage_table(
+        spark, lambda: pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months")), path)
 
 
 # --------------------------------------------------------------- summaries
@@ -75,7 +92,7 @@ def monthly_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_to_wide_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per customer with every measure suffixed by month (_m6.._m9)."""
-    return pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months"))
+    return current_wide_table(spark, tables_dir)
 
 
 def validate_customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:

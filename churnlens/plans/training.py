@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import bands
 from churnlens.operators import metrics, pivot, preprocess, sampling
+from churnlens.plans.feed import current_wide_table
 from churnlens.plans.segmentation import segment_labels_long
 from churnlens.sources import store, tables
 
@@ -77,7 +78,7 @@ def split_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
 def model_frame(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """customer_id, churned, split and the 18 inputs (double) per cohort customer."""
     def build():
-        wide = pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months"))
+        wide = current_wide_table(spark, tables_dir)
         inputs = wide.select(KEY, *[F.col(c).cast("double").alias(c) for c in INPUTS])
         return split_table(spark, tables_dir, seed).join(inputs, KEY, "left")
     return store.stage_table(spark, build, f"{run_root(spark, tables_dir, seed)}/model_frame")
@@ -396,7 +397,7 @@ def with_bands(scored: DataFrame) -> DataFrame:
 
 
 def customer_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months"))
+    wide = current_wide_table(spark, tables_dir)
     return wide.select(KEY, *[F.col(c).cast("double").alias(c) for c in INPUTS])
 
 
@@ -484,6 +485,28 @@ def score_request_file(spark: SparkSession, tables_dir: str, target: str | None
     return results
 
 
+def score_upload_csv(spark: SparkSession, csv_path: str, tables_dir: str,
+                     target: str | None = None) -> DataFrame:
+    """Score one uploaded CSV of requests with the saved best model.
+
+    The file must have a customer_id column; every row is validated (a
+    missing required input or a negative input quarantines it with its
+    reason), repeated request ids count once, and the rest is scored. The
+    results are written to a fresh attempt under `target`."""
+    from churnlens.operators import requests as rq
+    from churnlens.sources.schema import read_uploaded_requests
+    model = load_best(spark, tables_dir)
+    reqs = read_uploaded_requests(spark, csv_path)
+    if reqs.filter(F.col("request_id").isNotNull()).limit(1).count():
+        reqs = rq.one_per_request(reqs)
+    out = score_requests(model, tables.nan_to_null(reqs)).select(
+        "request_id", "customer_id", "status", "reject_reason", "churn_probability",
+        "prediction", "risk_level")
+    target = target or f"{run_root(spark, tables_dir)}/uploads/{os.path.basename(csv_path)}"
+    store.write_table(out, target)
+    return store.read_table(spark, target)
+
+
 # ------------------------------------------------------------- end to end
 
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,7 +519,7 @@ def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnlens.operators import features as feats
     root = run_root(spark, tables_dir)
     split = split_table(spark, tables_dir)
-    wide = pivot.current_wide(tables.read_table(spark, tables_dir, "subscriber_months"))
+    wide = current_wide_table(spark, tables_dir)
     cohort = split.join(wide, KEY)
     inputs = [c for c in wide.columns if c != KEY and not c.endswith("_m9")]
     train = cohort.filter(F.col("split") == "train")

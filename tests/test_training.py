@@ -198,3 +198,23 @@ def test_end_to_end_resumes_without_refitting(spark, tables_dir):
     root = tr.run_root(spark, tables_dir)
     report = tr.read_json(spark, f"{root}/evaluation_report")
     assert report["best_model"] in tr.MODEL_NAMES
+
+
+def test_score_upload_csv(spark, tables_dir, tmp_path):
+    # Made-up upload: one complete row, one with a missing required input and
+    # one with a negative input; the optional data usage columns are absent.
+    cols = ["customer_id"] + [c for c in tr.INPUTS if not c.startswith("data_usage")]
+    good = ["C000000000001"] + ["10"] * (len(cols) - 1)
+    missing = ["C000000000002"] + [""] + ["10"] * (len(cols) - 2)
+    negative = ["C000000000003"] + ["-5"] + ["10"] * (len(cols) - 2)
+    path = tmp_path / "upload.csv"
+    path.write_text("\n".join(",".join(r) for r in [cols, good, missing, negative]) + "\n")
+    out = {r.customer_id: r for r in tr.score_upload_csv(spark, str(path), tables_dir,
+                                                         target=str(tmp_path / "out")).collect()}
+    assert out["C000000000001"].status == "scored" and 0 <= out["C000000000001"].churn_probability <= 1
+    assert (out["C000000000002"].status, out["C000000000002"].reject_reason) == ("rejected", "missing_value")
+    assert (out["C000000000003"].status, out["C000000000003"].reject_reason) == ("rejected", "negative_value")
+    bad = tmp_path / "bad.csv"
+    bad.write_text("id,x\n1,2\n")
+    with pytest.raises(ValueError):
+        tr.score_upload_csv(spark, str(bad), tables_dir)
