@@ -77,38 +77,68 @@ def balanced_weights(counts: dict[int, int]) -> dict[int, float]:
 
 # ----------------------------------------------------------------- SMOTE
 
-def _knn_block(k: int, chunk: int = 128):
+def _knn_block(k: int, chunk: int = 1024, margin: int = 8):
     """Pandas kernel: for the query rows of one block pair, the k nearest
     candidate rows by exact Euclidean distance (ties by candidate id),
-    excluding the query row itself. Queries are processed in chunks so the
-    distance block held in memory is chunk x candidates."""
+    excluding the query row itself.
+
+    Squared distances are first computed for a chunk of queries with one
+    matrix product (|q|^2 + |c|^2 - 2 q.c, BLAS speed); the k + margin
+    smallest per query are recomputed exactly from coordinate differences
+    and ordered by (distance, id). The pick is verified against the
+    rounding bound of the matrix form: a query whose k-th exact distance is
+    not clearly below every candidate left out is redone exactly in full."""
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         out_q, out_c, out_d = [], [], []
         if not queries.empty and not candidates.empty:
-            q = np.stack(queries["features"].to_numpy()).astype(float)
-            qid = queries["id"].to_numpy()
+            q_all = np.stack(queries["features"].to_numpy()).astype(float)
+            qid_all = queries["id"].to_numpy()
             corder = np.argsort(candidates["id"].to_numpy(), kind="stable")
             c = np.stack(candidates["features"].to_numpy()).astype(float)[corder]
             cid = candidates["id"].to_numpy()[corder]
+            cc = (c * c).sum(1)
             kk = min(k, len(cid))
-            for s in range(0, len(q), chunk):
-                qq, ids = q[s:s + chunk], qid[s:s + chunk]
-                d = np.sqrt(((qq[:, None, :] - c[None, :, :]) ** 2).sum(-1))
-                d[ids[:, None] == cid[None, :]] = np.inf
-                best = np.argsort(d, axis=1, kind="stable")[:, :kk]
-                for i in range(len(qq)):
-                    for j in best[i]:
-                        if np.isfinite(d[i, j]):
+            m = min(len(cid), kk + margin)
+            for s in range(0, len(q_all), chunk):
+                q, ids = q_all[s:s + chunk], qid_all[s:s + chunk]
+                qq = (q * q).sum(1)
+                approx = qq[:, None] + cc[None, :] - 2.0 * (q @ c.T)
+                bound = 1e-9 * (qq[:, None] + cc[None, :] + 1.0)
+                same = ids[:, None] == cid[None, :]
+                approx[same] = np.inf
+                if m < len(cid):
+                    pick = np.argpartition(approx, m - 1, axis=1)[:, :m]
+                else:
+                    pick = np.tile(np.arange(len(cid)), (len(q), 1))
+                for i in range(len(q)):
+                    cand = pick[i]
+                    exact = np.sqrt(((c[cand] - q[i]) ** 2).sum(1))
+                    exact[same[i, cand]] = np.inf
+                    order = np.lexsort((cand, exact))[:kk]
+                    chosen, dist = cand[order], exact[order]
+                    if m < len(cid):
+                        rest = np.ones(len(cid), dtype=bool)
+                        rest[cand] = False
+                        rest &= ~same[i]
+                        if rest.any():
+                            floor = (approx[i, rest] - bound[i, rest]).min()
+                            if not np.isfinite(dist[-1]) or dist[-1] ** 2 >= floor:
+                                full = np.sqrt(((c - q[i]) ** 2).sum(1))
+                                full[same[i]] = np.inf
+                                order = np.lexsort((np.arange(len(cid)), full))[:kk]
+                                chosen, dist = order, full[order]
+                    for j, dj in zip(chosen, dist):
+                        if np.isfinite(dj):
                             out_q.append(ids[i])
                             out_c.append(cid[j])
-                            out_d.append(float(d[i, j]))
+                            out_d.append(float(dj))
         return pd.DataFrame({"qid": pd.Series(out_q, dtype=object),
                              "cid": pd.Series(out_c, dtype=object),
                              "dist": pd.Series(out_d, dtype=float)})
     return run
 
 
-def nearest_neighbours(minority: DataFrame, key: str, k: int = 5, block_rows: int = 4096) -> DataFrame:
+def nearest_neighbours(minority: DataFrame, key: str, k: int = 5, block_rows: int = 8192) -> DataFrame:
     """key, neighbours (array of ids of the k nearest other minority rows,
     nearest first; ties by id). Exact.
 

@@ -1,0 +1,34 @@
+"""The k-nearest-neighbour block kernel against brute force, ties included."""
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from churnlens.operators.sampling import _knn_block
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_kernel_matches_brute_force(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(2, 60))
+    # Made-up points; rounding creates many exact distance ties.
+    x = rng.normal(size=(n, 5)).round(int(rng.integers(0, 3))) * float(rng.choice([1, 1000]))
+    ids = np.array([f"K{i:03d}" for i in rng.permutation(n)], dtype=object)
+    df = pd.DataFrame({"id": ids, "features": list(x)})
+    for k in (1, 3, 5):
+        got = _knn_block(k, chunk=7, margin=2)(df, df)
+        for i in range(n):
+            d = np.sqrt(((x - x[i]) ** 2).sum(1))
+            want = sorted((d[j], ids[j]) for j in range(n) if j != i)[:k]
+            g = got[got.qid == ids[i]]
+            assert list(g.cid) == [w[1] for w in want]
+            assert np.allclose(g.dist, [w[0] for w in want])
+
+
+def test_kernel_between_different_blocks():
+    q = pd.DataFrame({"id": ["A", "B"], "features": [np.array([0.0, 0.0]), np.array([10.0, 0.0])]})
+    c = pd.DataFrame({"id": ["C", "D", "E"], "features": [np.array([1.0, 0.0]), np.array([9.0, 0.0]),
+                                                         np.array([5.0, 0.0])]})
+    got = _knn_block(2)(q, c)
+    assert list(got[got.qid == "A"].cid) == ["C", "E"]
+    assert list(got[got.qid == "B"].cid) == ["D", "E"]
