@@ -105,3 +105,10 @@ def read_uploaded_requests(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def peek(spark: SparkSession, path: str, n: int = 5, fmt: str = "parquet") -> DataFrame:
+    """The first `n` rows of a table, to look at its columns before mapping
+    them (the limit is the point here: only a few rows are read)."""
+    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+    return reader.format(fmt).load(path).limit(n)

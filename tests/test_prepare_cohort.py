@@ -72,3 +72,15 @@ def test_missing_flag_and_shape_errors(spark):
         prepare_cohort(df2, identify_high_value=False, define_churn=False)
     with pytest.raises(ValueError):
         schema.id_column(spark.createDataFrame([(1,)], "month int").withColumn("x_6", F.lit(1)))
+
+
+def test_csv_sources_use_declared_schema(spark, tmp_path):
+    # Made-up alias rows written as a CSV upload.
+    path = tmp_path / "aliases.csv"
+    path.write_text("source_name,target_name\n" + "".join(f"col{i},name{i}\n" for i in range(8)))
+    df = schema.read_csv_table(spark, str(path), "column_aliases")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "string"]
+    assert df.count() == 8
+    assert schema.peek(spark, str(path), fmt="csv").count() == 5
+    with pytest.raises(Exception):
+        schema.read_csv_table(spark, str(tmp_path / "missing.csv"), "column_aliases").count()
