@@ -15,8 +15,9 @@ values, not with rows. Amount-like values (multiples of 10, two-month means)
 have a bounded number of distinct values. Where that is not guaranteed use
 `approx_threshold`, which runs in bounded memory with a stated rank error.
 
-The threshold is a single row; it is attached to rows through a broadcast
-cross join of that one-row table, whose size is fixed at one row.
+The threshold is a single value; it is attached to rows as a scalar
+subquery (`DataFrame.scalar()`), which Spark evaluates once and inlines,
+so no join is planned at all.
 """
 
 from __future__ import annotations
@@ -69,8 +70,9 @@ def approx_threshold(values: DataFrame, value_col="customer_value", p: float = P
 
 
 def with_threshold(df: DataFrame, thr: DataFrame) -> DataFrame:
-    """Attach the one-row threshold table to every row (broadcast, 1 row)."""
-    return df.crossJoin(F.broadcast(thr))
+    """Attach the threshold of a one-row table to every row, as a scalar
+    subquery evaluated once."""
+    return df.withColumn("threshold", thr.select("threshold").scalar())
 
 
 def high_value_flag(value_col="customer_value") -> Column:

@@ -151,6 +151,36 @@ def retention_target_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                     bands.recommendations(p).alias("recommendations")))
 
 
+# Probability bins of the stability index, and the share used for an empty bin.
+PSI_BINS = 10
+PSI_FLOOR = 1e-4
+
+
+def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of each model's churn probabilities,
+    test customers against training customers: sum over ten equal-width
+    probability bins of (test share - train share) * ln(test share / train
+    share), an empty bin counting as a share of 1e-4. Large values warn
+    that the scored population has moved away from the one the model was
+    fitted on. Uses the latest score per customer and model."""
+    log = latest_scores(_log(spark, tables_dir)).filter(F.col("churn_probability").isNotNull())
+    b = F.least(F.floor(F.col("churn_probability") * PSI_BINS), F.lit(PSI_BINS - 1)).cast("int")
+    counts = (log.filter(F.col("split").isin("train", "test"))
+              .groupBy(*MODEL, b.alias("bin"))
+              .agg(F.count(F.when(F.col("split") == "train", True)).alias("n_train"),
+                   F.count(F.when(F.col("split") == "test", True)).alias("n_test")))
+    totals = counts.groupBy(*MODEL).agg(F.sum("n_train").alias("train_rows"),
+                                        F.sum("n_test").alias("test_rows"))
+    grid = totals.select("*", F.explode(F.sequence(F.lit(0), F.lit(PSI_BINS - 1))).alias("bin"))
+    full = grid.join(counts, [*MODEL, "bin"], "left").fillna(0, ["n_train", "n_test"])
+    e = F.greatest(F.col("n_train") / F.col("train_rows"), F.lit(PSI_FLOOR))
+    a = F.greatest(F.col("n_test") / F.col("test_rows"), F.lit(PSI_FLOOR))
+    return (full.filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
+            .groupBy(*MODEL, "train_rows", "test_rows")
+            .agg(F.sum((a - e) * F.log(a / e)).alias("psi"),
+                 F.max(F.abs(a - e)).alias("max_bin_shift")))
+
+
 def read_report(spark: SparkSession, path: str) -> dict:
     """Load a JSON report written by evaluate_models, as a dict."""
     return store.read_json_document(spark, path).collect()[0].asDict(recursive=True)
@@ -340,3 +370,30 @@ SELECT customer_id, model_name, churn_probability,
   {_recommendations_sql('churn_probability')} AS recommendations
 FROM latest WHERE rn = 1 AND churn_probability >= 0.6
 """
+
+SCORE_STABILITY_INDEX_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, model_name, model_version
+                               ORDER BY scored_at DESC, prediction_id DESC) AS rn
+  FROM churn_predictions
+), s AS (
+  SELECT model_name, model_version, split, LEAST(floor(churn_probability * 10), 9)::INT AS bin
+  FROM latest WHERE rn = 1 AND churn_probability IS NOT NULL AND split IN ('train', 'test')
+), t AS (
+  SELECT model_name, model_version, count(*) FILTER (WHERE split = 'train') AS train_rows,
+         count(*) FILTER (WHERE split = 'test') AS test_rows
+  FROM s GROUP BY ALL HAVING train_rows > 0 AND test_rows > 0
+), g AS (
+  SELECT t.*, b.range::INT AS bin FROM t, range(10) b
+), c AS (
+  SELECT g.model_name, g.model_version, g.train_rows, g.test_rows, g.bin,
+    greatest((SELECT count(*) FROM s WHERE s.model_name = g.model_name AND s.model_version = g.model_version
+              AND s.split = 'train' AND s.bin = g.bin) / g.train_rows, 1e-4) AS e,
+    greatest((SELECT count(*) FROM s WHERE s.model_name = g.model_name AND s.model_version = g.model_version
+              AND s.split = 'test' AND s.bin = g.bin) / g.test_rows, 1e-4) AS a
+  FROM g
+)
+SELECT model_name, model_version, CAST(train_rows AS BIGINT) AS train_rows, CAST(test_rows AS BIGINT) AS test_rows,
+       sum((a - e) * ln(a / e)) AS psi, max(abs(a - e)) AS max_bin_shift
+FROM c GROUP BY ALL
+"""

@@ -114,13 +114,16 @@ def high_value_threshold_approx(spark: SparkSession, tables_dir: str,
     vals = (tables.subscriber_wide(spark, tables_dir)
             .select(segment.wide_recharge_value().alias("customer_value"))
             .filter(F.col("customer_value").isNotNull()))
-    thr = vals.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("customer_value", F.lit(segment.PERCENTILE),
-                                       F.lit(accuracy)).alias("threshold_estimate"))
-    above = (vals.crossJoin(F.broadcast(thr))
-             .agg(F.count(F.when(F.col("customer_value") >= F.col("threshold_estimate"), True))
-                  .alias("high_value_rows")))
-    return thr.crossJoin(above)
+    estimate = vals.agg(F.percentile_approx("customer_value", F.lit(segment.PERCENTILE),
+                                            F.lit(accuracy)).alias("t")).scalar()
+    marked = vals.select("customer_value", estimate.alias("threshold_estimate"))
+    return marked.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("threshold_estimate").alias("threshold_estimate"),
+        F.count(F.when(F.col("customer_value") >= F.col("threshold_estimate"), True))
+        .alias("high_value_rows")).select(
+            "n", F.coalesce(F.col("threshold_estimate"), estimate).alias("threshold_estimate"),
+            "high_value_rows")
 
 
 def churn_label_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

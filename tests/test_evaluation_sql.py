@@ -18,6 +18,7 @@ CASES = [
     (ev.risk_level_distribution, ev.RISK_LEVEL_DISTRIBUTION_SQL),
     (ev.batch_summary, ev.BATCH_SUMMARY_SQL),
     (ev.retention_target_list, ev.RETENTION_TARGET_LIST_SQL),
+    (ev.score_stability_index, ev.SCORE_STABILITY_INDEX_SQL),
 ]
 
 
