@@ -84,3 +84,21 @@ def test_csv_sources_use_declared_schema(spark, tmp_path):
     assert schema.peek(spark, str(path), fmt="csv").count() == 5
     with pytest.raises(Exception):
         schema.read_csv_table(spark, str(tmp_path / "missing.csv"), "column_aliases").count()
+
+
+def test_cohort_checks_fail_on_empty_or_keyless_tables(spark):
+    from churnlens.plans import feed, wide
+    from churnlens.sources import tables
+    empty_long = spark.createDataFrame([], tables.SUBSCRIBER_MONTHS)
+    with pytest.raises(ValueError):
+        feed.check_long_feed(empty_long)
+    with pytest.raises(ValueError):
+        feed.check_long_feed(empty_long.drop("month"))
+    empty_wide = spark.createDataFrame([], tables.SUBSCRIBER_WIDE)
+    with pytest.raises(ValueError):
+        wide.check_wide_table(empty_wide)
+    with pytest.raises(ValueError):
+        wide.check_wide_table(empty_wide.drop("mobile_number"))
+    no_months = spark.createDataFrame([(1,)], "mobile_number bigint")
+    with pytest.raises(ValueError):
+        wide.check_wide_table(no_months)
