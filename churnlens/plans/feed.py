@@ -170,17 +170,18 @@ def check_long_feed(feed: DataFrame) -> dict:
     return {"validation": v, "null_counts": nulls}
 
 
-def cohort_long(feed: DataFrame) -> DataFrame:
+def cohort_long(feed: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """Every feed row of a high-value customer with a known churn label,
     with customer_value, high_value and churned attached.
 
-    The per-customer table (one aggregation, see customer_segments) is
-    joined back to the rows on customer_id; a hot customer id on the row
-    side is split across tasks by adaptive query execution's skew-join
-    handling."""
+    The per-customer table (one aggregation, see customer_segments; pass a
+    materialised one as `segments`) is joined back to the rows on
+    customer_id; a hot customer id on the row side is split across tasks by
+    adaptive query execution's skew-join handling."""
     from churnlens.plans.segmentation import customer_segments
     feed = tables.nan_to_null(feed)
-    per_customer = (customer_segments(feed)
+    segments = segments if segments is not None else customer_segments(feed)
+    per_customer = (segments
                     .filter((F.col("high_value") == 1) & F.col("churned").isNotNull())
                     .select("customer_id", "customer_value", "high_value", "churned"))
     return feed.join(per_customer, "customer_id").select(
@@ -194,9 +195,10 @@ def prepare_long_cohort(spark: SparkSession, tables_dir: str, target: str | None
     report = check_long_feed(feed)
     target = target or store.run_dir(spark, "long_cohort", tables_dir)
     path = f"{target}/cohort"
-    cohort = store.stage_table(spark, lambda: cohort_long(feed), path)
-    from churnlens.plans.segmentation import customer_segments
-    summary = customer_segments(tables.nan_to_null(feed)).agg(
+    from churnlens.plans.segmentation import customer_segments_table
+    segments = customer_segments_table(spark, tables_dir)
+    cohort = store.stage_table(spark, lambda: cohort_long(feed, segments), path)
+    summary = segments.agg(
         F.first("threshold").alias("threshold"),
         F.sum("high_value").alias("high_value_customers"),
         F.avg("churned").alias("churn_rate")).collect()[0]

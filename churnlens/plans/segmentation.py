@@ -77,6 +77,16 @@ def customer_segments(feed: DataFrame) -> DataFrame:
                     has9.alias("has_month9"), churned.cast("int").alias("churned")))
 
 
+def customer_segments_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """customer_segments of the feed, materialised once per version of the
+    feed and shared by the cohort and training jobs."""
+    from churnlens.sources import store
+    src = tables.table_path(tables_dir, "subscriber_months")
+    path = store.run_dir(spark, "customer_segments", tables_dir, store.input_fingerprint(spark, [src]))
+    return store.stage_table(
+        spark, lambda: customer_segments(tables.subscriber_months(spark, tables_dir)), path)
+
+
 def segment_labels_long(feed: DataFrame) -> DataFrame:
     """customer_id, customer_value, high_value, churned (one row per customer)."""
     return customer_segments(feed).select("customer_id", "customer_value", "high_value", "churned")

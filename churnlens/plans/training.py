@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import bands
 from churnlens.operators import metrics, pivot, preprocess, sampling
 from churnlens.plans.feed import current_wide_table
-from churnlens.plans.segmentation import segment_labels_long
+from churnlens.plans.segmentation import customer_segments_table
 from churnlens.sources import store, tables
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ INPUTS = list(tables.REQUEST_INPUTS)
 KEY = "customer_id"
 LABEL = "churned"
 MODEL_PARALLELISM = 3
-FOLD_PARALLELISM = 2
+FOLD_PARALLELISM = 5
 
 
 # ------------------------------------------------------------------ stages
@@ -61,18 +61,17 @@ def run_root(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
     return store.run_dir(spark, "training", tables_dir, fp, seed)
 
 
-def cohort_customers(feed: DataFrame) -> DataFrame:
-    """customer_id, churned of high-value customers with a known label."""
-    seg = segment_labels_long(tables.nan_to_null(feed))
+def cohort_customers(seg: DataFrame) -> DataFrame:
+    """customer_id, churned of high-value customers with a known label,
+    from a per-customer segments table."""
     return (seg.filter((F.col("high_value") == 1) & F.col("churned").isNotNull())
             .select(KEY, F.col("churned").cast("int").alias(LABEL)))
 
 
 def split_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    feed = tables.read_table(spark, tables_dir, "subscriber_months")
     path = f"{run_root(spark, tables_dir, seed)}/split"
     return store.stage_table(spark, lambda: sampling.stratified_split(
-        cohort_customers(feed), KEY, LABEL, TEST_SHARE, seed), path)
+        cohort_customers(customer_segments_table(spark, tables_dir)), KEY, LABEL, TEST_SHARE, seed), path)
 
 
 def model_frame(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
