@@ -23,7 +23,8 @@ def features_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The earlier tool's feature table, quirks included, for comparison."""
+    """The legacy feature table, name-matching quirks included, so that new
+    features can be compared with tables built by the legacy builder."""
     built = features.parity_features(customer_wide(spark, tables_dir))
     return features.parity_engagement(built)
 
