@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
-from churnlens.operators import metrics, pivot, preprocess, sampling
+from churnlens.operators import metrics, preprocess, sampling
 from churnlens.plans.feed import current_wide_table
 from churnlens.plans.segmentation import customer_segments_table
 from churnlens.sources import store, tables

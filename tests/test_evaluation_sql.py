@@ -1,6 +1,5 @@
 """Prediction-log evaluation jobs against their SQL statements."""
 
-import os
 
 import pytest
 
@@ -30,7 +29,6 @@ def test_job_matches_sql(spark, data_root, dataset, job, sql):
 
 
 def test_bands_at_edges(spark):
-    from pyspark.sql import functions as F
     from churnlens.functions import bands
     ps = [0.0, 0.19999, 0.2, 0.4, 0.5, 0.50001, 0.6, 0.7, 0.8, 0.9, 1.0, None]
     df = spark.createDataFrame([(p,) for p in ps], "p double")

@@ -1,7 +1,6 @@
 """Feature and scoring-request jobs: SQL statements and brute force."""
 
 import math
-import os
 
 import duckdb
 import pytest

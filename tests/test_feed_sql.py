@@ -1,6 +1,5 @@
 """Long-feed jobs against their SQL statements, plus the upsert laws."""
 
-import os
 
 import pytest
 

@@ -1,7 +1,6 @@
 """Wide-table jobs against SQL statements or brute-force computations."""
 
 import math
-import os
 
 import duckdb
 import numpy as np
