@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -51,6 +52,7 @@ INPUTS = list(tables.REQUEST_INPUTS)
 KEY = "customer_id"
 LABEL = "churned"
 MODEL_PARALLELISM = 3
+GBT_ROWS_PER_PARTITION = 250_000
 FOLD_PARALLELISM = 5
 
 
@@ -178,12 +180,19 @@ def fit_models(spark: SparkSession, train: DataFrame, seed: int = SEED, names=MO
     else:
         prepared = prepared.persist()
     total = float(sum(counts.values()))
+    # Boosting runs its rounds one after another, each as a few small jobs;
+    # its input gets one partition per GBT_ROWS_PER_PARTITION rows so that a
+    # small training set is not split into many tiny tasks per round, while
+    # a large one keeps its parallelism. (Narrow coalesce, no shuffle.)
+    gbt_parts = max(1, math.ceil(total / GBT_ROWS_PER_PARTITION))
+    inputs = {name: (prepared.coalesce(gbt_parts) if name == "gradient_boosting" else prepared)
+              for name in names}
     # The classifiers are independent Spark jobs on the same staged input;
     # submitting them from parallel driver threads lets the scheduler
     # interleave their (many, small) stages, as CrossValidator's
     # `parallelism` does.
     with ThreadPoolExecutor(max_workers=MODEL_PARALLELISM) as pool:
-        futures = {name: pool.submit(estimators(total)[name].fit, prepared) for name in names}
+        futures = {name: pool.submit(estimators(total)[name].fit, inputs[name]) for name in names}
         models = {name: PipelineModel(stages=[prep, assembler, f.result()])
                   for name, f in futures.items()}
     if not stage_dir:
