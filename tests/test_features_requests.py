@@ -77,3 +77,23 @@ def test_parity_double_counts_action_month_calls(spark):
         f"{m}_m{k}": __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("double")
         for m in ("total_duration", "data_usage", "recharge_amount") for k in (6, 7, 8)})).collect()[0]
     assert c.calls_good == 145.0 and c.calls_change == -65.0 and c.calls_trend == -70.0
+
+
+def test_parity_worked_example(spark):
+    # Made-up wide row with the 18 metric columns of one customer.
+    from churnlens.operators import features
+    vals = {"recharge_amount": (500, 450, 300), "total_calls": (150, 140, 80),
+            "total_duration": (3000, 2800, 1500), "incoming_calls": (50, 45, 20),
+            "outgoing_calls": (100, 95, 60), "data_usage": (2048, 1800, 512)}
+    cols = ["customer_id"] + [f"{m}_m{k}" for m in vals for k in (6, 7, 8)]
+    row = ["C001"] + [float(v) for m in vals for v in vals[m]]
+    wide = spark.createDataFrame([tuple(row)], ", ".join(
+        f"{c} string" if c == "customer_id" else f"{c} double" for c in cols))
+    r = features.parity_features(wide).collect()[0]
+    assert r.total_calls_m8 == 160.0
+    assert math.isclose(r.avg_calls_good_phase, 96.666667, rel_tol=1e-6)
+    assert math.isclose(r.calls_change, 63.333333, rel_tol=1e-6)
+    assert r.recharge_change == -175.0
+    assert math.isclose(r.incoming_outgoing_ratio, 20 / 60)
+    assert r.risk_score is not None and 0 <= r.risk_score <= 1
+    assert not any(c.endswith(("_m6", "_m7")) for c in features.parity_features(wide).columns)
