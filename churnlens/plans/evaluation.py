@@ -41,31 +41,52 @@ def _log(spark, tables_dir):
     return tables.churn_predictions(spark, tables_dir)
 
 
+def evaluation_rows_table(spark: SparkSession, tables_dir: str, test_only: bool = False) -> DataFrame:
+    """evaluation_rows of the prediction log (optionally of its test rows),
+    written once per version of the log and shared by the evaluation jobs,
+    which read it several times (confusion, thresholds, totals)."""
+    src = tables.table_path(tables_dir, "churn_predictions")
+    path = store.run_dir(spark, "evaluation_rows", tables_dir, store.input_fingerprint(spark, [src]),
+                         test_only)
+
+    def build():
+        log = _log(spark, tables_dir)
+        return evaluation_rows(log.filter(F.col("split") == "test") if test_only else log)
+    return store.stage_table(spark, build, path)
+
+
+def _thresholds(spark: SparkSession, ev: DataFrame, groups) -> DataFrame:
+    """The threshold table, written once: the curve jobs join it to itself
+    (neighbours, last point, numbering), so every branch reads the written
+    rows instead of recomputing them."""
+    return store.materialize(spark, metrics.threshold_table(ev, groups), "thresholds")
+
+
 METRIC_COLUMNS = ["rows", "base_rate", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall",
                   "f1", "roc_auc", "average_precision"]
 
 
 def model_metric_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test quality of every logged model side by side."""
-    ev = evaluation_rows(_log(spark, tables_dir))
+    ev = evaluation_rows_table(spark, tables_dir)
     return metrics.evaluation_table(ev, GROUP).select(*GROUP, *METRIC_COLUMNS)
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC points per model and split, without redundant collinear points."""
-    ev = evaluation_rows(_log(spark, tables_dir))
-    return metrics.roc_points(metrics.threshold_table(ev, GROUP), GROUP)
+    ev = evaluation_rows_table(spark, tables_dir)
+    return metrics.roc_points(_thresholds(spark, ev, GROUP), GROUP)
 
 
 def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision-recall points per model and split, ending at (1, 0)."""
-    ev = evaluation_rows(_log(spark, tables_dir))
-    return metrics.pr_points(metrics.threshold_table(ev, GROUP), GROUP)
+    ev = evaluation_rows_table(spark, tables_dir)
+    return metrics.pr_points(_thresholds(spark, ev, GROUP), GROUP)
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1, support and averages per model and split."""
-    ev = evaluation_rows(_log(spark, tables_dir))
+    ev = evaluation_rows_table(spark, tables_dir)
     return metrics.classification_report(metrics.confusion(ev, GROUP), GROUP)
 
 
@@ -89,7 +110,7 @@ def retention_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def risk_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and actual churners per model and risk level."""
-    ev = evaluation_rows(_log(spark, tables_dir))
+    ev = evaluation_rows_table(spark, tables_dir)
     return (ev.withColumn("risk_level", bands.risk_level("p"))
             .groupBy(*MODEL, "risk_level")
             .agg(F.count(F.lit(1)).alias("customers"),
@@ -111,12 +132,13 @@ def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "high_risk", "avg_probability"))
 
 
-def evaluate_on_test_rows(log: DataFrame) -> DataFrame:
+def evaluate_on_test_rows(log: DataFrame, ev: DataFrame | None = None) -> DataFrame:
     """Metrics of every model on its test rows, with is_best on the highest
     ROC AUC (ties: alphabetically first model_name). The ranking window
-    runs over the per-model table, one row per model."""
-    test = log.filter(F.col("split") == "test")
-    ev = evaluation_rows(test)
+    runs over the per-model table, one row per model. `ev` may pass the
+    test evaluation rows already materialised."""
+    if ev is None:
+        ev = evaluation_rows(log.filter(F.col("split") == "test"))
     table = metrics.evaluation_table(ev, MODEL).select(*MODEL, *METRIC_COLUMNS)
     best = Window.orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model_name").asc(),
                           F.col("model_version").asc())
@@ -126,7 +148,7 @@ def evaluate_on_test_rows(log: DataFrame) -> DataFrame:
 def evaluate_models(spark: SparkSession, tables_dir: str, report_to: str | None = None) -> DataFrame:
     """Test metrics per model with the best by ROC AUC; also writes the
     comparison report as one nested JSON document."""
-    table = evaluate_on_test_rows(_log(spark, tables_dir))
+    table = evaluate_on_test_rows(None, evaluation_rows_table(spark, tables_dir, test_only=True))
     path = report_to or os.path.join(store.run_dir(spark, "evaluation", tables_dir), "report")
     doc = table.agg(
         F.count(F.lit(1)).alias("models"),
@@ -142,7 +164,8 @@ def retention_target_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The best model is one row, attached by a broadcast semi-join."""
     log = _log(spark, tables_dir)
-    best = evaluate_on_test_rows(log).filter("is_best").select(*MODEL)
+    best = (evaluate_on_test_rows(None, evaluation_rows_table(spark, tables_dir, test_only=True))
+            .filter("is_best").select(*MODEL))
     rows = latest_scores(log.join(F.broadcast(best), MODEL, "left_semi"))
     p = F.col("churn_probability")
     return (rows.filter(p.isNotNull() & (p >= bands.HIGH_RISK_CUTOFF))

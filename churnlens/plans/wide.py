@@ -81,12 +81,14 @@ def label_correlation_top(spark: SparkSession, tables_dir: str, k: int = 10) ->
     ranked = corr.select("column_name", "correlation",
                          F.row_number().over(top).alias("rt"),
                          F.row_number().over(bottom).alias("rb"))
-    return (ranked.filter(F.col("rt") <= k)
-            .select(F.lit("top").alias("side"), F.col("rt").cast("int").alias("rank"),
-                    "column_name", "correlation")
-            .unionByName(ranked.filter(F.col("rb") <= k)
-                         .select(F.lit("bottom").alias("side"), F.col("rb").cast("int").alias("rank"),
-                                 "column_name", "correlation")))
+    # Both sides come out of one pass: each column yields a 'top' and a
+    # 'bottom' candidate and keeps those within the first k of their side.
+    sides = F.array(F.struct(F.lit("top").alias("side"), F.col("rt").alias("rank")),
+                    F.struct(F.lit("bottom").alias("side"), F.col("rb").alias("rank")))
+    return (ranked.select("column_name", "correlation", F.explode(sides).alias("s"))
+            .filter(F.col("s.rank") <= k)
+            .select(F.col("s.side").alias("side"), F.col("s.rank").cast("int").alias("rank"),
+                    "column_name", "correlation"))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,13 @@ def stage_table(spark: SparkSession, df_factory, path: str, partition_by=None) -
     return read_table(spark, path)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the output root and read it
+    back: later branches of a plan read the written rows instead of
+    recomputing the whole lineage, and the lineage is cut."""
+    return spark.read.parquet(write_table(df, os.path.join(output_root(spark), "materialized", name)))
+
+
 def write_json_document(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write a one-row DataFrame (nested structs allowed) as one JSON file."""
     target = attempt_path(path)
