@@ -149,9 +149,9 @@ def equi_width_histogram(spark: SparkSession, values: DataFrame, col: str, bins:
     floating-point rounding disagrees with `lower <= v < upper`, so the
     counts follow the stated bounds exactly."""
     v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    rng = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    # The range enters as two scalar subqueries, evaluated once each.
-    v = v.select("v", rng.select("lo").scalar().alias("lo"), rng.select("hi").scalar().alias("hi"))
+    # The range enters as one scalar subquery (a struct), evaluated once.
+    rng = v.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi")).alias("r")).scalar()
+    v = v.select("v", rng.getField("lo").alias("lo"), rng.getField("hi").alias("hi"))
     v = v.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     lo, w = F.col("lo"), F.col("w")
     raw = F.when(w > 0, F.floor((F.col("v") - lo) / w)).otherwise(F.lit(0)).cast("int")
@@ -160,7 +160,7 @@ def equi_width_histogram(spark: SparkSession, values: DataFrame, col: str, bins:
     binned = v.select(F.least(F.greatest(b2, F.lit(0)), F.lit(bins - 1)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
     spine = (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-             .select("bin", rng.select("lo").scalar().alias("lo"), rng.select("hi").scalar().alias("hi"))
+             .select("bin", rng.getField("lo").alias("lo"), rng.getField("hi").alias("hi"))
              .withColumn("w", (F.col("hi") - F.col("lo")) / bins))
     return (spine.join(counts, "bin", "left")
             .select("bin", (lo + F.col("bin") * w).alias("lower"),

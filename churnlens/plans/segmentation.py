@@ -131,9 +131,7 @@ def high_value_threshold_approx(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("n"),
         F.first("threshold_estimate").alias("threshold_estimate"),
         F.count(F.when(F.col("customer_value") >= F.col("threshold_estimate"), True))
-        .alias("high_value_rows")).select(
-            "n", F.coalesce(F.col("threshold_estimate"), estimate).alias("threshold_estimate"),
-            "high_value_rows")
+        .alias("high_value_rows"))
 
 
 def churn_label_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
