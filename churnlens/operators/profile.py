@@ -38,24 +38,34 @@ def null_counts(df: DataFrame) -> DataFrame:
         F.when(F.col("__rows") > 0, F.col("null_count") / F.col("__rows")).alias("null_ratio"))
 
 
+def _distinct_count(df: DataFrame):
+    """Scalar subquery: number of distinct rows of `df` (NULL equals NULL,
+    NaN equals NaN, as in grouping)."""
+    return df.distinct().agg(F.count(F.lit(1))).scalar()
+
+
 def validate_customer_months(feed: DataFrame) -> DataFrame:
-    """One validation row for the long feed; duplicates are counted, not removed."""
-    cols = df_cols = feed.columns
-    has_keys = "customer_id" in df_cols and "month" in df_cols
+    """One validation row for the long feed; duplicates are counted, not removed.
+
+    The three distinct counts (customers, customer-month keys, whole rows)
+    are separate `distinct()` aggregations entered as scalar subqueries:
+    each shuffles only its own columns, after map-side de-duplication,
+    instead of one aggregate that copies every row once per distinct count."""
+    has_keys = "customer_id" in feed.columns and "month" in feed.columns
     month = F.col("month")
     row = feed.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col("customer_id")).alias("customers"),
-        F.count_distinct(F.struct("customer_id", "month")).alias("__keys"),
-        F.count_distinct(F.struct(*cols)).alias("__distinct_rows"),
         F.count(F.when(month.isNull(), True)).alias("null_month_rows"),
         F.count(F.when(month.isNotNull() & ~month.isin(*MONTHS), True)).alias("out_of_range_month_rows"),
         F.count(F.when(F.col("recharge_amount") < 0, True)).alias("negative_recharge_rows"),
     )
+    customers = _distinct_count(feed.select("customer_id").filter(F.col("customer_id").isNotNull()))
+    keys = _distinct_count(feed.select("customer_id", "month"))
+    whole = _distinct_count(feed)
     return row.select(
-        "rows", "customers",
-        (F.col("rows") - F.col("__keys")).alias("duplicate_key_rows"),
-        (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeat_rows"),
+        "rows", customers.alias("customers"),
+        (F.col("rows") - keys).alias("duplicate_key_rows"),
+        (F.col("rows") - whole).alias("exact_repeat_rows"),
         "null_month_rows", "out_of_range_month_rows", "negative_recharge_rows",
         ((F.col("rows") > 0) & F.lit(has_keys)).alias("passed"))
 
