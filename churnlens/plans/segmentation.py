@@ -17,14 +17,21 @@ from churnlens.sources import tables
 
 def high_value_threshold_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-weighted exact 70th-percentile threshold of the good-phase
-    recharge value, with how many rows and customers reach it."""
-    return segment.threshold_summary_long(tables.subscriber_months(spark, tables_dir))
+    recharge value, with how many rows and customers reach it (from the
+    per-customer segments table, materialised once per feed version)."""
+    seg = customer_segments_table(spark, tables_dir)
+    hv = F.col("high_value") == 1
+    return seg.agg(
+        F.coalesce(F.sum(F.when(F.col("customer_value").isNotNull(), F.col("rows"))), F.lit(0))
+        .cast("long").alias("rows_with_value"),
+        F.first("threshold", ignorenulls=True).alias("threshold"),
+        F.coalesce(F.sum(F.when(hv, F.col("rows"))), F.lit(0)).cast("long").alias("high_value_rows"),
+        F.count(F.when(hv, True)).cast("long").alias("high_value_customers"))
 
 
 def high_value_flag_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_id, customer_value, high_value for every customer of the feed."""
-    hv = segment.high_value_long(tables.subscriber_months(spark, tables_dir))
-    return hv.select("customer_id", "customer_value", "high_value")
+    return customer_segments_table(spark, tables_dir).select("customer_id", "customer_value", "high_value")
 
 
 def high_value_long_calls_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,14 +43,14 @@ def high_value_long_calls_fallback(spark: SparkSession, tables_dir: str) -> Data
 
 def churn_label_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn from the current month-9 row: no incoming, outgoing or data."""
-    return label.churn_label_long(tables.subscriber_months(spark, tables_dir))
+    return customer_segments_table(spark, tables_dir).select("customer_id", "has_month9", "churned")
 
 
 def churn_label_long_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As churn_label_long, a customer without a month-9 row being a churner."""
-    out = label.churn_label_long(tables.subscriber_months(spark, tables_dir),
-                                 absent_is_churned=True)
-    return out.select("customer_id", "churned")
+    seg = customer_segments_table(spark, tables_dir)
+    return seg.select("customer_id", F.when(F.col("has_month9"), F.col("churned"))
+                      .otherwise(F.lit(1)).cast("int").alias("churned"))
 
 
 def churn_label_long_usage_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def segment_labels_long(feed: DataFrame) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, churners and churn rate for high-value and other customers."""
-    seg = customer_segments(tables.subscriber_months(spark, tables_dir))
+    seg = customer_segments_table(spark, tables_dir)
     return (seg.filter(F.col("churned").isNotNull())
             .groupBy("high_value")
             .agg(F.count(F.lit(1)).alias("customers"),
