@@ -288,7 +288,7 @@ class PCA:
         cols = self.columns
         p = len(cols)
         means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
-        cov = stats.covariance_matrix(df, cols)
+        cov = stats.covariance_matrix(df, cols, [means[f"m{i}"] for i in range(p)])
         row = {f"m{i}": means[f"m{i}"] for i in range(p)}
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]

@@ -19,7 +19,7 @@ MOMENTS_SCHEMA = T.StructType([T.StructField(n, T.IntegerType() if n in ("i", "j
                                for n in ("i", "j", "n", "sa", "sb", "saa", "sbb", "sab")])
 
 
-def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
+def pairwise_moments(df: DataFrame, cols: list[str], means: list[float] | None = None) -> DataFrame:
     """i, j (i <= j), n, sa, sb, saa, sbb, sab: pairwise-complete moments of
     every column pair, over the rows where both are present.
 
@@ -27,10 +27,13 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> DataFrame:
     (mask' mask, x' mask, x^2' mask, x' x) to p x p figures, so a task emits
     p(p+1)/2 rows whatever its size; a grouped sum merges the partitions.
     Values are shifted by the column means first (one small aggregation),
-    which keeps the sums of squares free of cancellation."""
+    which keeps the sums of squares free of cancellation; callers that
+    already know the means pass them and save that pass."""
     p = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
-    shift = np.array([float(means[f"m{i}"] or 0.0) for i in range(p)])
+    if means is None:
+        row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+        means = [row[f"m{i}"] for i in range(p)]
+    shift = np.array([float(m or 0.0) for m in means])
     iu, ju = np.triu_indices(p)
 
     def kernel(batches):
@@ -62,11 +65,11 @@ def _corr_from_moments():
     return F.when((n >= 2) & ~constant, cxy / F.sqrt(cxx * cyy))
 
 
-def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
+def covariance_matrix(df: DataFrame, cols: list[str], means: list[float] | None = None) -> np.ndarray:
     """Sample covariance matrix (pairwise-complete) as a p x p numpy array."""
     p = len(cols)
     cov = np.zeros((p, p))
-    for r in pairwise_moments(df, cols).collect():
+    for r in pairwise_moments(df, cols, means).collect():
         v = (r.sab - r.sa * r.sb / r.n) / (r.n - 1) if r.n and r.n > 1 else 0.0
         cov[r.i, r.j] = cov[r.j, r.i] = v
     return cov
