@@ -171,7 +171,7 @@ def repeated_windows(docs: DataFrame, window: int, codes_and_keys: Callable, pay
                     packed(c[order], CONTENT_BYTES).ravel(), cuts * CONTENT_BYTES, pa.binary()))
 
     def send_details(batches: Iterable[pa.RecordBatch]):
-        for batch in blocks.by_size(batches, "text", BLOCK_BYTES):
+        for batch in blocks.by_size((b.filter(b.column("start").is_valid()) for b in batches), "text", BLOCK_BYTES):
             per_text = np.array([len(x) for x in batch.column("start")], np.int64)
             text = np.repeat(np.arange(batch.num_rows), per_text)
             start, n, key = (flat(batch.column(c)).astype(np.int64) for c in ("start", "n", "key"))
@@ -196,11 +196,12 @@ def repeated_windows(docs: DataFrame, window: int, codes_and_keys: Callable, pay
         everything = np.ones(len(heads), bool)
         return by_document(everything, doc[run[heads]], at[heads], size, np.zeros(len(heads), np.int64), everything)
 
-    docs = docs.select("doc_id", "text")
     blob = "part int, doc array<bigint>, start array<int>, n array<int>, key binary"
     found = docs.mapInArrow(send, f"{blob}, content binary").groupBy("part").applyInArrow(first_resolved, FOUND)
     together = lambda df: df.groupBy("doc_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("start", "n", "key")))
-    details = docs.join(together(found.where(~F.col("known"))), "doc_id").mapInArrow(send_details, f"{blob}, payload binary")
+    # Texts without such runs stay in the join: it is then the same exchange of texts as in
+    # without_repeated(), which Spark runs once for both.
+    details = docs.join(together(found.where(~F.col("known"))), "doc_id", "left").mapInArrow(send_details, f"{blob}, payload binary")
     compared = details.groupBy("part").applyInArrow(second_resolved, FOUND)
     return together(found.where("known").unionByName(compared)).drop("key")
 
@@ -213,3 +214,22 @@ def covered(bounds: np.ndarray, column_start: pa.Array, column_n: pa.Array, wind
     np.add.at(steps, first, 1)
     np.add.at(steps, first + flat(column_n).astype(np.int64) - 1 + window, -1)
     return np.cumsum(steps[:-1]) > 0
+
+
+def without_repeated(docs: DataFrame, text: str, key: str, window: int, new: dict[str, str], cut: Callable, **search) -> DataFrame:
+    """All columns of docs, and the new ones (name: type) that cut(texts, start[], n[]) makes
+    from each text and its repeated windows. `search` goes to repeated_windows()."""
+    rest = [c for c in docs.columns if c not in (key, text, *new)]
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), *(F.col(c).alias(f"__{c}") for c in rest))
+    found = repeated_windows(rows.select("doc_id", "text"), window, **search)
+    names = [*rows.columns, *new]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), *(f"`{c}` {kind}" for c, kind in new.items())])
+
+    def run(batches: Iterable[pa.RecordBatch]):
+        for batch in blocks.by_size(batches, "text", BLOCK_BYTES):
+            made = cut(batch.column("text"), batch.column("start"), batch.column("n"))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *made], names)
+
+    back = {key: F.col("doc_id").cast(docs.schema[key].dataType), text: F.col("text")} | {c: F.col(f"__{c}") for c in rest}
+    return (rows.join(found, "doc_id", "left").mapInArrow(run, schema)
+            .select(*(back[c].alias(c) for c in docs.columns if c in back), *new))

@@ -141,27 +141,19 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     null text counts as empty. Texts under 50 bytes stay as they are, and so
     does a passage that repeats inside one text only.
     """
-    new = ["kept", "n_bytes", "n_removed", "n_spans"]
-    rows = docs.drop(*new)
-    names = rows.columns
-    found = repeats.repeated_windows(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                                     WINDOW, codes_and_keys, passages, in_smaller_document)
-    joined = rows.withColumn("__key", F.col(key).cast("long")).join(
-        found.select(F.col("doc_id").alias("__key"), F.col("start").alias("__start"), F.col("n").alias("__n")), "__key", "left").drop("__key")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"])
-
-    def cut(batches):
-        for batch in blocks.by_size(batches, text, repeats.BLOCK_BYTES):
-            data, bounds = blocks.utf8(batch.column(text))
-            gone = repeats.covered(bounds, batch.column("__start"), batch.column("__n"), WINDOW)
-            removed = np.r_[0, np.cumsum(gone)][bounds]
-            opens = gone & ~np.r_[False, gone[:-1]]
-            opens[bounds[:-1][bounds[:-1] < len(gone)]] |= gone[bounds[:-1][bounds[:-1] < len(gone)]]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), blocks.strings(data[~gone], bounds - removed, pa.binary()),
-                 pa.array(np.diff(bounds)), pa.array(np.diff(removed)), pa.array(np.diff(np.r_[0, np.cumsum(opens)][bounds]))], [*names, *new])
-
-    return joined.select(*names, "__start", "__n").mapInArrow(cut, schema)
+    def cut(texts: pa.Array, start: pa.Array, n: pa.Array) -> list[pa.Array]:
+        data, bounds = blocks.utf8(texts)
+        gone = repeats.covered(bounds, start, n, WINDOW)
+        removed = np.r_[0, np.cumsum(gone)][bounds]
+        # A removed run opens after a kept byte and at the start of a text.
+        opens = gone & ~np.r_[False, gone[:-1]]
+        heads = bounds[:-1][np.diff(bounds) > 0]
+        opens[heads] = gone[heads]
+        spans = np.r_[0, np.cumsum(opens)][bounds]
+        return [blocks.strings(data[~gone], bounds - removed, pa.binary()), *(pa.array(np.diff(x)) for x in (bounds, removed, spans))]
+
+    return repeats.without_repeated(docs, text, key, WINDOW, {"kept": "binary", "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint"}, cut,
+                                    codes_and_keys=codes_and_keys, payload=passages, repeated=in_smaller_document)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

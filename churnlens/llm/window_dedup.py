@@ -108,33 +108,23 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     space separates. All columns are returned; older ones of the new names are
     replaced. The key is unique and not null. A null text has no words.
     """
-    new = ["kept", "n_words", "n_removed"]
-    rows = docs.drop(*new)
-    names = rows.columns
-    found = repeats.repeated_windows(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                                     WINDOW, codes_and_keys, window_names, in_smaller_document)
-    joined = rows.withColumn("__key", F.col(key).cast("long")).join(
-        found.select(F.col("doc_id").alias("__key"), F.col("start").alias("__start"), F.col("n").alias("__n")), "__key", "left").drop("__key")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "kept string, n_words bigint, n_removed bigint"])
-
-    def cut(batches):
-        for batch in blocks.by_size(batches, text, repeats.BLOCK_BYTES):
-            data, starts, ends, bounds = words(batch.column(text))
-            gone = repeats.covered(bounds, batch.column("__start"), batch.column("__n"), WINDOW)
-            removed = np.diff(np.r_[0, np.cumsum(gone)][bounds])
-            # Each kept word takes one more byte for a space; the last of a text gives it back.
-            size = np.where(gone, 0, ends - starts + 1)
-            stops = np.r_[0, np.cumsum(size)]
-            joined_words = np.r_[data, np.uint8(0x20)][np.minimum(blocks.ranges(starts, size), len(data))]
-            joined_words[stops[1:][~gone] - 1] = 0x20
-            limits = stops[bounds]
-            some = np.diff(limits) > 0
-            stay = np.ones(len(joined_words), bool)
-            stay[limits[1:][some] - 1] = False
-            kept = blocks.strings(joined_words[stay], limits - np.r_[0, np.cumsum(some)], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), kept, pa.array(np.diff(bounds)), pa.array(removed)], [*names, *new])
-
-    return joined.select(*names, "__start", "__n").mapInArrow(cut, schema)
+    def cut(texts: pa.Array, start: pa.Array, n: pa.Array) -> list[pa.Array]:
+        data, starts, ends, bounds = words(texts)
+        gone = repeats.covered(bounds, start, n, WINDOW)
+        # Each kept word takes one more byte for a space; the last of a text gives it back.
+        size = np.where(gone, 0, ends - starts + 1)
+        stops = np.r_[0, np.cumsum(size)]
+        joined = np.r_[data, np.uint8(0x20)][blocks.ranges(starts, size)]
+        joined[stops[1:][~gone] - 1] = 0x20
+        limits = stops[bounds]
+        some = np.diff(limits) > 0
+        stay = np.ones(len(joined), bool)
+        stay[limits[1:][some] - 1] = False
+        kept = blocks.strings(joined[stay], limits - np.r_[0, np.cumsum(some)], pa.string())
+        return [kept, pa.array(np.diff(bounds)), pa.array(np.diff(np.r_[0, np.cumsum(gone)][bounds]))]
+
+    return repeats.without_repeated(docs, text, key, WINDOW, {"kept": "string", "n_words": "bigint", "n_removed": "bigint"}, cut,
+                                    codes_and_keys=codes_and_keys, payload=window_names, repeated=in_smaller_document)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
