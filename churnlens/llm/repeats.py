@@ -29,6 +29,8 @@ BLOCK_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KEY_BYTES, CONTENT_BYTES = 5, 6
+#: Windows in one entry, so that their number takes one byte; longer runs are several entries.
+LONGEST = 127
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -103,6 +105,9 @@ def entries(codes: np.ndarray, bounds: np.ndarray, keys: np.ndarray, window: int
     start = np.flatnonzero(new)
     text = np.searchsorted(bounds, start, side="right") - 1
     stop = np.minimum(np.r_[start[1:], n], bounds[text + 1] - window + 1)
+    pieces = -((start - stop) // LONGEST)
+    start = np.repeat(start, pieces) + LONGEST * blocks.ranges(np.zeros(len(pieces), np.int64), pieces)
+    stop, text = np.minimum(np.repeat(stop, pieces), start + LONGEST), np.repeat(text, pieces)
     content = Fingerprints(codes)(start, stop - 1 + window)
     return text, start - bounds[text], stop - start, blocks.mix(keys[start]) >> np.uint64(64 - 8 * KEY_BYTES), content >> np.uint64(64 - 8 * CONTENT_BYTES)
 
@@ -113,7 +118,7 @@ def sent(part: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, ke
     part = part[order]
     cuts = np.r_[0, np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)] if len(part) else np.zeros(1, np.int64)
     columns = {"part": pa.array(part[cuts[:-1]], pa.int32()), "doc": lists(doc[order], cuts, pa.int64()),
-               "start": lists(start[order], cuts, pa.int32()), "n": lists(n[order], cuts, pa.int32()),
+               "start": lists(start[order], cuts, pa.int32()), "n": lists(n[order].astype(np.int8), cuts, pa.int8()),
                "key": blocks.strings(packed(key[order], KEY_BYTES).ravel(), cuts * KEY_BYTES, pa.binary())}
     return pa.RecordBatch.from_pydict(columns | {name: f(order, cuts) for name, f in more.items()})
 
@@ -196,7 +201,7 @@ def repeated_windows(docs: DataFrame, window: int, codes_and_keys: Callable, pay
         everything = np.ones(len(heads), bool)
         return by_document(everything, doc[run[heads]], at[heads], size, np.zeros(len(heads), np.int64), everything)
 
-    blob = "part int, doc array<bigint>, start array<int>, n array<int>, key binary"
+    blob = "part int, doc array<bigint>, start array<int>, n array<tinyint>, key binary"
     found = docs.mapInArrow(send, f"{blob}, content binary").groupBy("part").applyInArrow(first_resolved, FOUND)
     together = lambda df: df.groupBy("doc_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("start", "n", "key")))
     # Texts without such runs stay in the join: it is then the same exchange of texts as in
