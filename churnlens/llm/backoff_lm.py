@@ -186,12 +186,24 @@ def score(df: DataFrame, held_out, text: str = "text", key: str = "doc_id") -> D
         rest = pa.table({"doc_id": repeats.flat(table["doc"]).astype(np.int64), "n": zero, "known": add((c > 0).astype(np.int64)).astype(np.int64),
                          "base": add(np.log10(c + 0.5)), "score": add(np.log10(np.where(c > 0, c - DISCOUNT, DISCOUNT * kinds) / others))})
         own = {k: repeats.flat(table[v]) for k, v in (("doc_id", "own"), ("n", "own_n"), ("known", "own_known"), ("base", "own_base"), ("score", "own_score"))}
-        return pa.concat_tables([rest, pa.table({k: v.astype(np.float64 if k in ("base", "score") else np.int64) for k, v in own.items()})])
+        return packed(pa.concat_tables([rest, pa.table({k: v.astype(np.float64 if k in ("base", "score") else np.int64) for k, v in own.items()})]))
+
+    def packed(sums: pa.Table) -> pa.Table:
+        """One row for each part that the sums of some texts go to."""
+        home = sums["doc_id"].to_numpy() % parts
+        order = np.argsort(home, kind="stable")
+        cuts = np.searchsorted(home[order], np.arange(parts + 1))
+        return pa.table({"home": pa.array(np.arange(parts), pa.int32())} | {c: repeats.lists(sums[c].to_numpy()[order], cuts, sums[c].type) for c in sums.column_names})
+
+    def finished(table: pa.Table) -> pa.Table:
+        ids, number = np.unique(repeats.flat(table["doc_id"]), return_inverse=True)
+        total = {c: np.bincount(number, repeats.flat(table[c]), len(ids)) for c in ("n", "known", "base", "score")}
+        return pa.table({"doc_id": ids.astype(np.int64)} | {c: v.astype(np.int64) if c in ("n", "known") else v for c, v in total.items()})
 
     sent = docs.mapInArrow(run, "part int, doc array<bigint>, learned array<boolean>, n array<int>, name binary, own array<bigint>, "
                                 "own_n array<int>, own_known array<int>, own_base array<double>, own_score array<double>")
-    sums = (sent.groupBy("part").applyInArrow(add_up, "doc_id bigint, n bigint, known bigint, base double, score double")
-            .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "score"))))
+    sums = (sent.groupBy("part").applyInArrow(add_up, "home int, doc_id array<bigint>, n array<bigint>, known array<bigint>, base array<double>, score array<double>")
+            .groupBy("home").applyInArrow(finished, "doc_id bigint, n bigint, known bigint, base double, score double"))
     return docs.select("doc_id", "held_out").join(sums, "doc_id").select(
         "doc_id", "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n") * F.log10(F.lit(n_tokens + 0.5 * (distinct + 1)))).alias("base_score"), "score")

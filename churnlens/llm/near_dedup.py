@@ -15,6 +15,7 @@ that no link between groups is lost.
 
 from __future__ import annotations
 
+from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,9 @@ def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Text index, hash and number of occurrences of each text's distinct shingles, in order.
     A text of one to four words has one shingle, all its words."""
     n = np.diff(bounds)
-    count = np.where(n >= SHINGLE, n - SHINGLE + 1, np.minimum(n, 1))
-    text = np.repeat(np.arange(len(n)), count)
-    start = blocks.ranges(bounds[:-1], count)
+    each = np.where(n >= SHINGLE, n - SHINGLE + 1, np.minimum(n, 1))
+    text = np.repeat(np.arange(len(n)), each)
+    start = blocks.ranges(bounds[:-1], each)
     found = repeats.Fingerprints(codes)(start, start + np.minimum(SHINGLE, n[text]))
     key = np.sort(text.astype(np.uint64) << np.uint64(HASH_BITS) | found >> np.uint64(64 - HASH_BITS))
     heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
@@ -93,6 +94,41 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(both >= similarity * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
+def join_buckets(members: DataFrame, sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """Connect what belongs together but did not meet in a centre so far.
+
+    members: band, hash and doc_id of all buckets; group: node and component as found so far.
+    Documents outside their bucket's main group are compared with all of the bucket
+    that are in other groups. If that is much, as in a large group whose
+    members differ a little each, they first meet other centres, as long as this at
+    least halves the work.
+    """
+    spark, before = members.sparkSession, None
+    n_members = members.count()
+    for number in count():
+        placed = (members.select("band", "hash", "doc_id").join(group.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")))
+        head = F.min(F.struct(F.xxhash64("doc_id", F.lit(number)), "doc_id", "component"))
+        heads = placed.groupBy("band", "hash").agg(head.alias("head"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = store.materialize(spark, placed.join(heads.where("low < high"), ["band", "hash"])
+                                   .select("band", "hash", "doc_id", "component", "n", F.col("head.doc_id").alias("centre"), F.col("head.component").alias("main")), "placed")
+        apart = placed.where("component != main")
+        work = apart.agg(F.sum("n")).first()[0] or 0
+        if not work:
+            return group
+        last = work <= n_members or (before is not None and 2 * work > before)
+        if last:
+            others = apart.select("band", "hash", F.col("doc_id").alias("a"), F.col("component").alias("other"))
+            pairs = placed.join(others, ["band", "hash"]).where("component != other").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+        else:
+            pairs = apart.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+        more = similar(pairs.distinct(), sets, similarity)
+        group = components(group.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        if last:
+            return group
+        before = work
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document: doc_id, class_id (smallest document with the same
     words), group_id (smallest document connected by links) and kept (is it that one?).
@@ -114,19 +150,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     members = store.materialize(spark, members.join(buckets, ["band", "hash"]), "buckets")
     sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = store.materialize(spark, similar(pairs, sets, similarity), "near-links")
-    group = components(links)
-
-    # What a centre did not connect is compared with all members of its buckets that are in other groups.
-    placed = members.join(group.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    heads = placed.where("doc_id = centre").select("band", "hash", F.col("component").alias("main"))
-    placed = store.materialize(spark, placed.join(heads, ["band", "hash"]), "placed")
-    apart = placed.where("component != main").select("band", "hash", F.col("doc_id").alias("a"), F.col("component").alias("other"))
-    pairs = (placed.where("doc_id != centre").join(apart, ["band", "hash"]).where("component != other")
-             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-    more = store.materialize(spark, similar(pairs, sets, similarity), "near-links")
-    if not more.isEmpty():
-        group = components(links.unionByName(more))
+    group = components(similar(pairs, sets, similarity))
+    group = join_buckets(members, sets, group, similarity)
     group = group.select(F.col("node").alias("class_id"), "component")
     return (ids.select("doc_id").join(own, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .join(group, "class_id", "left").select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))
