@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import features, pivot
 from churnlens.operators.current import CURRENT_MONTHS_SQL as _CURRENT
-from churnlens.sources import store
+from churnlens.sources import store, tables
 
 
 def customer_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +25,12 @@ def features_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def features_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy feature table, name-matching quirks included, so that new
     features can be compared with tables built by the legacy builder."""
-    built = features.parity_features(customer_wide(spark, tables_dir))
+    feed = tables.subscriber_months(spark, tables_dir)
+    wide = pivot.current_wide(feed, (*pivot.PIVOT_MEASURES, "onnet_mou", "offnet_mou", "days_since_last_recharge"))
+    # The legacy table has the days since the last recharge once, as of the action month.
+    days = [f"days_since_last_recharge_m{m}" for m in tables.MONTHS]
+    wide = wide.withColumn("days_since_last_recharge", F.col("days_since_last_recharge_m8")).drop(*days)
+    built = features.parity_features(wide)
     return features.parity_engagement(built)
 
 

@@ -97,8 +97,10 @@ def long_to_wide_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validation row: emptiness, keys, repeats and month range."""
-    return profile.validate_customer_months(
+    report = profile.validate_customer_months(
         tables.read_table(spark, tables_dir, "subscriber_months"))
+    lacking = {"customer_id", "month"} & set(tables.missing_columns(spark, tables_dir, "subscriber_months"))
+    return report.withColumn("passed", F.lit(False)) if lacking else report
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFra
                                      F.count_distinct("customer_id").alias("customers"))
 
 
-# Groups whose estimate is below this are recounted exactly.
+# Groups whose estimate is below this are recounted exactly: counts of small groups are promised to be exact.
 EXACT_BELOW = 1000
 
 
@@ -192,8 +194,9 @@ def prepare_long_cohort(spark: SparkSession, tables_dir: str, target: str | None
     """Validate the feed, mark high value and churn, write the high-value
     labelled cohort table and return it."""
     feed = tables.read_table(spark, tables_dir, "subscriber_months")
-    report = check_long_feed(feed)
-    target = target or store.run_dir(spark, "long_cohort", tables_dir)
+    report = check_long_feed(feed.drop(*tables.missing_columns(spark, tables_dir, "subscriber_months")))
+    source = tables.table_path(tables_dir, "subscriber_months")
+    target = target or store.run_dir(spark, "long_cohort", tables_dir, store.input_fingerprint(spark, [source]))
     path = f"{target}/cohort"
     from churnlens.plans.segmentation import customer_segments_table
     segments = customer_segments_table(spark, tables_dir)

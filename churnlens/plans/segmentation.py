@@ -213,14 +213,14 @@ def _first_matching(columns, *fragments, any_of=()):
 
 
 def long_value_expr(df: DataFrame):
-    """Good-phase value of a long row: recharge_amount; else the mean of the
-    row's recharge_amount_m6/_m7 columns; else the row's call volume."""
+    """Good-phase value of a long row: the mean of its recharge_amount_m6/_m7
+    columns; else recharge_amount; else the row's call volume."""
     from churnlens.functions.rowwise import row_mean, row_sum
-    if "recharge_amount" in df.columns:
-        return F.col("recharge_amount")
     per_month = [c for c in (f"recharge_amount_m{m}" for m in tables.GOOD_MONTHS) if c in df.columns]
     if per_month:
         return row_mean(per_month)
+    if "recharge_amount" in df.columns:
+        return F.col("recharge_amount")
     calls = [c for c in df.columns if "call" in c.lower()]
     if calls:
         return row_sum(calls)
@@ -251,7 +251,8 @@ def prepare_cohort(df: DataFrame, identify_high_value: bool = True, define_churn
     good month, else the summed good-phase minutes; churn = the standard or
     alternative churn-month columns all 0, else the keyword fallback. Long
     tables: value per customer from its good-phase rows, threshold over
-    rows; churn from the customer's latest churn-month row, joined back."""
+    rows; churn from the customer's latest churn-month row, joined back;
+    customers without one stay, with an unknown (null) label."""
     from churnlens.sources import schema as sch
     from churnlens.functions.rowwise import row_mean
     fmt = sch.detect_format(df)
@@ -284,8 +285,6 @@ def prepare_cohort(df: DataFrame, identify_high_value: bool = True, define_churn
                    .agg(F.max_by("__f", F.struct(*[F.col(c) for c in order])).alias("churned")))
             per_customer = per_customer.join(lab, "customer_id", "left")
         df = df.join(per_customer, "customer_id", "left")
-        if define_churn:
-            df = df.filter(F.col("churned").isNotNull())
     if high_value_only:
         if "high_value" not in df.columns:
             raise ValueError("high_value flag missing: identify high-value customers first")

@@ -499,14 +499,14 @@ def score_upload_csv(spark: SparkSession, csv_path: str, tables_dir: str,
 
     The file must have a customer_id column; every row is validated (a
     missing required input or a negative input quarantines it with its
-    reason), repeated request ids count once, and the rest is scored. The
+    reason), repeated request ids count once, and the rest is scored; rows without an id stay apart. The
     results are written to a fresh attempt under `target`."""
     from churnlens.operators import requests as rq
     from churnlens.sources.schema import read_uploaded_requests
     model = load_best(spark, tables_dir)
     reqs = read_uploaded_requests(spark, csv_path)
-    if reqs.filter(F.col("request_id").isNotNull()).limit(1).count():
-        reqs = rq.one_per_request(reqs)
+    named = F.col("request_id").isNotNull()
+    reqs = rq.one_per_request(reqs.filter(named)).unionByName(reqs.filter(~named))
     out = score_requests(model, tables.nan_to_null(reqs)).select(
         "request_id", "customer_id", "status", "reject_reason", "churn_probability",
         "prediction", "risk_level")

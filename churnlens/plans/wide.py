@@ -197,7 +197,7 @@ def rename_plan(spark: SparkSession, columns: list[str], aliases: DataFrame) ->
 
 def column_rename_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rename plan for the wide table's columns from the alias table."""
-    wide = tables.read_table(spark, tables_dir, "subscriber_wide")
+    wide = spark.read.parquet(tables.table_path(tables_dir, "subscriber_wide"))
     return rename_plan(spark, wide.columns, tables.column_aliases(spark, tables_dir))
 
 
@@ -231,8 +231,9 @@ def prepare_wide_cohort(spark: SparkSession, tables_dir: str, target: str | None
     """Validate the wide table, mark high value and churn, write the
     high-value cohort (mobile_number renamed customer_id) and return it."""
     wide = _wide(spark, tables_dir)
-    check_wide_table(wide)
-    target = target or store.run_dir(spark, "wide_cohort", tables_dir)
+    check_wide_table(wide.drop(*tables.missing_columns(spark, tables_dir, "subscriber_wide")))
+    source = tables.table_path(tables_dir, "subscriber_wide")
+    target = target or store.run_dir(spark, "wide_cohort", tables_dir, store.input_fingerprint(spark, [source]))
     return store.stage_table(spark, lambda: cohort_wide(wide), f"{target}/cohort")
 
 

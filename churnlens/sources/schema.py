@@ -84,15 +84,21 @@ def wide_churn_columns(df: DataFrame, month: int = tables.CHURN_MONTH) -> list[s
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV table with a header and its declared schema (no
-    inference); a missing path fails at read time."""
-    return spark.read.option("header", True).schema(tables.SCHEMAS[name]).csv(path)
+    """Read a CSV table into its declared schema. Columns go by their header
+    names, whatever their order; a missing column or path is an error, and a
+    value that its type can't hold becomes null."""
+    raw = spark.read.option("header", True).csv(path)
+    lacking = [f.name for f in tables.SCHEMAS[name].fields if f.name not in raw.columns]
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {lacking}")
+    return raw.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in tables.SCHEMAS[name].fields))
 
 
 def read_uploaded_requests(spark: SparkSession, path: str) -> DataFrame:
     """An uploaded CSV of scoring requests. The header must name
     customer_id; missing input columns are added as NULL so validation
-    rejects those rows with a reason instead of failing the upload."""
+    rejects those rows with a reason instead of failing the upload; so is text
+    in a number column."""
     header = spark.read.option("header", True).csv(path).columns
     if "customer_id" not in header:
         raise ValueError("uploaded file lacks a customer_id column")
@@ -101,7 +107,7 @@ def read_uploaded_requests(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for f in tables.SCORING_REQUESTS.fields:
         if f.name in header:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)

@@ -179,15 +179,18 @@ def batch_outputs(spark: SparkSession, folder: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, paths) -> str:
-    """Sizes and modification times of input files or folders, so that a
+    """Sizes and modification times of all files of some inputs, so that a
     stage keyed by it is recomputed when its input changes."""
     parts = []
     for p in paths:
         fs, hpath = _fs(spark, p)
         if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
+            files = fs.listFiles(hpath, True)
+            found = []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+            parts.extend(sorted(found))
         else:
             parts.append(f"{p}:missing")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

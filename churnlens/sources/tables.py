@@ -103,6 +103,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def missing_columns(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
+    """Declared columns that the table's files lack. Spark reads these as
+    nulls, so jobs that need one ask here first."""
+    own = set(spark.read.parquet(table_path(tables_dir, name)).columns)
+    return [c for c in SCHEMAS[name].fieldNames() if c not in own]
+
+
 def nan_to_null(df: DataFrame, columns=None) -> DataFrame:
     """Replace NaN by NULL in float columns.
 

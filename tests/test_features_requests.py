@@ -54,46 +54,46 @@ def test_features_parity_runs_with_expected_columns(spark, data_root):
     df = fp.features_parity(spark, tables_dir)
     cols = set(df.columns)
     for c in ("customer_id", "total_calls_m8", "calls_change", "calls_trend", "data_trend",
-              "incoming_outgoing_ratio", "risk_score", "value_retention", "engagement_score"):
+              "onnet_offnet_ratio", "days_since_last_recharge", "incoming_outgoing_ratio", "risk_score", "value_retention", "engagement_score"):
         assert c in cols, c
     assert not any(c.endswith("_m6") or c.endswith("_m7") for c in cols)
     assert df.count() == df.select("customer_id").distinct().count()
 
 
 def test_parity_double_counts_action_month_calls(spark):
-    # Made-up customer for the test: one row with known action-month calls.
+    # Customer invented for this test, with known action-month calls.
     from churnlens.operators import features
     wide = spark.createDataFrame(
-        [("C1", 150.0, 140.0, 80.0, 50.0, 45.0, 20.0, 100.0, 95.0, 60.0)],
+        [("k", 30.0, 42.0, 12.0, 16.0, 12.0, 4.0, 20.0, 30.0, 8.0)],
         "customer_id string, total_calls_m6 double, total_calls_m7 double, total_calls_m8 double, "
         "incoming_calls_m6 double, incoming_calls_m7 double, incoming_calls_m8 double, "
         "outgoing_calls_m6 double, outgoing_calls_m7 double, outgoing_calls_m8 double")
     r = features.parity_features(wide).collect()[0]
-    assert r.total_calls_m8 == 160.0
-    assert math.isclose(r.avg_calls_good_phase, (150 + 140 + 50 + 45 + 100 + 95) / 6)
-    assert math.isclose(r.calls_change, 160 - 580 / 6)
-    assert math.isclose(r.incoming_outgoing_ratio, 20 / 60)
+    assert r.total_calls_m8 == 12 + 4 + 8
+    assert math.isclose(r.avg_calls_good_phase, (30 + 42 + 16 + 12 + 20 + 30) / 6)
+    assert math.isclose(r.calls_change, 24 - 25)
+    assert math.isclose(r.incoming_outgoing_ratio, 4 / 8)
     c = features.clean_features(wide.withColumns({
         f"{m}_m{k}": __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("double")
         for m in ("total_duration", "data_usage", "recharge_amount") for k in (6, 7, 8)})).collect()[0]
-    assert c.calls_good == 145.0 and c.calls_change == -65.0 and c.calls_trend == -70.0
+    assert c.calls_good == 36.0 and c.calls_change == -24.0 and c.calls_trend == -18.0
 
 
 def test_parity_worked_example(spark):
-    # Made-up wide row with the 18 metric columns of one customer.
+    # Customer invented for this test, with all 18 metric columns.
     from churnlens.operators import features
-    vals = {"recharge_amount": (500, 450, 300), "total_calls": (150, 140, 80),
-            "total_duration": (3000, 2800, 1500), "incoming_calls": (50, 45, 20),
-            "outgoing_calls": (100, 95, 60), "data_usage": (2048, 1800, 512)}
+    vals = {"recharge_amount": (40, 60, 75), "total_calls": (30, 42, 12),
+            "total_duration": (90, 110, 20), "incoming_calls": (16, 12, 4),
+            "outgoing_calls": (20, 30, 8), "data_usage": (700, 500, 300)}
     cols = ["customer_id"] + [f"{m}_m{k}" for m in vals for k in (6, 7, 8)]
-    row = ["C001"] + [float(v) for m in vals for v in vals[m]]
+    row = ["k"] + [float(v) for m in vals for v in vals[m]]
     wide = spark.createDataFrame([tuple(row)], ", ".join(
         f"{c} string" if c == "customer_id" else f"{c} double" for c in cols))
     r = features.parity_features(wide).collect()[0]
-    assert r.total_calls_m8 == 160.0
-    assert math.isclose(r.avg_calls_good_phase, 96.666667, rel_tol=1e-6)
-    assert math.isclose(r.calls_change, 63.333333, rel_tol=1e-6)
-    assert r.recharge_change == -175.0
-    assert math.isclose(r.incoming_outgoing_ratio, 20 / 60)
+    assert r.total_calls_m8 == 24.0
+    assert math.isclose(r.avg_calls_good_phase, 25)
+    assert math.isclose(r.calls_change, -1)
+    assert r.recharge_change == 25.0
+    assert math.isclose(r.incoming_outgoing_ratio, 0.5)
     assert r.risk_score is not None and 0 <= r.risk_score <= 1
     assert not any(c.endswith(("_m6", "_m7")) for c in features.parity_features(wide).columns)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from churnlens.plans.segmentation import prepare_cohort
 from churnlens.sources import schema
 
-# Made-up long customer-month rows: four customers, months 6 to 9, metric
-# columns per month repeated on every row and no month-9 metric column.
+# Customers invented for this test: each row repeats the customer's monthly metrics, and there
+# is no metric of month 9. "east" shows no calls and no data in its first month's columns.
 LONG_VALUES = {
-    "C001": (500, 450, 300, 150, 140, 80, 3000, 2800, 1500, 50, 45, 20, 100, 95, 60, 2048, 1800, 512),
-    "C002": (300, 280, 150, 80, 70, 30, 1000, 900, 400, 25, 20, 5, 55, 50, 25, 512, 400, 0),
-    "C003": (800, 850, 900, 200, 210, 220, 5000, 5200, 5500, 80, 85, 90, 120, 125, 130, 4096, 4096, 4096),
-    "C004": (200, 180, 100, 50, 40, 20, 500, 400, 200, 15, 10, 5, 35, 30, 15, 256, 128, 0),
+    "north": (60, 80, 70, 31, 27, 29, 84, 73, 66, 12, 9, 11, 19, 18, 18, 310, 290, 405),
+    "south": (210, 190, 20, 66, 71, 14, 240, 255, 31, 25, 30, 6, 41, 41, 8, 900, 760, 45),
+    "east": (35, 45, 0, 0, 8, 0, 0, 17, 0, 0, 3, 0, 0, 5, 0, 0, 22, 0),
+    "west": (120, 100, 90, 44, 39, 52, 130, 118, 149, 20, 15, 23, 24, 24, 29, 0, 0, 64),
 }
 MEASURES = ("recharge_amount", "total_calls", "total_duration", "incoming_calls", "outgoing_calls",
             "data_usage")
@@ -30,14 +30,22 @@ def test_long_fixture_value_and_label(spark, long_table):
     out = prepare_cohort(long_table, high_value_only=False)
     per = {r.customer_id: r for r in out.select("customer_id", "customer_value", "high_value",
                                                  "churned").distinct().collect()}
-    assert {k: v.customer_value for k, v in per.items()} == {"C001": 475, "C002": 290, "C003": 825,
-                                                              "C004": 190}
-    assert {k for k, v in per.items() if v.high_value == 1} == {"C001", "C003"}
-    assert all(v.churned == 0 for v in per.values())
+    # Means of months 6 and 7. Of 16 rows, the 70th percentile lies among those of "west".
+    assert {k: v.customer_value for k, v in per.items()} == {"north": 70, "south": 200, "east": 40, "west": 110}
+    assert {k for k, v in per.items() if v.high_value == 1} == {"south", "west"}
+    assert {k: v.churned for k, v in per.items()} == {"north": 0, "south": 0, "east": 1, "west": 0}
     hv = prepare_cohort(long_table)
     assert hv.select("customer_id").distinct().count() == 2 and hv.count() == 8
 
 
+def test_customers_without_churn_month_stay(spark):
+    # Invented rows: "b" has no record of month 9, so its label is unknown.
+    rows = [("a", 6, 10, 1), ("a", 9, 10, 0), ("b", 6, 20, 1)]
+    df = spark.createDataFrame(rows, "customer_id string, month int, recharge_amount int, total_calls int")
+    out = prepare_cohort(df, high_value_only=False).collect()
+    assert {(r.customer_id, r.month, r.churned) for r in out} == {("a", 6, 1), ("a", 9, 1), ("b", 6, None)}
+
+
 def test_wide_alternative_churn_names(spark):
     # Made-up wide rows using the alternative month-9 names.
     rows = [(1, 100.0, 120.0, 0.0, 0.0, 0.0), (2, 300.0, 280.0, 0.0, None, 0.0),
@@ -86,6 +94,41 @@ def test_csv_sources_use_declared_schema(spark, tmp_path):
         schema.read_csv_table(spark, str(tmp_path / "missing.csv"), "column_aliases").count()
 
 
+def test_csv_columns_go_by_header_name(spark, tmp_path):
+    # Invented upload whose columns stand in another order than declared.
+    path = tmp_path / "swapped.csv"
+    path.write_text("target_name,source_name\nnew,old\n")
+    row = schema.read_csv_table(spark, str(path), "column_aliases").collect()[0]
+    assert (row.source_name, row.target_name) == ("old", "new")
+
+
+def test_unreadable_number_rejects_the_row_only(spark, tmp_path):
+    # Invented upload with text in a number column.
+    path = tmp_path / "requests.csv"
+    path.write_text("customer_id,total_calls_m6\nx,abc\ny,7\n")
+    rows = {r.customer_id: r.total_calls_m6 for r in schema.read_uploaded_requests(spark, str(path)).collect()}
+    assert rows == {"x": None, "y": 7.0}
+
+
+def test_cohort_follows_its_input(spark, tmp_path, data_root):
+    """A second delivery is in the cohort, and a feed without months fails."""
+    import os
+
+    from churnlens.plans import feed
+    source = os.path.join(data_root, "sf0.001", "subscriber_months.parquet")
+    rows = spark.read.parquet(source)
+    target = str(tmp_path / "subscriber_months.parquet")
+    rows.where("month != 9 or customer_id < 'C010000000100'").write.parquet(target)
+    before = feed.prepare_long_cohort(spark, str(tmp_path)).count()
+    rows.write.mode("append").parquet(target)
+    assert feed.prepare_long_cohort(spark, str(tmp_path)).count() > before
+    other = tmp_path / "other"
+    rows.drop("month").write.parquet(str(other / "subscriber_months.parquet"))
+    with pytest.raises(ValueError):
+        feed.prepare_long_cohort(spark, str(other))
+    assert not feed.validate_customer_months(spark, str(other)).collect()[0].passed
+
+
 def test_cohort_checks_fail_on_empty_or_keyless_tables(spark):
     from churnlens.plans import feed, wide
     from churnlens.sources import tables
