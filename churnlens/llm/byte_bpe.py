@@ -26,7 +26,7 @@ from churnlens.llm import blocks
 #: Words within which merges take place, for the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 NONE = np.iinfo(np.int64).max
 
 
