@@ -9,8 +9,8 @@ and the whole shingle sets decide.
 
 Texts of equal words form a class, and one document stands for it. In a bucket
 of candidates all are compared with one centre instead of with each other.
-Those not connected through centres are compared with every other member, so
-that no link between groups is lost.
+Those not connected through centres are compared wherever they share one of
+their rarest shingles, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import blocks, repeats
+from churnlens.llm import blocks, repeats, vectors
 from churnlens.llm.components import components
 from churnlens.llm.window_dedup import word_codes
 from churnlens.sources import store
@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 HASH_BITS = 44
+#: Counters of shingles, all in one broadcast array, and how many of them make a row when tasks add theirs up.
+COUNTERS, COUNTERS_A_ROW = 1 << 20, 256
 
 
 def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,32 +96,94 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(both >= similarity * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
-def join_buckets(members: DataFrame, sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
-    """Connect what belongs together but did not meet in a centre so far.
+def occurrences(sets: DataFrame) -> np.ndarray:
+    """How often each shingle occurs in all sets, or more: shingles share a fixed
+    number of counters, so the result takes 4 MB for any input."""
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(counter(batch.column("shingles").flatten()), minlength=COUNTERS)
+        parts = np.arange(COUNTERS // COUNTERS_A_ROW + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(parts[:-1]), repeats.lists(total, parts * COUNTERS_A_ROW, pa.int64())], ["part", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = vectors.matrix(table["n"].combine_chunks()).sum(0)
+        return pa.table({"part": table["part"][:1], "n": repeats.lists(total, np.array([0, len(total)]), pa.int64())})
+
+    kind = "part bigint, n array<bigint>"
+    rows = sets.select("shingles").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).orderBy("part").toArrow()
+    total = rows["n"].combine_chunks().flatten().to_numpy() if rows.num_rows else np.zeros(COUNTERS)
+    return np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
+
+
+def counter(shingles: pa.Array) -> np.ndarray:
+    return shingles.to_numpy(zero_copy_only=False).view(np.uint32) % COUNTERS
+
+
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each document: shingle, doc_id, size (of its set) and rest.
+
+    Put the shingles of all documents in one order, rare ones first. From the first
+    one that two sets share, `rest` shingles of a set are left, and no more than those can
+    be shared; so similar sets share one of those returned, and most that share
+    just a common passage can be told apart there. Shingles that only one document
+    has are left out.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(occurrences(sets))
+
+    def run(batches):
+        for batch in batches:
+            column = batch.column("shingles")
+            n = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            text = np.repeat(np.arange(len(n)), n)
+            shingle, seen = column.flatten().to_numpy(zero_copy_only=False), counts.value[counter(column.flatten())]
+            order = np.lexsort((shingle, seen, text))
+            place = blocks.ranges(np.zeros(len(n), np.int64), n)
+            size = n[text]
+            kept = np.flatnonzero((size - place >= similarity * size - 1e-9) & (seen[order] > 1))
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[order][kept]), batch.column("doc_id").take(pa.array(text[kept])), pa.array(size[kept]), pa.array((size - place)[kept])],
+                                             ["shingle", "doc_id", "size", "rest"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(run, "shingle int, doc_id bigint, size bigint, rest bigint")
+
+
+def with_component(members: DataFrame, group: DataFrame) -> DataFrame:
+    return (members.join(group.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+
+
+def join_groups(members: DataFrame, sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """Connect what belongs together but is not connected through a bucket's centre.
 
     members: band, hash and doc_id of all buckets; group: node and component as found so far.
-    Documents outside their bucket's main group are compared with all of the bucket
-    that are in other groups. If that is much, as in a large group whose
-    members differ a little each, they first meet other centres, as long as this at
-    least halves the work.
+    Documents of buckets with several groups meet again where they share a rare
+    shingle. There, documents outside the main group are compared with all that are in
+    other groups. If that is much, as in a large group whose members differ a little
+    each, they first meet one centre, as long as this at least halves the work.
     """
     spark, before = members.sparkSession, None
-    n_members = members.count()
+    placed = with_component(members.select("band", "hash", "doc_id"), group)
+    mixed = placed.groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ids = placed.join(mixed, ["band", "hash"]).select("doc_id").distinct()
+    sets = store.materialize(spark, sets.join(open_ids, "doc_id", "left_semi"), "open-shingles")
+    rare = store.materialize(spark, rare_shingles(sets, similarity), "rare-shingles")
+    n_rare = rare.count()
     for number in count():
-        placed = (members.select("band", "hash", "doc_id").join(group.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
+        placed = with_component(rare, group)
         head = F.min(F.struct(F.xxhash64("doc_id", F.lit(number)), "doc_id", "component"))
-        heads = placed.groupBy("band", "hash").agg(head.alias("head"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        placed = store.materialize(spark, placed.join(heads.where("low < high"), ["band", "hash"])
-                                   .select("band", "hash", "doc_id", "component", "n", F.col("head.doc_id").alias("centre"), F.col("head.component").alias("main")), "placed")
+        heads = placed.groupBy("shingle").agg(head.alias("head"), F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = store.materialize(spark, placed.join(heads.where("low < high"), "shingle")
+                                   .select("shingle", "doc_id", "size", "rest", "component", "n", F.col("head.doc_id").alias("centre"), F.col("head.component").alias("main")), "placed")
         apart = placed.where("component != main")
         work = apart.agg(F.sum("n")).first()[0] or 0
         if not work:
             return group
-        last = work <= n_members or (before is not None and 2 * work > before)
+        last = work <= n_rare or (before is not None and 2 * work > before)
         if last:
-            others = apart.select("band", "hash", F.col("doc_id").alias("a"), F.col("component").alias("other"))
-            pairs = placed.join(others, ["band", "hash"]).where("component != other").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+            others = apart.select(F.col("shingle").alias("same"), F.col("doc_id").alias("a"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+            can_reach = F.least("rest", "other_rest") >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
+            pairs = (placed.join(others, (F.col("shingle") == F.col("same")) & (F.col("component") != F.col("other")) & can_reach)
+                     .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
         else:
             pairs = apart.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
         more = similar(pairs.distinct(), sets, similarity)
@@ -151,7 +215,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     group = components(similar(pairs, sets, similarity))
-    group = join_buckets(members, sets, group, similarity)
+    group = join_groups(members, sets, group, similarity)
     group = group.select(F.col("node").alias("class_id"), "component")
     return (ids.select("doc_id").join(own, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .join(group, "class_id", "left").select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))
