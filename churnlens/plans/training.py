@@ -30,7 +30,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
@@ -113,15 +113,16 @@ def component_names(pca: preprocess.PCAModel) -> list[str]:
     return [f"pc{k + 1}" for k in range(pca.k)]
 
 
-def fit_preparation(train: DataFrame):
+def fit_preparation(train: DataFrame, standardise: bool = True):
     """Medians, standardisation figures and principal components, all fitted
     on the training rows. Standardising comes before the projection so that
     the components are not dominated by the measures with the largest units
     (megabytes and minutes) at the expense of calls and recharges, which
-    carry most of the churn signal."""
+    carry most of the churn signal. Without it, inputs keep their units."""
     imputer = preprocess.MedianImputer(INPUTS).fit(train)
     imputed = imputer.transform(train)
-    scaler = preprocess.Standardizer(INPUTS).fit(imputed)
+    scaler = (preprocess.Standardizer(INPUTS).fit(imputed) if standardise
+              else preprocess.StandardizerModel({c: (0.0, 1.0) for c in INPUTS}))
     pca = preprocess.PCA(INPUTS, PCA_VARIANCE).fit(scaler.transform(imputed))
     return imputer, scaler, pca
 
@@ -165,10 +166,10 @@ def estimators(total_weight: float) -> dict:
 
 
 def fit_models(spark: SparkSession, train: DataFrame, seed: int = SEED, names=MODEL_NAMES,
-               stage_dir: str | None = None) -> dict[str, PipelineModel]:
+               stage_dir: str | None = None, standardise: bool = True) -> dict[str, PipelineModel]:
     """Fit preprocessing on `train`, oversample, fit each classifier; return
     one scoring PipelineModel per classifier."""
-    imputer, scaler, pca = fit_preparation(train)
+    imputer, scaler, pca = fit_preparation(train, standardise)
     imputed = imputer.transform(train.select(KEY, LABEL, *INPUTS))
     synthetic, minority_label, counts = oversample(imputed, seed)
     rows = training_set(imputed, synthetic, minority_label, counts)
@@ -215,6 +216,13 @@ def _saved(spark, path) -> bool:
     return store.is_done(spark, path)
 
 
+def quality(model: PipelineModel, frame: DataFrame, name: str) -> DataFrame:
+    """Metrics of a model on each split."""
+    scored = churn_probability(model, frame).select(
+        "split", F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"))
+    return metrics.evaluation_table(scored, ["split"]).withColumn("model_name", F.lit(name))
+
+
 def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
     """Fit, save and evaluate all models unless a finished run exists.
     Returns the run folder."""
@@ -231,10 +239,7 @@ def train_all(spark: SparkSession, tables_dir: str, seed: int = SEED) -> str:
     rows = []
     for name in MODEL_NAMES:
         model = store.load_model(spark, _model_path(root, name))
-        scored = churn_probability(model, frame).select(
-            "split", F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"))
-        ev = metrics.evaluation_table(scored, ["split"]).withColumn("model_name", F.lit(name))
-        rows.append(ev)
+        rows.append(quality(model, frame, name))
     table = rows[0]
     for r in rows[1:]:
         table = table.unionByName(r)
@@ -276,8 +281,18 @@ def _one_model(spark, tables_dir, name):
 
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test quality of the logistic regression classifier."""
-    return _one_model(spark, tables_dir, "logistic_regression")
+    """Train and test quality of a logistic regression on inputs in their own units.
+
+    It is fitted and saved apart from the models of train_churn_models, whose
+    inputs are standardised."""
+    name, root = "logistic_regression", f"{run_root(spark, tables_dir)}/unscaled"
+    frame = model_frame(spark, tables_dir)
+    if not _saved(spark, _model_path(root, name)):
+        fitted = fit_models(spark, frame.filter(F.col("split") == "train"), SEED, [name], stage_dir=root, standardise=False)
+        store.save_model(fitted[name], _model_path(root, name))
+    model = store.load_model(spark, _model_path(root, name))
+    return (store.stage_table(spark, lambda: quality(model, frame, name), f"{root}/metrics_table")
+            .select("model_name", "split", "rows", "tn", "fp", "fn", "tp", "roc_auc"))
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +435,12 @@ def score_customers_batch(spark: SparkSession, tables_dir: str, target: str | No
     return store.read_table(spark, target)
 
 
+def contributions(model: PipelineModel) -> list[tuple[str, Column]]:
+    """Each input of a linear pipeline's classifier with its coefficient times its value."""
+    names, weights = model.stages[1].getInputCols(), model.stages[-1].coefficients.toArray()
+    return [(n, F.col(n) * F.lit(float(w))) for n, w in zip(names, weights, strict=True)]
+
+
 def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five linear-model contributions (coefficient x preprocessed
     value) per customer, with the best model's probability and risk level.
@@ -430,12 +451,9 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = train_all(spark, tables_dir)
     lr = store.load_model(spark, _model_path(root, "logistic_regression"))
     best = store.load_model(spark, f"{root}/models/best")
-    names = lr.stages[1].getInputCols()
-    coef = lr.stages[-1].coefficients.toArray()
     scored = churn_probability(best, customer_inputs(spark, tables_dir))
-    items = F.array(*[F.struct(F.abs(F.col(n) * F.lit(float(w))).alias("a"), F.lit(n).alias("feature"),
-                               (F.col(n) * F.lit(float(w))).alias("contribution"))
-                      for n, w in zip(names, coef)])
+    items = F.array(*[F.struct(F.abs(c).alias("a"), F.lit(n).alias("feature"), c.alias("contribution"))
+                      for n, c in contributions(lr)])
     ordered = F.array_sort(items, lambda x, y: F.when(x["a"] > y["a"], -1).when(x["a"] < y["a"], 1)
                            .when(x["feature"] < y["feature"], -1).when(x["feature"] > y["feature"], 1)
                            .otherwise(0))
@@ -447,14 +465,6 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                          top.alias("top_factors"))
 
 
-def linear_log_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """customer_id, log_odds of the saved logistic regression, for checks."""
-    root = train_all(spark, tables_dir)
-    lr = store.load_model(spark, _model_path(root, "logistic_regression"))
-    scored = lr.transform(customer_inputs(spark, tables_dir))
-    return scored.select(KEY, vector_to_array("rawPrediction")[1].alias("log_odds"))
-
-
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Validated requests with status 'scored' or 'rejected', probability,
     prediction and risk level (NULL for rejected rows)."""

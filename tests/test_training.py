@@ -109,6 +109,19 @@ def test_train_models_laws_and_reload(spark, tables_dir):
     assert sorted(a) == sorted(b)
 
 
+def test_logistic_regression_without_scaling(spark, tables_dir):
+    table = tr.train_logistic_regression(spark, tables_dir).collect()
+    assert {r.split for r in table} == {"train", "test"}
+    assert all(r.tn + r.fp + r.fn + r.tp == r.rows for r in table)
+    assert all(r.roc_auc > 0.6 for r in table if r.split == "test")
+    from churnlens.sources import store
+    model = store.load_model(spark, f"{tr.run_root(spark, tables_dir)}/unscaled/models/logistic_regression")
+    total = sum(c for _, c in tr.contributions(model)) + model.stages[-1].intercept
+    scored = model.transform(tr.customer_inputs(spark, tables_dir))
+    for r in scored.select(total.alias("total"), tr.vector_to_array("rawPrediction")[1].alias("log_odds")).collect():
+        assert math.isclose(r.total, r.log_odds, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_feature_importance_laws(spark, tables_dir):
     imp = tr.feature_importance(spark, tables_dir).collect()
     for name in ("random_forest", "gradient_boosting"):
@@ -122,7 +135,6 @@ def test_feature_importance_laws(spark, tables_dir):
 
 def test_explanations_laws(spark, tables_dir):
     ex = {r.customer_id: r for r in tr.explain_predictions(spark, tables_dir).limit(300).collect()}
-    lo = {r.customer_id: r.log_odds for r in tr.linear_log_odds(spark, tables_dir).collect()}
     root = tr.run_root(spark, tables_dir)
     from churnlens.sources import store
     lr = store.load_model(spark, f"{root}/models/logistic_regression").stages[-1]
@@ -135,7 +147,6 @@ def test_explanations_laws(spark, tables_dir):
     scored = {r.customer_id: r for r in tr.score_customers_batch(spark, tables_dir).collect()}
     for cid, r in list(ex.items())[:50]:
         assert math.isclose(r.churn_probability, scored[cid].churn_probability, rel_tol=1e-9)
-        assert lo[cid] is not None
 
 
 def test_score_customers_bands(spark, tables_dir):
