@@ -94,7 +94,7 @@ class RobustScalerModel:
 
 class RobustScaler:
     """(x - median) / (q75 - q25), the interquartile range 0 read as 1.
-    Quartiles are exact (Spark `percentile`), not approximate."""
+    Quartiles are exact, not approximate."""
 
     def __init__(self, columns: list[str]):
         self.columns = list(columns)

@@ -4,20 +4,15 @@ Long feed: a customer's value is the mean of its good-phase (months 6, 7)
 recharge amounts. The threshold is the 70th percentile over *rows*, every
 row of the customer carrying its value, so a customer weighs by its number
 of rows. Instead of joining the value back to every row, the job keeps one
-row per customer with its row count and uses that count as the frequency
-argument of Spark's exact `percentile`: same answer, one small table.
+row per customer with its row count and lets that count weigh the value:
+same answer, one small table.
 
 Wide table: one value per row, percentile over rows.
 
-Exact `percentile` keeps one (value -> count) map per task and merges them
-in the final aggregate, so its memory grows with the number of *distinct*
-values, not with rows. Amount-like values (multiples of 10, two-month means)
-have a bounded number of distinct values. Where that is not guaranteed use
-`approx_threshold`, which runs in bounded memory with a stated rank error.
-
-The threshold is a single value; it is attached to rows as a scalar
-subquery (`DataFrame.scalar()`), which Spark evaluates once and inlines,
-so no join is planned at all.
+Thresholds are exact and found in bounded memory (`operators/quantile.py`)
+when a job is called; `approx_threshold` estimates one in a single pass
+with a stated rank error. A threshold is one number and enters the plan as a
+constant, so no join is planned.
 """
 
 from __future__ import annotations
@@ -26,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.rowwise import flag, row_mean, row_sum
+from churnlens.operators.quantile import exact_quantiles
 from churnlens.sources.tables import GOOD_MONTHS
 
 PERCENTILE = 0.7
@@ -45,17 +41,11 @@ def customer_values_long(feed: DataFrame, value_expr: Column | None = None) -> D
                  F.avg(F.when(good, value_expr)).alias("customer_value")))
 
 
-def weighted_threshold(values: DataFrame, value_col="customer_value", weight_col="rows",
-                       p: float = PERCENTILE) -> DataFrame:
-    """One-row table: exact linear-interpolated percentile of `value_col`
-    where each row stands for `weight_col` rows."""
-    v = values.filter(F.col(value_col).isNotNull())
-    return v.agg(F.percentile(F.col(value_col), F.lit(p), F.col(weight_col)).alias("threshold"))
-
-
-def threshold(values: DataFrame, value_col="customer_value", p: float = PERCENTILE) -> DataFrame:
-    """One-row table: exact linear-interpolated percentile over rows."""
-    return values.agg(F.percentile(F.col(value_col), F.lit(p)).alias("threshold"))
+def threshold(values: DataFrame, value_col="customer_value", weight_col: str | None = None,
+              p: float = PERCENTILE) -> Column:
+    """Exact linear-interpolated percentile of `value_col`, each row standing for
+    `weight_col` rows (one by default); NULL if there are no values."""
+    return F.lit(exact_quantiles(values, [value_col], [p], weight_col)[(value_col, p)]).cast("double")
 
 
 def approx_threshold(values: DataFrame, value_col="customer_value", p: float = PERCENTILE,
@@ -69,12 +59,6 @@ def approx_threshold(values: DataFrame, value_col="customer_value", p: float = P
                       .alias("threshold"))
 
 
-def with_threshold(df: DataFrame, thr: DataFrame) -> DataFrame:
-    """Attach the threshold of a one-row table to every row, as a scalar
-    subquery evaluated once."""
-    return df.withColumn("threshold", thr.select("threshold").scalar())
-
-
 def high_value_flag(value_col="customer_value") -> Column:
     return flag(F.col(value_col) >= F.col("threshold"))
 
@@ -84,8 +68,7 @@ def high_value_flag(value_col="customer_value") -> Column:
 def high_value_long(feed: DataFrame, value_expr: Column | None = None) -> DataFrame:
     """customer_id, rows, customer_value, threshold, high_value."""
     vals = customer_values_long(feed, value_expr)
-    thr = weighted_threshold(vals)
-    return with_threshold(vals, thr).withColumn("high_value", high_value_flag())
+    return vals.withColumn("threshold", threshold(vals, weight_col="rows")).withColumn("high_value", high_value_flag())
 
 
 def calls_value_expr() -> Column:
@@ -122,8 +105,7 @@ def high_value_wide(wide: DataFrame, value_expr: Column | None = None) -> DataFr
     if value_expr is None:
         value_expr = wide_recharge_value()
     vals = wide.withColumn("customer_value", value_expr)
-    thr = threshold(vals)
-    return with_threshold(vals, thr).withColumn("high_value", high_value_flag())
+    return vals.withColumn("threshold", threshold(vals)).withColumn("high_value", high_value_flag())
 
 
 # ------------------------------------------------------------ oracle SQL

@@ -1,6 +1,7 @@
 """Segmentation and labelling jobs over the long feed and the wide table.
 
-Each job takes (spark, tables_dir) and returns a lazy DataFrame.
+Each job takes (spark, tables_dir) and returns a DataFrame; only the
+high-value thresholds are computed when the job is called.
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ def customer_segments(feed: DataFrame) -> DataFrame:
     Value, row count and the current month-9 row come out of *one* grouped
     aggregation (one scan, one shuffle by customer_id, partial aggregates so
     a hot id is reduced map-side); the row-weighted threshold is computed
-    from that same per-customer table and attached as a broadcast one-row
-    table, so no join on customer_id is needed."""
+    from that same per-customer table and attached as a constant, so no join
+    on customer_id is needed."""
     good = F.col("month").isin(*tables.GOOD_MONTHS)
     others = [c for c in feed.columns if c != "loaded_at"]
     m9 = F.when(F.col("month") == tables.CHURN_MONTH,
@@ -75,10 +76,10 @@ def customer_segments(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.when(good, F.col("recharge_amount"))).alias("customer_value"),
         F.max(m9).alias("m9"))
-    thr = segment.weighted_threshold(per_customer)
+    threshold = segment.threshold(per_customer, weight_col="rows")
     has9 = F.col("m9").isNotNull()
     churned = F.when(has9, flag(all_zero([F.col(f"m9.{c}") for c in label.LONG_DIRECTION_COLUMNS])))
-    return (segment.with_threshold(per_customer, thr)
+    return (per_customer.withColumn("threshold", threshold)
             .select("customer_id", "rows", "customer_value", "threshold",
                     segment.high_value_flag().alias("high_value"),
                     has9.alias("has_month9"), churned.cast("int").alias("churned")))
