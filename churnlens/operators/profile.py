@@ -38,36 +38,31 @@ def null_counts(df: DataFrame) -> DataFrame:
         F.when(F.col("__rows") > 0, F.col("null_count") / F.col("__rows")).alias("null_ratio"))
 
 
-def _distinct_count(df: DataFrame):
-    """Scalar subquery: number of distinct rows of `df` (NULL equals NULL,
-    NaN equals NaN, as in grouping)."""
-    return df.distinct().agg(F.count(F.lit(1))).scalar()
-
-
 def validate_customer_months(feed: DataFrame) -> DataFrame:
     """One validation row for the long feed; duplicates are counted, not removed.
 
-    The three distinct counts (customers, customer-month keys, whole rows)
-    are separate `distinct()` aggregations entered as scalar subqueries:
-    each shuffles only its own columns, after map-side de-duplication,
-    instead of one aggregate that copies every row once per distinct count."""
+    Equal rows are grouped first, then those of one customer and month, then
+    those of one customer, so one scan gives all distinct counts (NULL equals
+    NULL and NaN equals NaN, as in grouping), and a customer with many rows
+    is added up before its rows are sent anywhere."""
     has_keys = "customer_id" in feed.columns and "month" in feed.columns
-    month = F.col("month")
-    row = feed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(month.isNull(), True)).alias("null_month_rows"),
-        F.count(F.when(month.isNotNull() & ~month.isin(*MONTHS), True)).alias("out_of_range_month_rows"),
-        F.count(F.when(F.col("recharge_amount") < 0, True)).alias("negative_recharge_rows"),
-    )
-    customers = _distinct_count(feed.select("customer_id").filter(F.col("customer_id").isNotNull()))
-    keys = _distinct_count(feed.select("customer_id", "month"))
-    whole = _distinct_count(feed)
-    return row.select(
-        "rows", customers.alias("customers"),
-        (F.col("rows") - keys).alias("duplicate_key_rows"),
-        (F.col("rows") - whole).alias("exact_repeat_rows"),
-        "null_month_rows", "out_of_range_month_rows", "negative_recharge_rows",
-        ((F.col("rows") > 0) & F.lit(has_keys)).alias("passed"))
+    month, n = F.col("month"), F.col("__n")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    keys = (feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+            .groupBy("customer_id", "month")
+            .agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("versions"),
+                 F.sum(F.when(F.col("recharge_amount") < 0, n)).alias("negative")))
+    customers = keys.groupBy("customer_id").agg(
+        F.sum("__n").alias("rows"), F.sum("versions").alias("versions"), F.count(F.lit(1)).alias("keys"),
+        F.sum("negative").alias("negative"), F.sum(F.when(month.isNull(), n)).alias("null_month"),
+        F.sum(F.when(~month.isin(*MONTHS), n)).alias("out_of_range"))
+    return customers.agg(
+        total("rows").alias("rows"), F.count("customer_id").alias("customers"),
+        (total("rows") - total("keys")).alias("duplicate_key_rows"),
+        (total("rows") - total("versions")).alias("exact_repeat_rows"),
+        total("null_month").alias("null_month_rows"), total("out_of_range").alias("out_of_range_month_rows"),
+        total("negative").alias("negative_recharge_rows"),
+        ((total("rows") > 0) & F.lit(has_keys)).alias("passed"))
 
 
 def _distinct_key(c: str, dt) -> F.Column:

@@ -217,9 +217,10 @@ def _saved(spark, path) -> bool:
 
 
 def quality(model: PipelineModel, frame: DataFrame, name: str) -> DataFrame:
-    """Metrics of a model on each split."""
-    scored = churn_probability(model, frame).select(
-        "split", F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"))
+    """Metrics of a model on each split. They read the scores several times, so
+    these are written first."""
+    scored = store.materialize(frame.sparkSession, churn_probability(model, frame).select(
+        "split", F.col("churn_probability").alias("p"), F.col(LABEL).alias("y")), "model-scores")
     return metrics.evaluation_table(scored, ["split"]).withColumn("model_name", F.lit(name))
 
 
