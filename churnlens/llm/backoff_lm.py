@@ -1,16 +1,16 @@
 """Score texts with a weighted backoff automaton of words.
 
-The automaton reads a text word by word. Frequent words are symbols of their
-own, all others one common symbol. A state is the last symbol; its arcs are the
-pairs seen in training, with discounted probabilities, and a weighted failure
-arc leads to the state without a context, which knows every symbol. One pass
-from left to right carries the state along and adds up log-probabilities.
-
-Which of the other words it is, or that it is unknown, follows from the counts
-of all words. These grow with the corpus, so words travel to the part that counts
-them, in packed arrays. A frequent word makes up a two-thousandth of the training
-tokens or more: there are 2,000 at most, at any size of the corpus, they are scored
-in place, and no part gets a large share of a corpus.
+The automaton reads a text word by word. Its state is the last word; its arcs are
+all pairs of words seen in training, with discounted probabilities, and a weighted
+failure arc leads to the state without a context, which knows every word. So both
+states and arcs grow with the corpus.
+
+No place holds the whole automaton. A pair is counted and looked up in the part of
+its second word, or of its first if only that one is rare, and texts travel there in
+packed arrays. A frequent word makes up a two-thousandth of the training tokens or
+more: there are 2,000 at most, at any size of the corpus. Pairs of two such words are
+looked up in place, so that no part gets a large share of a corpus. The failure arc of
+a state needs all its arcs; their sums meet in the part of the state.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ from churnlens.llm import blocks, repeats
 from churnlens.llm.language_id import remainder
 from churnlens.llm.source_mix import n_tokens as n_words
 from churnlens.llm.window_dedup import BYTE_CODES, words
+from churnlens.sources import store
 
 FREQUENT = 2_000
 #: Taken from every count of a seen event, for those not seen.
 DISCOUNT = 0.7
+#: Bytes of a state's number: the index of a frequent word, or the hash of another one.
+STATE_BYTES = 5
 LOWER_CODES = BYTE_CODES[[b + 0x20 if 0x41 <= b <= 0x5A else b for b in range(256)]]
 
 
@@ -49,32 +52,29 @@ def symbols(names: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == names, at, len(frequent))
 
 
-def pairs(symbol: np.ndarray, limits: np.ndarray, size: int, end: int) -> np.ndarray:
-    """State and symbol at each token as one number. A text starts in the state after an end."""
-    before = np.r_[end, symbol[:-1]][:len(symbol)]
-    before[limits[:-1]] = end
-    return before * size + symbol
+def states(names: np.ndarray, symbol: np.ndarray, n_frequent: int) -> np.ndarray:
+    """The number of the state after each token; those of frequent words are below FREQUENT."""
+    rare = np.maximum(names.view(np.uint64) >> np.uint64(64 - 8 * STATE_BYTES), np.uint64(FREQUENT))
+    return np.where(symbol < n_frequent, symbol.astype(np.uint64), rare)
 
 
-class Automaton:
-    """Log10 weights of all arcs, from the counts of (state, symbol) pairs among `size` symbols."""
+def neighbours(limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the tokens before and after each one. A text starts in the state after an end: it is a ring."""
+    before, after = np.arange(limits[-1]) - 1, np.arange(limits[-1]) + 1
+    before[limits[:-1]], after[limits[1:] - 1] = limits[1:] - 1, limits[:-1]
+    return before, after
 
-    def __init__(self, pair: np.ndarray, count: np.ndarray, size: int):
-        self.size, self.pair = size, pair
-        single = np.bincount(pair % size, count, size) + 0.5
-        self.lowest = np.log10(single / single.sum())
-        total = np.maximum(np.bincount(pair // size, count, size), 1e-9)
-        kinds = np.bincount(pair // size, minlength=size)
-        failure = np.where(kinds > 0, DISCOUNT * kinds / total, 1.0)
-        self.failure = np.log10(np.minimum(failure, 1.0))
-        self.seen = np.log10((count - DISCOUNT) / total[pair // size] + failure[pair // size] * 10 ** self.lowest[pair % size])
 
-    def weights(self, pair: np.ndarray) -> np.ndarray:
-        """The seen arc where there is one, else the failure arc and the symbol's own weight."""
-        if not len(self.pair):
-            return self.lowest[pair % self.size]
-        at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-        return np.where(self.pair[at] == pair, self.seen[at], self.failure[pair // self.size] + self.lowest[pair % self.size])
+def lowest(count: np.ndarray, n_tokens: int, distinct: int) -> np.ndarray:
+    """Log10 weights in the state without a context, from training counts. All unknown words are one."""
+    return np.log10(np.where(count > 0, count - DISCOUNT, DISCOUNT * max(distinct, 1)) / max(n_tokens, 1))
+
+
+def failure(kinds: np.ndarray, total: np.ndarray, n_tokens: int) -> np.ndarray:
+    """Log10 weights of failure arcs, times the count of the state. kinds: number of arcs of
+    each state; total: training count of all words they read. A state without arcs costs nothing."""
+    left = (n_tokens - total + DISCOUNT * kinds) / max(n_tokens, 1)
+    return np.log10(np.where(kinds > 0, DISCOUNT * kinds / np.where(kinds > 0, left, 1), 1))
 
 
 def counted(batches, numbers):
@@ -87,12 +87,14 @@ def counted(batches, numbers):
     return keys, counts
 
 
-def count_pairs(training: DataFrame, frequent: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of all (state, symbol) pairs: at most 2,001 x 2,001, however large the corpus."""
+def count_pairs(training: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of all pairs of two frequent words: at most 2,000 x 2,000, however large the corpus."""
     def run(batches):
         def numbers(batch):
             names, limits = tokens(batch.column("text"))
-            return pairs(symbols(names, frequent), limits, len(frequent) + 1, end)
+            symbol = symbols(names, frequent)
+            first = symbol[neighbours(limits)[0]]
+            return (first * len(frequent) + symbol)[np.maximum(first, symbol) < len(frequent)]
 
         keys, counts = counted(batches, numbers)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
@@ -138,29 +140,40 @@ def score(df: DataFrame, held_out, text: str = "text", key: str = "doc_id") -> D
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_tokens = training.agg(F.sum(n_words("text") + 1)).first()[0] or 0
     frequent, often, distinct = count_frequent(training, n_tokens, parts)
-    end = int(symbols(np.zeros(1, np.int64), frequent)[0])
-    shared = spark.sparkContext.broadcast((frequent, often, *count_pairs(training, frequent, end)))
-    # Among the other words, each known one has its discounted count; the rest is for unknown words.
-    others, kinds = max(n_tokens - int(often.sum()), 1), max(distinct - len(frequent), 1)
+    pair, count = count_pairs(training, frequent)
+    shared = spark.sparkContext.broadcast((frequent, often, pair, count))
 
     def run(batches):
         frequent, often, pair, count = shared.value
-        automaton = Automaton(pair, count, len(frequent) + 1)
+        size = len(frequent)
         for batch in blocks.by_size(batches, "text", repeats.BLOCK_BYTES):
             name, limits = tokens(batch.column("text"))
             text = np.repeat(np.arange(batch.num_rows), np.diff(limits))
             symbol = symbols(name, frequent)
-            weight = automaton.weights(pairs(symbol, limits, len(frequent) + 1, end))
-            known = symbol < len(frequent)
-            add = lambda values, at, n=batch.num_rows: np.bincount(at, values, n)
+            state = states(name, symbol, size)
+            before, after = neighbours(limits)
+            known = symbol < size
             ids = batch.column("doc_id").to_numpy()
             learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            whole = np.array([0, batch.num_rows])
-            own = [repeats.lists(v, whole, kind) for v, kind in (
-                (ids, pa.int64()), (np.diff(limits), pa.int32()), (np.bincount(text[known], minlength=batch.num_rows), pa.int32()),
-                (add(np.log10(often[symbol[known]] + 0.5), text[known]), pa.float64()), (add(weight, text), pa.float64()))]
 
-            # The rest goes to the part of its name, in the order of the texts.
+            # Pairs of two frequent words.
+            here = np.flatnonzero(known & known[before])
+            wanted = symbol[before[here]] * size + symbol[here]
+            at = np.minimum(np.searchsorted(pair, wanted), max(len(pair) - 1, 0))
+            seen = pair[at] == wanted if len(pair) else np.zeros(len(here), bool)
+            weight = np.zeros(len(name))
+            weight[known] = -np.log10(often[symbol[known]])
+            weight[here[seen]] += np.log10(count[at[seen]] - DISCOUNT)
+            failed = here[~seen]
+            weight[failed] += lowest(often[symbol[failed]], n_tokens, distinct)
+            add = lambda values, at, n=batch.num_rows: np.bincount(at, values, n)
+            whole, open_ = np.array([0, batch.num_rows]), np.array([0, len(failed)])
+            own = [repeats.lists(v, cuts, kind) for v, cuts, kind in (
+                (ids, whole, pa.int64()), (np.diff(limits), whole, pa.int32()), (np.bincount(text[known], minlength=batch.num_rows), whole, pa.int32()),
+                (add(np.log10(often[symbol[known]] + 0.5), text[known]), whole, pa.float64()), (add(weight, text), whole, pa.float64()),
+                (ids[text[failed]], open_, pa.int64()), (state[before[failed]].astype(np.int64), open_, pa.int64()))]
+
+            # Every other word goes to the part of its name, with its neighbours, in the order of the texts.
             rest = np.flatnonzero(~known)
             part = (name[rest].view(np.uint64) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -168,42 +181,101 @@ def score(df: DataFrame, held_out, text: str = "text", key: str = "doc_id") -> D
             cuts = np.searchsorted(part, np.arange(parts + 1))
             new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (text[rest[1:]] != text[rest[:-1]])][:len(rest)])
             doc_cuts = np.searchsorted(new, cuts)
+            numbers = lambda values, cuts=cuts: blocks.strings(repeats.packed(values, STATE_BYTES).ravel(), cuts * STATE_BYTES, pa.binary())
             rows = [pa.array(np.arange(parts), pa.int32()), repeats.lists(ids[text[rest[new]]], doc_cuts, pa.int64()),
                     repeats.lists(learned[text[rest[new]]], doc_cuts, pa.bool_()), repeats.lists(np.diff(np.r_[new, len(rest)]), doc_cuts, pa.int32()),
-                    blocks.strings(repeats.packed(name[rest].view(np.uint64) >> np.uint64(24), 5).ravel(), cuts * 5, pa.binary())]
+                    numbers(state[rest]), numbers(state[before[rest]]), repeats.lists(np.where(known, symbol, -1)[after[rest]], cuts, pa.int16())]
             home = int(ids[0] % parts) if len(ids) else 0
             own = [pa.concat_arrays([pa.nulls(home, x.type), x, pa.nulls(parts - home - 1, x.type)]) for x in own]
-            yield pa.RecordBatch.from_arrays([*rows, *own], ["part", "doc", "learned", "n", "name", "own", "own_n", "own_known", "own_base", "own_score"])
+            yield pa.RecordBatch.from_arrays([*rows, *own], ["part", "doc", "learned", "n", "name", "before", "after", "own", "own_n", "own_known", "own_base", "own_score", "open", "open_state"])
 
     def add_up(table: pa.Table) -> pa.Table:
+        often = shared.value[1]
         n = repeats.flat(table["n"]).astype(np.int64)
+        doc = repeats.flat(table["doc"]).astype(np.int64)
         learned = np.repeat(repeats.flat(table["learned"]).astype(bool), n)
-        names, number = np.unique(repeats.unpacked(table["name"], 5), return_inverse=True)
-        c = np.bincount(number, learned, len(names))[number]
+        names, word = np.unique(repeats.unpacked(table["name"], STATE_BYTES), return_inverse=True)
+        c = np.bincount(word, learned, len(names))
+        before, after = repeats.unpacked(table["before"], STATE_BYTES), repeats.flat(table["after"]).astype(np.int64)
+        weight = -np.log10(np.maximum(c, 1))[word]
+        followed = np.flatnonzero(after >= 0)
+        failed, arcs = [], []
+        # Pairs that end in a word of this part, then those of such a word and a frequent one.
+        for at, first, second, lower in ((np.arange(len(word)), before, word, c[word]), (followed, names[word[followed]], after[followed], often[after[followed]])):
+            order = np.lexsort((first, second))
+            new = np.r_[True, (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1])][:len(order)]
+            number = np.empty(len(order), np.int64)
+            number[order] = np.cumsum(new) - 1
+            times = np.bincount(number, learned[at], int(new.sum()))
+            seen = times[number] > 0
+            weight[at] += np.where(seen, np.log10(np.maximum(times[number] - DISCOUNT, 1 - DISCOUNT)), lowest(lower, n_tokens, distinct))
+            failed.append((np.repeat(np.arange(len(n)), n)[at[~seen]], first[~seen]))
+            trained = order[new][times > 0]
+            arcs.append((first[trained], lower[trained]))
         heads = np.cumsum(n) - n
         add = lambda values: np.add.reduceat(values, heads) if len(heads) else np.empty(0)
-        zero = np.zeros(len(n), np.int64)
-        rest = pa.table({"doc_id": repeats.flat(table["doc"]).astype(np.int64), "n": zero, "known": add((c > 0).astype(np.int64)).astype(np.int64),
-                         "base": add(np.log10(c + 0.5)), "score": add(np.log10(np.where(c > 0, c - DISCOUNT, DISCOUNT * kinds) / others))})
+        rest = pa.table({"doc_id": doc, "n": np.zeros(len(n), np.int64), "known": add((c[word] > 0).astype(np.int64)).astype(np.int64),
+                         "base": add(np.log10(c[word] + 0.5)), "score": add(weight)})
         own = {k: repeats.flat(table[v]) for k, v in (("doc_id", "own"), ("n", "own_n"), ("known", "own_known"), ("base", "own_base"), ("score", "own_score"))}
-        return packed(pa.concat_tables([rest, pa.table({k: v.astype(np.float64 if k in ("base", "score") else np.int64) for k, v in own.items()})]))
-
-    def packed(sums: pa.Table) -> pa.Table:
-        """One row for each part that the sums of some texts go to."""
-        home = sums["doc_id"].to_numpy() % parts
+        sums = pa.concat_tables([rest, pa.table({k: v.astype(np.float64 if k in ("base", "score") else np.int64) for k, v in own.items()})])
+
+        open_doc = np.r_[repeats.flat(table["open"]).astype(np.int64), *(doc[x] for x, _ in failed)]
+        open_state = np.r_[repeats.flat(table["open_state"]).astype(np.int64), *(x.astype(np.int64) for _, x in failed)]
+        state, number = np.unique(np.concatenate([x for x, _ in arcs]).astype(np.int64), return_inverse=True)
+        kinds = np.bincount(number, minlength=len(state))
+        total = np.bincount(number, np.concatenate([x for _, x in arcs]), len(state)).astype(np.int64)
+        common = int(np.searchsorted(state, FREQUENT))
+        known = pa.table({"often": repeats.lists(state[:common], np.array([0, common]), pa.int64()), "often_kinds": repeats.lists(kinds[:common], np.array([0, common]), pa.int64()),
+                          "often_total": repeats.lists(total[:common], np.array([0, common]), pa.int64())})
+        out = packed(sums, sums["doc_id"].to_numpy() % parts)
+        for more in (packed(pa.table({"open": open_doc, "open_state": open_state}), np.where(open_state < FREQUENT, open_doc, open_state) % parts),
+                     packed(pa.table({"state": state[common:], "kinds": kinds[common:], "total": total[common:]}), state[common:] % parts),
+                     pa.concat_tables([known, pa.table({k: pa.nulls(parts - 1, pa.list_(pa.int64())) for k in known.column_names})])):
+            for k in more.column_names:
+                if k != "home":
+                    out = out.append_column(k, more[k])
+        return out
+
+    def packed(values: pa.Table, home: np.ndarray) -> pa.Table:
+        """One row for each part that some of the values go to."""
         order = np.argsort(home, kind="stable")
         cuts = np.searchsorted(home[order], np.arange(parts + 1))
-        return pa.table({"home": pa.array(np.arange(parts), pa.int32())} | {c: repeats.lists(sums[c].to_numpy()[order], cuts, sums[c].type) for c in sums.column_names})
+        return pa.table({"home": pa.array(np.arange(parts), pa.int32())} | {c: repeats.lists(values[c].to_numpy()[order], cuts, values[c].type) for c in values.column_names})
+
+    def failures(table: pa.Table) -> pa.Table:
+        """What the failure arcs taken in each text add to its score."""
+        state, number = np.unique(np.r_[np.arange(len(frequent_arcs.value[0])), repeats.flat(table["state"]).astype(np.int64)], return_inverse=True)
+        kinds, total = (np.bincount(number, np.r_[x, repeats.flat(table[c])], len(state)) for x, c in zip(frequent_arcs.value, ("kinds", "total"), strict=True))
+        weights = np.r_[failure(kinds, total, n_tokens), 0.0]
+        state = np.r_[state, np.iinfo(np.int64).max]
+        wanted = repeats.flat(table["open_state"]).astype(np.int64)
+        at = np.searchsorted(state, wanted)
+        ids, text = np.unique(repeats.flat(table["open"]).astype(np.int64), return_inverse=True)
+        zero = np.zeros(len(ids), np.int64)
+        return packed(pa.table({"doc_id": ids, "n": zero, "known": zero, "base": zero.astype(np.float64),
+                                "score": np.bincount(text, np.where(state[at] == wanted, weights[at], 0.0), len(ids)).astype(np.float64)}), ids % parts)
 
     def finished(table: pa.Table) -> pa.Table:
         ids, number = np.unique(repeats.flat(table["doc_id"]), return_inverse=True)
         total = {c: np.bincount(number, repeats.flat(table[c]), len(ids)) for c in ("n", "known", "base", "score")}
-        return pa.table({"doc_id": ids.astype(np.int64)} | {c: v.astype(np.int64) if c in ("n", "known") else v for c, v in total.items()})
-
-    sent = docs.mapInArrow(run, "part int, doc array<bigint>, learned array<boolean>, n array<int>, name binary, own array<bigint>, "
-                                "own_n array<int>, own_known array<int>, own_base array<double>, own_score array<double>")
-    sums = (sent.groupBy("part").applyInArrow(add_up, "home int, doc_id array<bigint>, n array<bigint>, known array<bigint>, base array<double>, score array<double>")
-            .groupBy("home").applyInArrow(finished, "doc_id bigint, n bigint, known bigint, base double, score double"))
+        return pa.table({"doc_id": ids.astype(np.int64)} | {c: v.astype(np.int64 if c in ("n", "known") else np.float64) for c, v in total.items()})
+
+    sent = docs.mapInArrow(run, "part int, doc array<bigint>, learned array<boolean>, n array<int>, name binary, before binary, after array<smallint>, own array<bigint>, "
+                                "own_n array<int>, own_known array<int>, own_base array<double>, own_score array<double>, open array<bigint>, open_state array<bigint>")
+    kind = "home int, doc_id array<bigint>, n array<bigint>, known array<bigint>, base array<double>, score array<double>"
+    arcs = ", ".join(f"{c} array<bigint>" for c in ("open", "open_state", "state", "kinds", "total", "often", "often_kinds", "often_total"))
+    found = store.materialize(spark, sent.groupBy("part").applyInArrow(add_up, f"{kind}, {arcs}"), "word-pairs")
+
+    # The arcs of frequent words: those to each other, and those found in the parts.
+    kinds, total = (np.bincount(pair // max(len(frequent), 1), x, len(frequent)) for x in (np.ones(len(pair)), often[pair % max(len(frequent), 1)]))
+    for r in (found.select(F.explode(F.arrays_zip("often", "often_kinds", "often_total")).alias("x")).groupBy("x.often")
+              .agg(F.sum("x.often_kinds").alias("kinds"), F.sum("x.often_total").alias("total")).collect()):
+        kinds[r.often] += r.kinds
+        total[r.often] += r.total
+    frequent_arcs = spark.sparkContext.broadcast((kinds, total))
+    columns = ["home", "doc_id", "n", "known", "base", "score"]
+    sums = (found.select("home", "open", "open_state", "state", "kinds", "total").groupBy("home").applyInArrow(failures, kind)
+            .unionByName(found.select(*columns)).groupBy("home").applyInArrow(finished, "doc_id bigint, n bigint, known bigint, base double, score double"))
     return docs.select("doc_id", "held_out").join(sums, "doc_id").select(
         "doc_id", "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n") * F.log10(F.lit(n_tokens + 0.5 * (distinct + 1)))).alias("base_score"), "score")

@@ -75,13 +75,41 @@ def test_language_model(spark, data_root):
     held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
+    # Every pair of words is an arc, however rare the words are.
+    arcs = Counter(p for i, ts in tokens.items() if not fold[i] for p in zip([None, *ts], ts, strict=False))
+    left, kinds = Counter(), Counter(v for v, _ in arcs)
+    single = lambda t: (counts[t] - 0.7 if t in counts else 0.7 * len(counts)) / total
+    for v, w in arcs:
+        left[v] += single(w)
+
+    def weight(v, w):
+        if (v, w) in arcs:
+            return (arcs[v, w] - 0.7) / counts[v]
+        return single(w) * (0.7 * kinds[v] / counts[v] / (1 - left[v]) if v in counts else 1)
+
+    for r in found:
+        ts = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(weight(v, w)) for v, w in zip([None, *ts], ts, strict=False)), rel_tol=1e-6)
+
+
+def test_language_model_of_few_texts(spark):
+    # Invented texts, fewer than there are parts; with nothing learned, every word is unknown.
+    docs = spark.createDataFrame([(1, "a b c"), (2, None), (3, "a b x")], "doc_id bigint, text string")
+    for held_out, known in ((F.lit(True), [0, 0, 0]), (F.lit(False), [4, 1, 4]), (F.col("doc_id") == 3, [4, 1, 3])):
+        found = backoff_lm.score(docs, held_out).orderBy("doc_id").collect()
+        assert [r.n_known for r in found] == known and all(math.isfinite(r.score) for r in found)
+
 
 def test_automaton_weights_add_up():
-    # Invented counts of (state, symbol) pairs among three symbols.
-    pair, count = np.array([0, 1, 4]), np.array([3, 5, 2])
-    automaton = backoff_lm.Automaton(pair, count, 3)
-    for state in range(3):
-        assert 0.99 < (10 ** automaton.weights(state * 3 + np.arange(3))).sum() <= 1.2
+    # Invented counts of (state, word) pairs among three words; the last one in a row is any unknown word.
+    pairs = np.array([[3, 5, 0, 0], [0, 2, 0, 0], [0, 0, 0, 0]])
+    count, n = np.array([4, 7, 2, 0]), 13
+    lowest = 10 ** backoff_lm.lowest(count, n, 3)
+    assert math.isclose(lowest.sum(), 1)
+    failure = 10 ** backoff_lm.failure((pairs > 0).sum(1), (pairs > 0) @ count, n)
+    for row, back in zip(pairs, failure, strict=True):
+        weights = np.where(row > 0, row - backoff_lm.DISCOUNT, back * lowest) / max(row.sum(), 1)
+        assert math.isclose(weights.sum(), 1)
 
 
 def test_shortages_go_to_siblings_first():
