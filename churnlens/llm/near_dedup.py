@@ -9,8 +9,9 @@ and the whole shingle sets decide.
 
 Texts of equal words form a class, and one document stands for it. In a bucket
 of candidates all are compared with one centre instead of with each other.
-Those not connected through centres are compared wherever they share one of
-their rarest shingles, so that no link between groups is lost.
+Buckets only spare work: they miss texts that share most shingles but repeat them
+differently often. So all texts not connected through centres are compared wherever
+they share one of their rarest shingles, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -152,21 +153,19 @@ def with_component(members: DataFrame, group: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "doc_id")))
 
 
-def join_groups(members: DataFrame, sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+def join_groups(sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
     """Connect what belongs together but is not connected through a bucket's centre.
 
-    members: band, hash and doc_id of all buckets; group: node and component as found so far.
-    Documents of buckets with several groups meet again where they share a rare
-    shingle. There, documents outside the main group are compared with all that are in
+    sets: all documents to connect; group: node and component as found so far.
+    Documents meet again where they share a rare shingle. There, documents
+    outside the main group are compared with all that are in
     other groups. If that is much, as in a large group whose members differ a little
     each, they first meet one centre, as long as this at least halves the work.
     """
-    spark, before = members.sparkSession, None
-    placed = with_component(members.select("band", "hash", "doc_id"), group)
-    mixed = placed.groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ids = placed.join(mixed, ["band", "hash"]).select("doc_id").distinct()
-    sets = store.materialize(spark, sets.join(open_ids, "doc_id", "left_semi"), "open-shingles")
+    spark, before = sets.sparkSession, None
     rare = store.materialize(spark, rare_shingles(sets, similarity), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    rare = store.materialize(spark, rare.join(shared, "shingle", "left_semi"), "shared-shingles")
     n_rare = rare.count()
     for number in count():
         placed = with_component(rare, group)
@@ -212,10 +211,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
                .select("doc_id", F.posexplode("bands").alias("band", "hash")))
     buckets = members.groupBy("band", "hash").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = store.materialize(spark, members.join(buckets, ["band", "hash"]), "buckets")
-    sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
+    sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "shingles")
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     group = components(similar(pairs, sets, similarity))
-    group = join_groups(members, sets, group, similarity)
+    group = join_groups(sets, group, similarity)
     group = group.select(F.col("node").alias("class_id"), "component")
     return (ids.select("doc_id").join(own, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .join(group, "class_id", "left").select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))

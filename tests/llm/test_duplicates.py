@@ -94,6 +94,16 @@ def test_near_duplicates(spark):
     assert all(r.kept == (r.group_id == i) for i, r in found.items()) and found[13].class_id == 3
 
 
+def test_near_duplicates_that_repeat_a_line(spark):
+    # Invented texts: each second one has ten more words, twenty times over.
+    rows = []
+    for i in range(8):
+        words = [f"w{i}x{j}" for j in range(104)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + [f"line{i}x{j}" for j in range(10)] * 20))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(16)}
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 99), (100, 99)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
