@@ -16,9 +16,14 @@ from churnlens.sources import store
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
+    """Fill in missing languages and keep documents whose language can be told.
+
+    Texts without letters go, and those without a language of their own that lie
+    between two. If no document has a language, there is none to fill in.
+    """
     found = language_id.with_language(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    told = found.where((F.col("score") > 0) & (F.col("lang").isNotNull() | ~F.col("ambiguous")))
+    return told.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline on small tables. All texts are made up for the tests."""
+
+import corpus_pipeline
+
+ENGLISH, GERMAN = "the cat and the dog went to the house with that thing", "der Hund und die Katze gingen nicht in das Haus"
+COLUMNS = "doc_id bigint, text string, lang string, source string"
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [(i, f"{ENGLISH if i % 2 else GERMAN} {i}", "en" if i % 2 else "de", "src1") for i in range(20)]
+    rows += [(20, GERMAN, None, "src1"), (21, ENGLISH, None, "src1"), (22, "12 345", None, "src1"), (23, "xqxq 77", None, "src1"), (24, "xqxq 77", "en", "src1"), (25, "xqxq 77", "de", "src1")]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "").collect()}
+    assert found == {r[0]: r[2] for r in rows[:20]} | {20: "de", 21: "en", 24: "en", 25: "de"}
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, ENGLISH, None, "src1"), (2, GERMAN, None, "src1"), (3, "12 345", None, "src1")], COLUMNS)
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {(1, None), (2, None)}
