@@ -40,14 +40,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take four fifths of the words at the target weights, each document once at most."""
-    return source_mix.mix(docs, source_mix.TARGET_WEIGHTS, source_mix.corpus_domain(), budget_share=0.8, max_epochs=1).select(*docs.columns)
+    """As many words as there are, at the target weights. Scarce branches repeat, with their
+    number of `epoch`, and documents go only where a branch has more than its weight."""
+    return source_mix.mix(docs, source_mix.TARGET_WEIGHTS, source_mix.corpus_domain())
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, ready for training."""
+    """Token ids of every document in each of its epochs, ready for training."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
-    return byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return byte_bpe.encode(docs, ranks, keep=["doc_id", "lang", "source", "epoch"]).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -16,3 +16,17 @@ def test_missing_languages_are_filled_in(spark):
 def test_documents_stay_where_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, ENGLISH, None, "src1"), (2, GERMAN, None, "src1"), (3, "12 345", None, "src1")], COLUMNS)
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {(1, None), (2, None)}
+
+
+def test_a_corpus_at_the_target_weights_stays_whole(spark):
+    # 30 % crawl and 70 % curated, each with 55 % English and 15 % of each other language.
+    rows = [(source, lang) for source, n in (("src0", 3), ("src1", 7)) for lang, m in (("en", 11), ("de", 3), ("fr", 3), ("es", 3)) for _ in range(n * m)]
+    docs = spark.createDataFrame([(i, "word " * 10, lang, source) for i, (source, lang) in enumerate(rows)], COLUMNS)
+    found = corpus_pipeline.mixed_to_weights(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.epoch) for r in found) == [(i, 0) for i in range(len(rows))]
+
+
+def test_a_scarce_crawl_repeats(spark):
+    docs = spark.createDataFrame([(i, "word " * 10, "en", "src0" if i % 10 == 0 else "src1") for i in range(400)], COLUMNS)
+    found = [r.source for r in corpus_pipeline.mixed_to_weights(spark, docs, "").collect()]
+    assert abs(len(found) - 400) <= 2 and abs(found.count("src0") - 120) <= 1
