@@ -144,10 +144,11 @@ def transform(df: DataFrame, key: str, text: str = "text", marked_percent: int =
     h = draws(F.col(f"`{key}`"))
     usable = (n > 0) & ~whole.contains(PREFIX) & ~whole.contains(SUFFIX) & ~whole.contains(MIDDLE) & (h[2] % 100 < marked_percent)
     form = F.when(F.coalesce(usable, F.lit(False)), F.when(h[3] % 100 < suffix_first_percent, "spm").otherwise("psm")).otherwise("plain")
-    cut = [F.when(F.col("form") != "plain", f(h[0] % (F.col("n") + 1), h[1] % (F.col("n") + 1))) for f in (F.least, F.greatest)]
-    rows = (df.select(*(F.col(f"`{c}`") for c in kept), whole.alias("__whole"), n.alias("n")).withColumn("form", form)
-            .withColumn("prefix_chars", cut[0]).withColumn("middle_chars", cut[1] - cut[0]))
-    rows = rows.withColumns({"__form": F.col("form"), "__prefix": F.coalesce("prefix_chars", F.lit(0)), "__to": F.coalesce(cut[1], F.lit(0))})
+    rows = df.select(*(F.col(f"`{c}`") for c in kept), whole.alias("__whole"), n.alias("n"), form.alias("form"), form.alias("__form"),
+                     *((h[i] % (n + 1)).alias(f"__cut{i}") for i in (0, 1)))
+    marked = F.col("form") != "plain"
+    rows = rows.withColumns({"__prefix": F.when(marked, F.least("__cut0", "__cut1")).otherwise(0), "__to": F.when(marked, F.greatest("__cut0", "__cut1")).otherwise(0)})
+    rows = rows.withColumns({"prefix_chars": F.when(marked, F.col("__prefix")), "middle_chars": F.when(marked, F.col("__to") - F.col("__prefix"))})
 
     def run(data, bounds, batch):
         units = np.stack([batch.column(c).to_numpy() for c in ("__prefix", "__to")], 1)
