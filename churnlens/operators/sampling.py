@@ -13,12 +13,11 @@ whole class.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens.operators.metrics import prefix_sums
+from churnlens.operators.neighbours import nearest_neighbours
 
 HASH_BUCKET_SHIFT = 48  # 2^16 buckets over the signed 64-bit hash range
 
@@ -77,95 +76,6 @@ def balanced_weights(counts: dict[int, int]) -> dict[int, float]:
 
 # ----------------------------------------------------------------- SMOTE
 
-def _knn_block(k: int, chunk: int = 1024, margin: int = 8):
-    """Pandas kernel: for the query rows of one block pair, the k nearest
-    candidate rows by exact Euclidean distance (ties by candidate id),
-    excluding the query row itself.
-
-    Squared distances are first computed for a chunk of queries with one
-    matrix product (|q|^2 + |c|^2 - 2 q.c, BLAS speed); the k + margin
-    smallest per query are recomputed exactly from coordinate differences
-    and ordered by (distance, id). The pick is verified against the
-    rounding bound of the matrix form: a query whose k-th exact distance is
-    not clearly below every candidate left out is redone exactly in full."""
-    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        out_q, out_c, out_d = [], [], []
-        if not queries.empty and not candidates.empty:
-            q_all = np.stack(queries["features"].to_numpy()).astype(float)
-            qid_all = queries["id"].to_numpy()
-            corder = np.argsort(candidates["id"].to_numpy(), kind="stable")
-            c = np.stack(candidates["features"].to_numpy()).astype(float)[corder]
-            cid = candidates["id"].to_numpy()[corder]
-            cc = (c * c).sum(1)
-            kk = min(k, len(cid))
-            m = min(len(cid), kk + margin)
-            for s in range(0, len(q_all), chunk):
-                q, ids = q_all[s:s + chunk], qid_all[s:s + chunk]
-                qq = (q * q).sum(1)
-                approx = qq[:, None] + cc[None, :] - 2.0 * (q @ c.T)
-                bound = 1e-9 * (qq[:, None] + cc[None, :] + 1.0)
-                same = ids[:, None] == cid[None, :]
-                approx[same] = np.inf
-                if m < len(cid):
-                    pick = np.argpartition(approx, m - 1, axis=1)[:, :m]
-                else:
-                    pick = np.tile(np.arange(len(cid)), (len(q), 1))
-                for i in range(len(q)):
-                    cand = pick[i]
-                    exact = np.sqrt(((c[cand] - q[i]) ** 2).sum(1))
-                    exact[same[i, cand]] = np.inf
-                    order = np.lexsort((cand, exact))[:kk]
-                    chosen, dist = cand[order], exact[order]
-                    if m < len(cid):
-                        rest = np.ones(len(cid), dtype=bool)
-                        rest[cand] = False
-                        rest &= ~same[i]
-                        if rest.any():
-                            floor = (approx[i, rest] - bound[i, rest]).min()
-                            if not np.isfinite(dist[-1]) or dist[-1] ** 2 >= floor:
-                                full = np.sqrt(((c - q[i]) ** 2).sum(1))
-                                full[same[i]] = np.inf
-                                order = np.lexsort((np.arange(len(cid)), full))[:kk]
-                                chosen, dist = order, full[order]
-                    for j, dj in zip(chosen, dist):
-                        if np.isfinite(dj):
-                            out_q.append(ids[i])
-                            out_c.append(cid[j])
-                            out_d.append(float(dj))
-        return pd.DataFrame({"qid": pd.Series(out_q, dtype=object),
-                             "cid": pd.Series(out_c, dtype=object),
-                             "dist": pd.Series(out_d, dtype=float)})
-    return run
-
-
-def nearest_neighbours(minority: DataFrame, key: str, k: int = 5, block_rows: int = 8192) -> DataFrame:
-    """key, neighbours (array of ids of the k nearest other minority rows,
-    nearest first; ties by id). Exact.
-
-    The minority rows are cut into B hash blocks; every (query block,
-    candidate block) pair is one cogrouped task that computes its distance
-    block with numpy and keeps only k candidates per query. The per-query
-    merge then sorts at most k * B candidates. Work is quadratic in the
-    minority size, as exact k-NN without an index must be; B grows with the
-    minority so each task's distance block stays bounded."""
-    n = minority.count()
-    blocks = max(1, int(np.ceil(n / block_rows)))
-    rows = minority.select(F.col(key).alias("id"), "features",
-                           F.pmod(F.xxhash64(F.col(key), F.lit("knn")), F.lit(blocks)).alias("blk"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = rows.select("id", "features", F.explode(others).alias("cb"), "blk") \
-        .select("id", "features", (F.col("blk") * blocks + F.col("cb")).alias("pair"))
-    cands = rows.select("id", "features", F.explode(others).alias("qb"), "blk") \
-        .select("id", "features", (F.col("qb") * blocks + F.col("blk")).alias("pair"))
-    schema = T.StructType([T.StructField("qid", T.StringType()), T.StructField("cid", T.StringType()),
-                           T.StructField("dist", T.DoubleType())])
-    pairs = (queries.groupBy("pair").cogroup(cands.groupBy("pair"))
-             .applyInPandas(_knn_block(k), schema))
-    merged = pairs.groupBy("qid").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("dist", "cid"))), 1, k).alias("nn"))
-    return merged.select(F.col("qid").alias(key), F.transform("nn", lambda e: e["cid"]).alias("neighbours"))
-
-
 def smote(minority: DataFrame, key: str, count: int, k: int = 5, seed: int = 42) -> DataFrame:
     """`count` synthetic rows: synthetic_id, base_id, neighbor_id, gap,
     features = base + gap * (neighbor - base).

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import sampling
 from churnlens.plans import training as tr
+from churnlens.sources import store
 
 
 @pytest.fixture(scope="module")
@@ -77,12 +78,12 @@ def test_smote_laws(spark, tables_dir):
     assert [tuple(r) for r in again] == [tuple(r) for r in sorted(syn, key=lambda r: r.synthetic_id)]
 
 
-def test_nearest_neighbours_across_blocks(spark):
-    # Made-up points on a line, cut into several blocks to exercise the merge.
+def test_nearest_neighbours_across_cells(spark):
+    # Made-up points on a line, cut into several cells to exercise the index.
     rows = [(f"P{i:03d}", [float(i), 0.0]) for i in range(40)]
     df = spark.createDataFrame(rows, "customer_id string, features array<double>")
     nn = {r.customer_id: r.neighbours for r in
-          sampling.nearest_neighbours(df, "customer_id", k=3, block_rows=7).collect()}
+          sampling.nearest_neighbours(df, "customer_id", k=3, pivots=6).collect()}
     assert nn["P000"] == ["P001", "P002", "P003"]
     assert nn["P010"] == ["P009", "P011", "P008"]
     assert len(nn) == 40
@@ -200,13 +201,12 @@ def test_preprocess_features_no_nulls_and_saved_state(spark, tables_dir):
 
 
 def test_end_to_end_resumes_without_refitting(spark, tables_dir):
-    import time
     first = sorted(map(tuple, tr.training_run_end_to_end(spark, tables_dir).collect()))
-    t0 = time.time()
-    second = sorted(map(tuple, tr.training_run_end_to_end(spark, tables_dir).collect()))
-    assert first == second
-    assert time.time() - t0 < 60
     root = tr.run_root(spark, tables_dir)
+    written = lambda: {m: store.children(spark, f"{root}/models/{m}", "attempt=") for m in (*tr.MODEL_NAMES, "best")}
+    models = written()
+    second = sorted(map(tuple, tr.training_run_end_to_end(spark, tables_dir).collect()))
+    assert first == second and models == written()
     report = tr.read_json(spark, f"{root}/evaluation_report")
     assert report["best_model"] in tr.MODEL_NAMES
 
