@@ -23,12 +23,14 @@ def _count(conds):
     return reduce(lambda a, b: a + b, [F.when(c, 1).otherwise(0) for c in conds]).cast("int")
 
 
-def validation_columns():
+def validation_columns(unreadable: Column | None = None):
     """missing_count, negative_count, status, reject_reason as Columns over
-    a request row whose NaN inputs were read as NULL."""
+    a request row whose NaN inputs were read as NULL. `unreadable` tells which
+    rows of a text file had a value that its type can't hold."""
     missing = _count([F.col(c).isNull() for c in REQUIRED_INPUTS])
     negative = _count([F.coalesce(F.col(c) < 0, F.lit(False)) for c in REQUEST_INPUTS])
-    reason = (F.when(missing > 0, F.lit("missing_value"))
+    reason = (F.when(F.lit(False) if unreadable is None else unreadable, F.lit("unreadable_value"))
+              .when(missing > 0, F.lit("missing_value"))
               .when(negative > 0, F.lit("negative_value")))
     status = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     return {"missing_count": missing, "negative_count": negative,
@@ -37,7 +39,7 @@ def validation_columns():
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add missing_count, negative_count, status and reject_reason."""
-    return requests.withColumns(validation_columns())
+    return requests.withColumns(validation_columns(F.col("unreadable").isNotNull() if "unreadable" in requests.columns else None))
 
 
 def model_inputs(requests: DataFrame) -> DataFrame:

@@ -468,17 +468,15 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Validated requests with status 'scored' or 'rejected', probability,
-    prediction and risk level (NULL for rejected rows)."""
+    prediction and risk level (NULL for rejected rows). All rows take one way
+    through the model; what it gives for rejected ones is dropped."""
     from churnlens.operators import requests as rq
     v = rq.validate(requests)
-    accepted = rq.model_inputs(v.filter(F.col("status") == "accepted"))
-    scored = churn_probability(model, accepted)
-    scored = scored.select(*v.columns, "churn_probability").withColumn("status", F.lit("scored"))
-    rejected = v.filter(F.col("status") == "rejected").withColumn(
-        "churn_probability", F.lit(None).cast("double"))
-    both = scored.unionByName(rejected)
-    p = F.col("churn_probability")
-    return both.withColumns({"prediction": bands.prediction(p), "risk_level": bands.risk_level(p)})
+    scored = churn_probability(model, rq.model_inputs(v)).select(*v.columns, "churn_probability")
+    accepted, p = F.col("status") == "accepted", F.col("churn_probability")
+    return (scored.withColumn("churn_probability", F.when(accepted, p))
+            .withColumns({"status": F.when(accepted, "scored").otherwise("rejected"),
+                          "prediction": bands.prediction(p), "risk_level": bands.risk_level(p)}))
 
 
 def score_request_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -509,9 +507,10 @@ def score_upload_csv(spark: SparkSession, csv_path: str, tables_dir: str,
     """Score one uploaded CSV of requests with the saved best model.
 
     The file must have a customer_id column; every row is validated (a
-    missing required input or a negative input quarantines it with its
-    reason), repeated request ids count once, and the rest is scored; rows without an id stay apart. The
-    results are written to a fresh attempt under `target`."""
+    missing required input, a negative one or text that is no number
+    quarantines it with its reason), repeated request ids count once, and the
+    rest is scored; rows without an id stay apart. The results are written to
+    a fresh attempt under `target`."""
     from churnlens.operators import requests as rq
     from churnlens.sources.schema import read_uploaded_requests
     model = load_best(spark, tables_dir)

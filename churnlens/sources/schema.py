@@ -10,10 +10,8 @@ data is touched to decide the plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnlens.sources import tables
+from churnlens.sources import deliveries, tables
 
 # Candidate value columns per month for the high-value rule, in priority
 # order; the first that exists wins.
@@ -83,34 +81,13 @@ def wide_churn_columns(df: DataFrame, month: int = tables.CHURN_MONTH) -> list[s
     return None
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV table into its declared schema. Columns go by their header
-    names, whatever their order; a missing column or path is an error, and a
-    value that its type can't hold becomes null."""
-    raw = spark.read.option("header", True).csv(path)
-    lacking = [f.name for f in tables.SCHEMAS[name].fields if f.name not in raw.columns]
-    if lacking:
-        raise ValueError(f"{path} lacks the columns {lacking}")
-    return raw.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in tables.SCHEMAS[name].fields))
-
-
 def read_uploaded_requests(spark: SparkSession, path: str) -> DataFrame:
-    """An uploaded CSV of scoring requests. The header must name
-    customer_id; missing input columns are added as NULL so validation
-    rejects those rows with a reason instead of failing the upload; so is text
-    in a number column."""
-    header = spark.read.option("header", True).csv(path).columns
-    if "customer_id" not in header:
-        raise ValueError("uploaded file lacks a customer_id column")
-    raw = spark.read.option("header", True).option("enforceSchema", False) \
-        .schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
-    cols = []
-    for f in tables.SCORING_REQUESTS.fields:
-        if f.name in header:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    """An uploaded CSV of scoring requests with the columns of the request table and
+    `unreadable` (see deliveries.read_csv). The header must name customer_id. Missing
+    input columns are null, so that validation rejects those rows with a reason instead
+    of failing the upload; it also rejects rows with an unreadable value."""
+    rows = deliveries.read_csv(spark, [path], tables.SCORING_REQUESTS, ["customer_id"])
+    return rows.select(*tables.SCORING_REQUESTS.fieldNames(), "unreadable")
 
 
 def peek(spark: SparkSession, path: str, n: int = 5, fmt: str = "parquet") -> DataFrame:

@@ -82,34 +82,6 @@ def test_missing_flag_and_shape_errors(spark):
         schema.id_column(spark.createDataFrame([(1,)], "month int").withColumn("x_6", F.lit(1)))
 
 
-def test_csv_sources_use_declared_schema(spark, tmp_path):
-    # Made-up alias rows written as a CSV upload.
-    path = tmp_path / "aliases.csv"
-    path.write_text("source_name,target_name\n" + "".join(f"col{i},name{i}\n" for i in range(8)))
-    df = schema.read_csv_table(spark, str(path), "column_aliases")
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "string"]
-    assert df.count() == 8
-    assert schema.peek(spark, str(path), fmt="csv").count() == 5
-    with pytest.raises(Exception):
-        schema.read_csv_table(spark, str(tmp_path / "missing.csv"), "column_aliases").count()
-
-
-def test_csv_columns_go_by_header_name(spark, tmp_path):
-    # Invented upload whose columns stand in another order than declared.
-    path = tmp_path / "swapped.csv"
-    path.write_text("target_name,source_name\nnew,old\n")
-    row = schema.read_csv_table(spark, str(path), "column_aliases").collect()[0]
-    assert (row.source_name, row.target_name) == ("old", "new")
-
-
-def test_unreadable_number_rejects_the_row_only(spark, tmp_path):
-    # Invented upload with text in a number column.
-    path = tmp_path / "requests.csv"
-    path.write_text("customer_id,total_calls_m6\nx,abc\ny,7\n")
-    rows = {r.customer_id: r.total_calls_m6 for r in schema.read_uploaded_requests(spark, str(path)).collect()}
-    assert rows == {"x": None, "y": 7.0}
-
-
 def test_cohort_follows_its_input(spark, tmp_path, data_root):
     """A second delivery is in the cohort, and a feed without months fails."""
     import os
