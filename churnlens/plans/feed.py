@@ -16,33 +16,30 @@ from pyspark.sql import functions as F
 from churnlens.functions.rowwise import all_zero, flag
 from churnlens.operators import current, label, pivot, profile, segment
 from churnlens.sources import store, tables
+from churnlens.sources.current_table import CurrentTable
 
 log = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------------------ upsert
 
+def customer_months(spark: SparkSession, target: str) -> CurrentTable:
+    """The current customer-month table stored at `target`, shared by batch and stream upserts."""
+    return CurrentTable(spark, f"{target}/current", tables.SUBSCRIBER_MONTHS, ["customer_id", "month"], "loaded_at")
+
+
 def upsert(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge `batch` into the current customer-month table stored at
     `target` and return the new current table.
 
-    Each merge writes a new snapshot `target/current/v=N+1` (the reader
-    takes the newest finished one; nothing is overwritten) and the batch's
-    quarantined rows to `target/quarantine/v=N+1` with their reason. Merging is idempotent:
-    re-running with rows already merged leaves the table's content
-    unchanged. The snapshot is partitioned by month, so month filters prune.
-    """
-    base = f"{target}/current"
-    _n, path, highest = store.latest_version(spark, base)
-    cur = store.read_table(spark, path) if path else None
-    if cur is not None:
-        cur = cur.select(*tables.SUBSCRIBER_MONTHS.fieldNames())
-    merged = current.merge_current(cur, batch)
-    _, quarantined = current.split_valid_months(batch)
-    new = f"{base}/v={highest + 1}"
-    store.write_table(merged, new, partition_by=["month"])
-    store.write_table(quarantined, f"{target}/quarantine/v={highest + 1}")
-    return store.read_table(spark, new).select(*tables.SUBSCRIBER_MONTHS.fieldNames())
+    Only the parts of the table in which a row changes are written anew.
+    Rows with a bad month go to `target/quarantine` with their reason.
+    Merging is idempotent: rows already merged change nothing."""
+    table = customer_months(spark, target)
+    valid, quarantined = current.split_valid_months(tables.nan_to_null(batch))
+    table.merge(valid)
+    store.write_table(quarantined, f"{target}/quarantine")
+    return table.read()
 
 
 def upsert_customer_months(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

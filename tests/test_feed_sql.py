@@ -2,6 +2,7 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.plans import feed
 from churnlens.sources import tables
@@ -53,3 +54,21 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root, tmp_path):
     assert base == sorted(map(tuple, other_order.orderBy(*key).collect()))
     assert base == sorted(map(tuple, again.orderBy(*key).collect()))
     assert once.count() == once.select(*key).distinct().count()
+
+
+def test_small_batch_leaves_other_parts_unwritten(spark, data_root, tmp_path):
+    raw = tables.read_table(spark, dataset_dir(data_root, "odd"), "subscriber_months")
+    feed.upsert(spark, raw, str(tmp_path))
+    table = feed.customer_months(spark, str(tmp_path))
+    before, rows = table.folders(), {(r.customer_id, r.month): r for r in table.read().collect()}
+    some = table.read().where("month = 7").orderBy("customer_id").limit(2)
+    # One row is delivered again as it was, another one corrected later, and a third one is new.
+    changed = some.withColumn("total_calls", F.when(F.col("customer_id") == some.first().customer_id, F.col("total_calls")).otherwise(123456))
+    changed = changed.withColumn("loaded_at", F.when(F.col("total_calls") == 123456, F.expr("loaded_at + interval 1 day")).otherwise(F.col("loaded_at")))
+    batch = changed.unionByName(some.limit(1).withColumn("customer_id", F.lit("invented")))
+    assert len(table.merge(batch).collect()) == 2
+    after = table.folders()
+    assert before.keys() == after.keys() and 1 <= sum(before[p] != after[p] for p in before) <= 2
+    new = {(r.customer_id, r.month): r for r in table.read().collect()}
+    assert len(new) == len(rows) + 1 and sum(new[k] != rows[k] for k in rows) == 1
+    assert table.merge(batch).isEmpty() and table.folders() == after
