@@ -7,10 +7,10 @@ count one half), average precision, ROC points and precision-recall points
 are simple expressions or aggregates over it.
 
 Running sums are computed without a window over a whole group: rows are
-first bucketed by their ordering key, bucket totals get their offsets from
-a window over the (small) bucket table, and the window inside a bucket only
-sees that bucket's rows. A group with very many distinct scores is thus
-spread over many tasks instead of one.
+first dealt into ranges of their order, range totals get their offsets from
+a window over the (small) table of ranges, and the window inside a range only
+sees that range's rows. The boundaries come from the rows themselves, so
+scores that crowd near one value still spread evenly over the tasks.
 """
 
 from __future__ import annotations
@@ -20,24 +20,30 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.bands import CHURN_CUTOFF
 from churnlens.functions.rowwise import safe_div
+from churnlens.sources import store
 
-SCORE_BUCKETS = 4096
 INDEX_BUCKET_SIZE = 4096
 
 
+def in_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """`df`, written once, with the int column `range` that rises in the given
+    order. Ranges hold about equal numbers of rows; rows that tie on the first
+    columns are parted by the later ones."""
+    dealt = df.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    return store.materialize(df.sparkSession, dealt, "ranges")
+
+
 def prefix_sums(df: DataFrame, groups: list[str], order: Column, bucket: Column,
-                values: list[str], descending: bool = False) -> DataFrame:
+                values: list[str]) -> DataFrame:
     """Add `cum_<v>` = inclusive running sum of each value column within
     `groups`, ordered by `order` (unique within a group). `bucket` must be
     monotone in `order` (same direction)."""
     b = df.withColumn("__b", bucket)
     totals = b.groupBy(*groups, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
-    border = F.col("__b").desc() if descending else F.col("__b").asc()
-    before = Window.partitionBy(*groups).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "__b", *[
         F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in values])
-    rorder = order.desc() if descending else order.asc()
-    within = Window.partitionBy(*groups, "__b").orderBy(rorder).rowsBetween(
+    within = Window.partitionBy(*groups, "__b").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     run = b.select("*", *[F.sum(v).over(within).alias(f"__r_{v}") for v in values])
     out = run.join(offsets, [*groups, "__b"])
@@ -51,9 +57,8 @@ def threshold_table(scored: DataFrame, groups: list[str], score="p", label="y")
                  .agg(F.count(F.when(F.col(label) == 1, True)).alias("pos_at"),
                       F.count(F.when(F.col(label) == 0, True)).alias("neg_at"))
                  .withColumn("one", F.lit(1)))
-    bucket = F.least(F.floor(F.col("t") * SCORE_BUCKETS), F.lit(SCORE_BUCKETS)).cast("long")
-    cum = prefix_sums(per_score, groups, F.col("t"), bucket, ["pos_at", "neg_at", "one"],
-                      descending=True)
+    ranged = in_ranges(per_score, *[F.col(g) for g in groups], F.desc("t"))
+    cum = prefix_sums(ranged, groups, -F.col("t"), F.col("range"), ["pos_at", "neg_at", "one"])
     totals = scored.groupBy(*groups).agg(
         F.count(F.when(F.col(label) == 1, True)).alias("P"),
         F.count(F.when(F.col(label) == 0, True)).alias("N"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
-from churnlens.operators import metrics
+from churnlens.operators import metrics, segment
+from churnlens.plans.segmentation import high_value_flag_long
 from churnlens.sources import store, tables
 
 MODEL = ["model_name", "model_version"]
@@ -174,6 +175,35 @@ def retention_target_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                     bands.recommendations(p).alias("recommendations")))
 
 
+def by_expected_loss(customers: DataFrame) -> DataFrame:
+    """Add priority, cumulative_loss and cumulative_share to rows with a unique
+    customer_id and an expected_loss, largest loss first, ties by customer_id.
+    The order is global, yet no task sorts more than a range of it."""
+    ranged = metrics.in_ranges(customers.withColumn("priority", F.lit(1).cast("long")), F.desc("expected_loss"), F.asc("customer_id"))
+    order = F.struct(-F.col("expected_loss"), F.col("customer_id"))
+    summed = metrics.prefix_sums(ranged, [], order, F.col("range"), ["priority", "expected_loss"])
+    ranked = store.materialize(customers.sparkSession, summed.select(
+        *customers.columns, F.col("cum_priority").alias("priority"), F.col("cum_expected_loss").alias("cumulative_loss")), "priorities")
+    total = ranked.agg(F.max_by("cumulative_loss", "priority")).first()[0]
+    return ranked.withColumn("cumulative_share", F.col("cumulative_loss") / F.lit(total) if total else F.lit(None).cast("double"))
+
+
+def campaign_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-value customers by the revenue their churn would cost, with running totals.
+
+    The expected loss is the best model's latest churn probability times the
+    customer's value. Cutting the list at a cumulative loss or share gives
+    the campaign for a budget."""
+    best = (evaluate_on_test_rows(None, evaluation_rows_table(spark, tables_dir, test_only=True))
+            .filter("is_best").select(*MODEL))
+    scores = latest_scores(_log(spark, tables_dir).join(F.broadcast(best), MODEL, "left_semi")).filter(F.col("churn_probability").isNotNull())
+    valued = high_value_flag_long(spark, tables_dir).filter("high_value = 1").select("customer_id", "customer_value")
+    loss = F.col("churn_probability") * F.col("customer_value")
+    return by_expected_loss(scores.join(valued, "customer_id").select(
+        "customer_id", "model_name", "churn_probability", "customer_value", loss.alias("expected_loss"))).select(
+        "customer_id", "model_name", "churn_probability", "customer_value", "expected_loss", "priority", "cumulative_loss", "cumulative_share")
+
+
 # Probability bins of the stability index, and the share used for an empty bin.
 PSI_BINS = 10
 PSI_FLOOR = 1e-4
@@ -394,6 +424,21 @@ SELECT customer_id, model_name, churn_probability,
 FROM latest WHERE rn = 1 AND churn_probability >= 0.6
 """
 
+CAMPAIGN_PRIORITY_SQL = "WITH best AS (SELECT model_name, model_version FROM (" + EVALUATE_MODELS_SQL + """) WHERE is_best),
+latest AS (
+  SELECT c.*, row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, prediction_id DESC) AS rn
+  FROM churn_predictions c JOIN best USING (model_name, model_version)
+), valued AS (""" + segment.HIGH_VALUE_FLAG_LONG_SQL + """),
+losses AS (
+  SELECT customer_id, model_name, churn_probability, customer_value, churn_probability * customer_value AS expected_loss
+  FROM latest JOIN valued USING (customer_id)
+  WHERE rn = 1 AND high_value = 1 AND churn_probability IS NOT NULL AND NOT isnan(churn_probability)
+)
+SELECT *, row_number() OVER o AS priority, sum(expected_loss) OVER o AS cumulative_loss,
+  sum(expected_loss) OVER o / nullif(sum(expected_loss) OVER (), 0) AS cumulative_share
+FROM losses WINDOW o AS (ORDER BY expected_loss DESC, customer_id ROWS UNBOUNDED PRECEDING)
+"""
+
 SCORE_STABILITY_INDEX_SQL = """
 WITH latest AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id, model_name, model_version

@@ -1,8 +1,8 @@
 """Declared schemas and readers for the churn tables.
 
-Every reader passes an explicit schema, so a file that drifts from the
-expected layout fails at read time instead of silently changing types, and
-Spark skips schema inference. Readers stay lazy: filters and projections
+Every reader passes an explicit schema: a column keeps its type, and Spark
+skips schema inference. A column that a file lacks is read as nulls; ask
+`missing_columns` where that matters. Readers stay lazy: filters and projections
 applied later are pushed into the Parquet scan by Catalyst.
 """
 
@@ -80,6 +80,15 @@ CHURN_PREDICTIONS = T.StructType([
     T.StructField("observed_churn", T.IntegerType()),
 ])
 
+VERSION_SCORES = T.StructType([
+    T.StructField("score_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("model_name", T.StringType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("scored_at", T.TimestampType()),
+    T.StructField("churn_probability", T.DoubleType()),
+])
+
 COLUMN_ALIASES = T.StructType([
     T.StructField("source_name", T.StringType()),
     T.StructField("target_name", T.StringType()),
@@ -90,6 +99,7 @@ SCHEMAS = {
     "subscriber_wide": SUBSCRIBER_WIDE,
     "scoring_requests": SCORING_REQUESTS,
     "churn_predictions": CHURN_PREDICTIONS,
+    "version_scores": VERSION_SCORES,
     "column_aliases": COLUMN_ALIASES,
 }
 
@@ -143,5 +153,9 @@ def churn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nan_to_null(read_table(spark, tables_dir, "churn_predictions"))
 
 
+def version_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nan_to_null(read_table(spark, tables_dir, "version_scores"))
+
+
 def column_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "column_aliases")

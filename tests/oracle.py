@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("subscriber_months", "subscriber_wide", "scoring_requests",
-          "churn_predictions", "column_aliases")
+          "churn_predictions", "version_scores", "column_aliases")
 
 
 def duck(tables_dir):

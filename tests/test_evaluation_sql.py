@@ -2,7 +2,9 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnlens.operators import metrics
 from churnlens.plans import evaluation as ev
 from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
@@ -17,6 +19,7 @@ CASES = [
     (ev.risk_level_distribution, ev.RISK_LEVEL_DISTRIBUTION_SQL),
     (ev.batch_summary, ev.BATCH_SUMMARY_SQL),
     (ev.retention_target_list, ev.RETENTION_TARGET_LIST_SQL),
+    (ev.campaign_priority, ev.CAMPAIGN_PRIORITY_SQL),
     (ev.score_stability_index, ev.SCORE_STABILITY_INDEX_SQL),
 ]
 
@@ -55,3 +58,27 @@ def test_evaluate_models_writes_json_report(spark, data_root, tmp_path):
     assert doc["models"] == table.count()
     best = table.filter("is_best").collect()[0]
     assert doc["best_model"]["model_name"] == best.model_name
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Keeps Spark from joining small partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_crowded_scores_spread_over_ranges(spark, small_partitions):
+    # Made-up scores of which nearly all lie close to 0, and customers of whom half cost nothing.
+    scores = spark.range(20_000).select(F.lit("m").alias("g"), F.when(F.col("id") % 100 == 0, F.rand(1)).otherwise(F.rand(2) / 1e6).alias("t"))
+    sizes = [r["count"] for r in metrics.in_ranges(scores, F.col("g"), F.desc("t")).groupBy("range").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    losses = spark.range(5000).select(F.col("id").cast("string").alias("customer_id"), F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(0).cast("double").alias("expected_loss"))
+    sizes = [r["count"] for r in metrics.in_ranges(losses, F.desc("expected_loss"), F.asc("customer_id")).groupBy("range").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    rows = ev.by_expected_loss(losses).orderBy("priority").collect()
+    assert [(r.priority, r.customer_id) for r in rows] == list(enumerate(sorted((r.customer_id for r in rows), key=lambda i: (-int(i) if int(i) % 2 == 0 else 0, i)), 1))
+    assert rows[-1].cumulative_share == 1 and rows[-1].cumulative_loss == sum(range(0, 5000, 2))
+    assert {r.cumulative_share for r in ev.by_expected_loss(losses.where("expected_loss = 0")).collect()} == {None}
+    assert ev.by_expected_loss(losses.limit(0)).count() == 0
