@@ -49,7 +49,7 @@ def explained(spark: SparkSession, model_path: str, training_set: DataFrame, cus
 
 def explain_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current customer's score by the best model, as a sum of one contribution for each input."""
-    root = training.train_all(spark, tables_dir)
+    root = training.root_in_use(spark, tables_dir)
     out = explained(spark, store.latest(spark, f"{root}/models/best"), store.read_table(spark, f"{root}/training_set"),
                     training.customer_inputs(spark, tables_dir))
     return out.select("customer_id", F.lit(training.best_model_name(spark, root)).alias("model_name"),

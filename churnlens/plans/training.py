@@ -365,10 +365,7 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, seed: int = SEED)
             models = fit_models(spark, fit_on, seed, MODEL_NAMES, stage_dir=f"{root}/cv_fold{f}")
             out = []
             for name, model in models.items():
-                scored = churn_probability(model, held).select(
-                    F.col("churn_probability").alias("p"), F.col(LABEL).alias("y"),
-                    F.lit(1).alias("g"))
-                r = metrics.evaluation_table(scored, ["g"]).collect()[0]
+                r = quality(model, held, name).collect()[0]
                 out.append((name, f, r.rows, r.roc_auc))
             return out
 
@@ -410,8 +407,20 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- scoring
 
+def in_use_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where retraining records which model scores the customers of `tables_dir`."""
+    return store.run_dir(spark, "model_in_use", tables_dir)
+
+
+def root_in_use(spark: SparkSession, tables_dir: str) -> str:
+    """The run folder of the model in use: the one that retraining decided
+    on, else that of the best model trained on the current feed."""
+    _, version, _ = store.latest_version(spark, in_use_path(spark, tables_dir))
+    return store.read_json_document(spark, version).first().root if version else train_all(spark, tables_dir)
+
+
 def load_best(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    return store.load_model(spark, f"{train_all(spark, tables_dir)}/models/best")
+    return store.load_model(spark, f"{root_in_use(spark, tables_dir)}/models/best")
 
 
 def with_bands(scored: DataFrame) -> DataFrame:
@@ -449,7 +458,7 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     All models share the fitted preprocessing, so the component columns the
     best model's pipeline adds are the logistic regression's inputs too;
     contributions are Column arithmetic on them, no join."""
-    root = train_all(spark, tables_dir)
+    root = root_in_use(spark, tables_dir)
     lr = store.load_model(spark, _model_path(root, "logistic_regression"))
     best = store.load_model(spark, f"{root}/models/best")
     scored = churn_probability(best, customer_inputs(spark, tables_dir))
