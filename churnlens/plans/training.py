@@ -26,7 +26,7 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -536,37 +536,68 @@ def score_upload_csv(spark: SparkSession, csv_path: str, tables_dir: str,
 
 # ------------------------------------------------------------- end to end
 
-def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled cohort -> imputed, engineered, selected and robustly scaled
-    feature table, with separate target and id tables and the fitted
-    preprocessor (imputer, selector, scaler) saved.
-
-    Every step is fitted on the training split only and applied unchanged
-    to all cohort rows; the churn month (9) never enters the features."""
+def usage_pipeline() -> Pipeline:
+    """Imputation of the 18 usage inputs, features, selection and robust scaling, not fitted yet."""
     from churnlens.operators import features as feats
-    root = run_root(spark, tables_dir)
-    split = split_table(spark, tables_dir)
-    wide = current_wide_table(spark, tables_dir)
-    cohort = split.join(wide, KEY)
-    inputs = [c for c in wide.columns if c != KEY and not c.endswith("_m9")]
-    train = cohort.filter(F.col("split") == "train")
-    imputer = preprocess.MedianImputer(inputs).fit(train)
-    engineered = feats.clean_features(imputer.transform(cohort))
-    feature_cols = [c for c in engineered.columns if c != KEY]
-    engineered = engineered.join(split, KEY)
-    train_eng = engineered.filter(F.col("split") == "train")
-    selector = preprocess.FeatureSelector(feature_cols).fit(train_eng)
-    scaler = preprocess.RobustScaler(selector.kept).fit(train_eng)
-    imputer.save(spark, f"{root}/preprocessor/imputer")
-    selector.save(spark, f"{root}/preprocessor/selector")
-    scaler.save(spark, f"{root}/preprocessor/scaler")
-    table = scaler.transform(engineered.select(KEY, *selector.kept))
-    store.write_table(table, f"{root}/features")
-    store.write_table(engineered.select(KEY, LABEL), f"{root}/target")
-    store.write_table(engineered.select(KEY), f"{root}/customer_ids")
+    from churnlens.operators import ml_stages
+    names = feats.CLEAN_FEATURES
+    return Pipeline(stages=[ml_stages.MedianImputation(INPUTS), ml_stages.UsageFeatures(),
+                            ml_stages.FeatureSelection(names), ml_stages.RobustScaling(names)])
+
+
+def _preprocessed(spark: SparkSession, pipeline: Pipeline, cohort: DataFrame, root: str) -> DataFrame:
+    """Fit a pipeline on the cohort's training rows, save it, and write the features,
+    targets and ids of all rows; returns the features, made by the saved pipeline."""
+    store.save_model(pipeline.fit(cohort.filter(F.col("split") == "train").drop(LABEL, "split")), f"{root}/preprocessor")
+    fitted = store.load_model(spark, f"{root}/preprocessor")
+    store.write_table(fitted.transform(cohort.drop(LABEL, "split")), f"{root}/features")
+    store.write_table(cohort.select(KEY, LABEL), f"{root}/target")
+    store.write_table(cohort.select(KEY), f"{root}/customer_ids")
     return store.read_table(spark, f"{root}/features")
 
 
+def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled cohorts -> imputed, engineered, selected and robustly scaled
+    features, with separate target and id tables and the saved pipeline.
+
+    The usage feed and the wide subscriber table are two cohorts with ids of
+    their own, so each has its pipeline and tables. Every step is fitted on
+    the training split only; the churn month (9) never enters the features.
+    Returns both, told apart by `cohort`; a feature of one is null in the other."""
+    from churnlens.operators import ml_stages
+    from churnlens.plans import wide
+    root = run_root(spark, tables_dir)
+    usage = _preprocessed(spark, usage_pipeline(), model_frame(spark, tables_dir), f"{root}/usage")
+
+    subscribers = wide.prepare_wide_cohort(spark, tables_dir)
+    columns = [c for c in wide.model_feature_columns(subscribers) if c not in (KEY, "customer_value", "high_value", LABEL)]
+    # Of the few ids with several rows, one row counts.
+    rows = subscribers.dropDuplicates([KEY]).select(F.col(KEY).cast("string").alias(KEY), LABEL, *(F.col(c).cast("double").alias(c) for c in columns))
+    split = store.stage_table(spark, lambda: sampling.stratified_split(rows, KEY, LABEL, TEST_SHARE, SEED),
+                              f"{root}/subscribers/{store.input_fingerprint(spark, [tables.table_path(tables_dir, 'subscriber_wide')])}")
+    pipeline = Pipeline(stages=[ml_stages.MedianImputation(columns), ml_stages.FeatureSelection(columns), ml_stages.RobustScaling(columns)])
+    wide_features = _preprocessed(spark, pipeline, split, f"{root}/subscribers")
+    return (usage.withColumn("cohort", F.lit("usage"))
+            .unionByName(wide_features.withColumn("cohort", F.lit("subscribers")), allowMissingColumns=True))
+
+
+def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted scoring requests as scaled features, one row for each request and feature.
+
+    The pipeline is fitted on all customers once for each state of the feed and saved;
+    requests only ever go through the saved one. The table with one column for each
+    feature is written too."""
+    from churnlens.operators import requests as rq
+    root = f"{run_root(spark, tables_dir)}/request_features"
+    if not store.is_done(spark, f"{root}/pipeline"):
+        store.save_model(usage_pipeline().fit(customer_inputs(spark, tables_dir)), f"{root}/pipeline")
+    fitted = store.load_model(spark, f"{root}/pipeline")
+    accepted = rq.validate(rq.one_per_request(tables.scoring_requests(spark, tables_dir))).filter("status = 'accepted'")
+    store.write_table(fitted.transform(rq.model_inputs(accepted).select("request_id", *INPUTS)), f"{root}/table")
+    written = store.read_table(spark, f"{root}/table")
+    return written.unpivot("request_id", fitted.stages[-1].columns, "feature", "value")
+
+
 def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed -> cohort -> split -> models -> evaluation report, each
     stage resumable. Returns the metrics of every model and split."""

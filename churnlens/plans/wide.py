@@ -4,6 +4,7 @@ fitted preprocessing and the high-value cohort."""
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -141,15 +142,26 @@ def robust_scaler_fit(spark: SparkSession, tables_dir: str, save_to: str | None
 
 def pca_components(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
     """Variance explained by each principal component of the imputed,
-    centred features and which are kept to pass 95 percent; the fitted
-    projection is saved."""
-    imputed, cols = imputed_features(spark, tables_dir)
-    model = preprocess.PCA(cols).fit(imputed)
+    centred features and which are kept to pass 95 percent.
+
+    Medians and projection are saved; `projected` applies them to other rows."""
+    wide = _wide(spark, tables_dir)
+    cols = model_feature_columns(wide)
+    imputer = preprocess.MedianImputer(cols).fit(wide)
+    model = preprocess.PCA(cols).fit(imputer.transform(wide.select(*cols)))
     path = save_to or store.run_dir(spark, "pca", tables_dir) + "/state"
+    imputer.save(spark, f"{path}/medians")
     model.save(spark, path)
     return model.table(spark)
 
 
+def projected(spark: SparkSession, rows: DataFrame, state: str) -> DataFrame:
+    """Subscriber rows (test rows or rows to score) on the kept components, with the
+    medians and the projection that pca_components saved at `state`; nothing is fitted."""
+    imputed = preprocess.MedianImputerModel.load(spark, f"{state}/medians").transform(rows)
+    return preprocess.PCAModel.load(spark, state).transform(imputed, keep=[ID])
+
+
 # ------------------------------------------------------------ rename plan
 
 # Keywords that suggest a column's role, by role in reporting order.
@@ -201,6 +213,56 @@ def column_rename_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rename_plan(spark, wide.columns, tables.column_aliases(spark, tables_dir))
 
 
+def distinct_names(renames: list[tuple[str, str]]) -> list[str]:
+    """New column names from (source name, target name): where several columns would share
+    a name, those of them that were renamed keep their source name, until all names differ."""
+    names = [target for _, target in renames]
+    while len(set(names)) < len(names):
+        shared = {n for n, uses in Counter(names).items() if uses > 1}
+        names = [source if name in shared else name for name, (source, _) in zip(names, renames, strict=True)]
+    return names
+
+
+def missing_information(columns: list[str]) -> list[str]:
+    """What later jobs need and a table with these columns lacks."""
+    has_months = "month" in columns or any(c.endswith(("_6", "_m6")) for c in columns)
+    return [need for need, found in (("customer_id", "customer_id" in columns), ("month", has_months)) if not found]
+
+
+def value_counts_by_column(df: DataFrame) -> DataFrame:
+    """position (from 1), filled and distinct_values of every column, exact, in one pass."""
+    # Adding 0.0 turns a negative zero into zero.
+    text = [(F.col(f"`{f.name}`") + 0.0 if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")).cast("string").alias(str(i))
+            for i, f in enumerate(df.schema.fields, 1)]
+    values = df.select(*text).unpivot([], [str(i) for i in range(1, len(text) + 1)], "position", "value")
+    return (values.groupBy("position", "value").agg(F.count("value").alias("rows"))
+            .groupBy(F.col("position").cast("int").alias("position")).agg(F.sum("rows").alias("filled"), F.count("value").alias("distinct_values")))
+
+
+def adapt_raw_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rename the raw wide table's columns by the alias table and write it for later jobs.
+
+    Nothing is written if customer_id or month information is missing; a warning then
+    names it. Returns one row for each column: its old and new name and how many values
+    it holds. The raw table stays as it is."""
+    raw = tables.nan_to_null(spark.read.parquet(tables.table_path(tables_dir, "subscriber_wide")))
+    plan = rename_plan(spark, raw.columns, tables.column_aliases(spark, tables_dir)).orderBy("position").collect()
+    names = distinct_names([(r.source_name, r.target_name) for r in plan])
+    adapted, missing = raw.toDF(*names), missing_information(names)
+    if missing:
+        log.warning("the adapted table is not written, it lacks %s", ", ".join(missing))
+    else:
+        path = target or f"{store.run_dir(spark, 'adapted_wide', tables_dir)}/table"
+        store.write_table(adapted, path)
+        adapted = store.read_table(spark, path)
+    columns = spark.createDataFrame([(i, c, n) for i, (c, n) in enumerate(zip(raw.columns, names, strict=True), 1)],
+                                    "position int, source_name string, column_name string")
+    counts = value_counts_by_column(adapted)
+    return columns.join(counts, "position", "left").select(
+        "position", "source_name", "column_name", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("filled", "distinct_values")),
+        F.lit(not missing).alias("written"))
+
+
 # ----------------------------------------------------------------- cohort
 
 def check_wide_table(wide: DataFrame) -> dict:
@@ -231,7 +293,8 @@ def prepare_wide_cohort(spark: SparkSession, tables_dir: str, target: str | None
     """Validate the wide table, mark high value and churn, write the
     high-value cohort (mobile_number renamed customer_id) and return it."""
     wide = _wide(spark, tables_dir)
-    check_wide_table(wide.drop(*tables.missing_columns(spark, tables_dir, "subscriber_wide")))
+    report = check_wide_table(wide.drop(*tables.missing_columns(spark, tables_dir, "subscriber_wide")))
+    log.info("wide cohort: duplicate ids=%s nulls=%s", report["duplicate_ids"], report["null_counts"])
     source = tables.table_path(tables_dir, "subscriber_wide")
     target = target or store.run_dir(spark, "wide_cohort", tables_dir, store.input_fingerprint(spark, [source]))
     return store.stage_table(spark, lambda: cohort_wide(wide), f"{target}/cohort")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from churnlens.operators import sampling
+from churnlens.operators import features as feats_of
+from churnlens.operators import preprocess, sampling
 from churnlens.plans import training as tr
-from churnlens.sources import store
+from churnlens.sources import store, tables
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,7 @@ def test_train_models_laws_and_reload(spark, tables_dir):
     assert len(best) == 1
     root = tr.run_root(spark, tables_dir)
     frame = tr.model_frame(spark, tables_dir).limit(50)
-    from churnlens.sources import store
+    from churnlens.sources import store, tables
     saved = store.latest(spark, f"{root}/models/random_forest")
     model = PipelineModel.load(saved)
     a = tr.churn_probability(model, frame).select("customer_id", "churn_probability").collect()
@@ -115,7 +116,7 @@ def test_logistic_regression_without_scaling(spark, tables_dir):
     assert {r.split for r in table} == {"train", "test"}
     assert all(r.tn + r.fp + r.fn + r.tp == r.rows for r in table)
     assert all(r.roc_auc > 0.6 for r in table if r.split == "test")
-    from churnlens.sources import store
+    from churnlens.sources import store, tables
     model = store.load_model(spark, f"{tr.run_root(spark, tables_dir)}/unscaled/models/logistic_regression")
     total = sum(c for _, c in tr.contributions(model)) + model.stages[-1].intercept
     scored = model.transform(tr.customer_inputs(spark, tables_dir))
@@ -137,7 +138,7 @@ def test_feature_importance_laws(spark, tables_dir):
 def test_explanations_laws(spark, tables_dir):
     ex = {r.customer_id: r for r in tr.explain_predictions(spark, tables_dir).limit(300).collect()}
     root = tr.run_root(spark, tables_dir)
-    from churnlens.sources import store
+    from churnlens.sources import store, tables
     lr = store.load_model(spark, f"{root}/models/logistic_regression").stages[-1]
     k = len(lr.coefficients)
     for cid, r in ex.items():
@@ -189,15 +190,36 @@ def test_cross_validated_auc_laws(spark, tables_dir):
 
 def test_preprocess_features_no_nulls_and_saved_state(spark, tables_dir):
     feats = tr.preprocess_features(spark, tables_dir)
-    cols = [c for c in feats.columns if c != "customer_id"]
-    assert cols, "no feature kept"
-    nulls = feats.select([F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in cols]).collect()[0]
-    assert all(nulls[c] == 0 for c in cols)
     root = tr.run_root(spark, tables_dir)
-    assert spark.read.parquet(f"{root}/target").count() == feats.count()
-    kept = [r.column_name for r in spark.read.parquet(f"{root}/preprocessor/selector").collect()
-            if r.status == "kept"]
-    assert kept == cols
+    for cohort in ("usage", "subscribers"):
+        rows = feats.where(F.col("cohort") == cohort)
+        fitted = store.load_model(spark, f"{root}/{cohort}/preprocessor")
+        cols = fitted.stages[-1].columns
+        assert cols, "no feature kept"
+        assert not any("_9" in c or "_m9" in c for c in cols)
+        nulls = rows.select([F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in cols]).collect()[0]
+        assert all(nulls[c] == 0 for c in cols)
+        assert rows.count() == store.read_table(spark, f"{root}/{cohort}/target").count() > 0
+
+
+def test_request_features_come_from_the_saved_pipeline(spark, tables_dir):
+    found = tr.request_features(spark, tables_dir)
+    rows = {}
+    for r in found.collect():
+        assert r.value is not None and r.feature not in rows.setdefault(r.request_id, {})
+        rows[r.request_id][r.feature] = r.value
+    assert len({frozenset(r) for r in rows.values()}) == 1
+
+    # Fitted anew by plain operators, then applied to each request on its own.
+    customers = tr.customer_inputs(spark, tables_dir)
+    medians = preprocess.MedianImputer(tr.INPUTS).fit(customers)
+    base = store.materialize(spark, feats_of.clean_features(medians.transform(customers)), "test-features")
+    kept = preprocess.FeatureSelector(feats_of.CLEAN_FEATURES).fit(base).kept
+    scaler = preprocess.RobustScaler(kept).fit(base)
+    some = tables.scoring_requests(spark, tables_dir).where(F.col("request_id").isin(list(rows)[:5])).dropDuplicates(["request_id"])
+    some = some.fillna(0.0, list(tables.OPTIONAL_INPUTS))
+    for r in scaler.transform(feats_of.clean_features(some, "request_id")).collect():
+        assert rows[r.request_id] == pytest.approx({c: r[c] for c in kept})
 
 
 def test_end_to_end_resumes_without_refitting(spark, tables_dir):

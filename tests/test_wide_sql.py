@@ -5,10 +5,12 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from churnlens.operators import preprocess
 from churnlens.plans import wide
-from churnlens.sources import tables
-from tests.oracle import assert_matches_sql, dataset as dataset_dir
+from churnlens.sources import store, tables
+from tests.oracle import assert_matches_sql, dataset as dataset_dir, duck
 
 CASES = [
     (wide.null_counts_wide, wide.NULL_COUNTS_WIDE_SQL),
@@ -109,3 +111,50 @@ def test_column_rename_plan(spark, data_root):
                                 and len(by_src[x.source_name]) == 1 else x.source_name) == expected) > 1)
     missing = "customer_id" not in targets or "month" not in targets
     assert all(r.missing_required == missing for r in rows)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_adapted_table_counts_every_column(spark, data_root, dataset, tmp_path):
+    tables_dir = dataset_dir(data_root, dataset)
+    rows = wide.adapt_raw_table(spark, tables_dir, str(tmp_path / "adapted")).orderBy("position").collect()
+    con = duck(tables_dir)
+    types = dict(con.execute("SELECT column_name, column_type FROM (DESCRIBE subscriber_wide)").fetchall())
+    assert [r.source_name for r in rows] == list(types) and len({r.column_name for r in rows}) == len(rows)
+    for r in rows:
+        known = f"{r.source_name} IS NOT NULL" + (f" AND NOT isnan({r.source_name})" if types[r.source_name] == "DOUBLE" else "")
+        assert con.execute(f"SELECT count(*), count(DISTINCT {r.source_name}) FROM subscriber_wide WHERE {known}").fetchone() == (r.filled, r.distinct_values)
+    written = {r.written for r in rows}
+    assert written == {"customer_id" in [r.column_name for r in rows]}
+    if written == {True}:
+        assert store.read_table(spark, str(tmp_path / "adapted")).columns == [r.column_name for r in rows]
+
+
+def test_names_that_would_clash_stay(spark, tmp_path, data_root):
+    assert wide.distinct_names([("a", "x"), ("b", "x"), ("c", "c")]) == ["a", "b", "c"]
+    # Keeping one name can cause the next clash.
+    assert wide.distinct_names([("a", "x"), ("b", "x"), ("c", "a"), ("x", "x")]) == ["a", "b", "c", "x"]
+    assert wide.distinct_names([("a", "b"), ("b", "a")]) == ["b", "a"]
+    assert wide.missing_information(["a", "calls_m6"]) == ["customer_id"] and wide.missing_information(["customer_id"]) == ["month"]
+
+
+def test_saved_projection_applies_to_other_rows(spark, data_root, tmp_path):
+    tables_dir = dataset_dir(data_root, "odd")
+    state = str(tmp_path / "pca")
+    kept = wide.pca_components(spark, tables_dir, save_to=state).where("kept").collect()
+    rows = tables.subscriber_wide(spark, tables_dir)
+    whole = wide.projected(spark, rows, state)
+    assert whole.columns == ["mobile_number", *(f"pc{r.component}" for r in kept)]
+    for r in kept:
+        assert whole.agg(F.var_samp(f"pc{r.component}")).first()[0] == pytest.approx(r.explained_variance, rel=1e-6)
+    one = rows.orderBy("mobile_number").limit(1)
+    assert wide.projected(spark, one, state).first() in whole.where(F.col("mobile_number") == one.first().mobile_number).collect()
+
+
+def test_saved_figures_load_as_they_were(spark, data_root, tmp_path):
+    tables_dir = dataset_dir(data_root, "odd")
+    rows = tables.subscriber_wide(spark, tables_dir)
+    columns = ["arpu_6", "arpu_7", "total_rech_amt_8"]
+    for name, fitted in (("imputer", preprocess.MedianImputer(columns).fit(rows)), ("scaler", preprocess.RobustScaler(columns).fit(rows)),
+                         ("selector", preprocess.FeatureSelector(columns).fit(rows))):
+        fitted.save(spark, str(tmp_path / name))
+        assert type(fitted).load(spark, str(tmp_path / name)) == fitted
