@@ -87,8 +87,8 @@ def places(counts: DataFrame, shards: int, virtual_nodes: int, headroom: float)
             .agg(F.array_sort(F.collect_list(F.struct("shard", F.coalesce("stay", F.lit(0)).alias("stay")))).alias("used")))
     leaving = (nodes.join(home.groupBy("node").agg(F.sum("over").alias("over")), "node", "left")
                .agg(F.array_sort(F.collect_list(F.struct("node", "shard", F.coalesce("over", F.lit(0)).alias("over")))).alias("nodes")))
-    # Both have one row.
-    entries = leaving.join(used, F.lit(True)).select(
+    # Both have one row, which becomes one.
+    entries = leaving.unionByName(used, allowMissingColumns=True).agg(F.first("nodes", True).alias("nodes"), F.first("used", True).alias("used")).select(
         F.inline(walk(F.col("nodes"), F.transform("used", lambda u: u["stay"]), capacity)))
 
     # Rows on the way are numbered by node and cell; cut that line wherever a cell or an entry begins.
