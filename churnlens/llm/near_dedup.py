@@ -1,17 +1,17 @@
 """Near-duplicate documents by ProbMinHash over weighted five-word shingles.
 
-Each shingle of a text sends arrivals at a rate equal to its weight, the number
-of times it occurs; each arrival falls into a random register, which keeps its
-first visitor. A shingle stops once its next arrival comes after every register
-of the text is taken. Two texts agree in a register with a chance equal to
-their probability Jaccard similarity. Bands of registers then name candidates,
-and the whole shingle sets decide.
+Each shingle of a text sends arrivals at a rate equal to its weight; each arrival
+falls into a random register, which keeps its first visitor. A shingle stops once
+its next arrival comes after every register of the text is taken. Two texts agree in
+a register with a chance equal to their probability Jaccard similarity. Links are
+defined on sets, so every distinct shingle weighs one here, and that chance is the
+share of common shingles. Bands of registers then name candidates, and the whole
+shingle sets decide. Texts of similarity 0.8 share a band with a chance of 0.9996.
 
 Texts of equal words form a class, and one document stands for it. In a bucket
-of candidates all are compared with one centre instead of with each other.
-Buckets only spare work: they miss texts that share most shingles but repeat them
-differently often. So all texts not connected through centres are compared wherever
-they share one of their rarest shingles, and no link between groups is lost.
+of candidates all are compared with one centre instead of with each other. Where a
+bucket then still holds several groups, its texts are compared wherever they
+share one of their rarest shingles, so no link between them is lost.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ HASH_BITS = 44
 COUNTERS, COUNTERS_A_ROW = 1 << 20, 256
 
 
-def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, hash and number of occurrences of each text's distinct shingles, in order.
+def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of each text's distinct shingles, in order.
     A text of one to four words has one shingle, all its words."""
     n = np.diff(bounds)
     each = np.where(n >= SHINGLE, n - SHINGLE + 1, np.minimum(n, 1))
@@ -45,10 +45,8 @@ def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     start = blocks.ranges(bounds[:-1], each)
     found = repeats.Fingerprints(codes)(start, start + np.minimum(SHINGLE, n[text]))
     key = np.sort(text.astype(np.uint64) << np.uint64(HASH_BITS) | found >> np.uint64(64 - HASH_BITS))
-    heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-    weight = np.diff(np.r_[heads, len(key)])
-    key = key[heads]
-    return (key >> np.uint64(HASH_BITS)).astype(np.int64), key & np.uint64((1 << HASH_BITS) - 1), weight
+    key = key[np.r_[True, key[1:] != key[:-1]][:len(key)]]
+    return (key >> np.uint64(HASH_BITS)).astype(np.int64), key & np.uint64((1 << HASH_BITS) - 1)
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
@@ -74,8 +72,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in blocks.by_size(batches, "text", repeats.BLOCK_BYTES):
             codes, bounds = word_codes(batch.column("text"))
-            text, shingle, weight = shingles(codes, bounds)
-            registers = signatures(text, shingle, weight, batch.num_rows).reshape(-1, BANDS, ROWS)
+            text, shingle = shingles(codes, bounds)
+            registers = signatures(text, shingle, np.ones(len(text)), batch.num_rows).reshape(-1, BANDS, ROWS)
             band = np.zeros(registers.shape[:2], np.uint64)
             for i in range(ROWS):
                 band = blocks.mix(band * repeats.BASE + registers[:, :, i])
@@ -156,7 +154,7 @@ def with_component(members: DataFrame, group: DataFrame) -> DataFrame:
 def join_groups(sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
     """Connect what belongs together but is not connected through a bucket's centre.
 
-    sets: all documents to connect; group: node and component as found so far.
+    sets: the documents to connect; group: node and component as found so far.
     Documents meet again where they share a rare shingle. There, documents
     outside the main group are compared with all that are in
     other groups. If that is much, as in a large group whose members differ a little
@@ -214,7 +212,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "shingles")
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     group = components(similar(pairs, sets, similarity))
-    group = join_groups(sets, group, similarity)
+    several = with_component(members, group).groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = members.join(several, ["band", "hash"], "left_semi").select("doc_id").distinct()
+    group = join_groups(store.materialize(spark, sets.join(apart, "doc_id", "left_semi"), "apart"), group, similarity)
     group = group.select(F.col("node").alias("class_id"), "component")
     return (ids.select("doc_id").join(own, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .join(group, "class_id", "left").select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))
