@@ -196,13 +196,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
 
     Letter case and white space don't matter. Documents are linked if at least
     `similarity` of the five-word shingles in either are in both. A null text,
-    or one without words, is linked with nothing. The key is a unique, non-null integer.
+    or one without words, is linked with nothing. The key is a unique integer; repeated
+    rows are returned as often as they occur, and a null key has no group.
     """
     spark = docs.sparkSession
     ids = docs.select(F.col(key).cast("long").alias("doc_id"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
     sketch = store.materialize(spark, sketches(ids), "sketches")
     classes = sketch.groupBy("content").agg(F.min("doc_id").alias("class_id"))
-    own = store.materialize(spark, sketch.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id"), "classes")
+    own = store.materialize(spark, sketch.select("doc_id", "content").join(classes, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "classes")
 
     # Buckets of two classes or more; the smallest document of a bucket is its centre.
     members = (sketch.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")

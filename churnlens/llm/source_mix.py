@@ -94,28 +94,28 @@ def mix(df: DataFrame, weights: Mapping[tuple, float], domain, budget_share: flo
     for k, tokens in supply.items():
         epochs = min(max_epochs, int((given[k] + 1e-6) // tokens)) if tokens else 1
         plan.append((*k, epochs, int(round(given[k] - epochs * tokens)) if tokens else 0))
-    names = ["__domain", "__lang", "__source", "full", "rest"]
-    kinds = "__domain string, __lang string, __source string, full int, rest bigint"
+    names = ["__domain", "__lang", "__source", "__full", "__rest"]
+    kinds = "__domain string, __lang string, __source string, __full int, __rest bigint"
     plan_rows = F.broadcast(spark.createDataFrame(plan, kinds))
 
     # Where the last, partial epoch ends: first the bucket of the seeded order, then the row in that bucket.
-    order = lambda id_: F.xxhash64(id_, F.lit(seed), F.col("full"))
-    last = measured.join(plan_rows, leaf).where("rest > 0").withColumn("order", order(F.col("id")))
+    order = lambda id_: F.xxhash64(id_, F.lit(seed), F.col("__full"))
+    last = measured.join(plan_rows, leaf).where("__rest > 0").withColumn("order", order(F.col("id")))
     bucket = F.shiftright("order", 64 - BUCKET_BITS)
-    sums = last.groupBy(*leaf, "rest", bucket.alias("bucket")).agg(F.sum("tokens").alias("tokens"))
+    sums = last.groupBy(*leaf, "__rest", bucket.alias("bucket")).agg(F.sum("tokens").alias("tokens"))
     upto = F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("bucket"))
-    edge = (sums.withColumn("before", upto - F.col("tokens")).where(F.col("before") <= F.col("rest"))
+    edge = (sums.withColumn("before", upto - F.col("tokens")).where(F.col("before") <= F.col("__rest"))
             .groupBy(*leaf).agg(F.max("bucket").alias("edge"), F.max("before").alias("before")))
     within = (last.withColumn("bucket", bucket).join(F.broadcast(edge), leaf).where("bucket = edge")
-              .groupBy(*leaf, "rest", "before", "order").agg(F.sum("tokens").alias("tokens"))
+              .groupBy(*leaf, "__rest", "before", "order").agg(F.sum("tokens").alias("tokens"))
               .withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("order"))))
-    ends = {tuple(r[:3]): r[3] for r in within.where(F.col("upto") > F.col("rest")).groupBy(*leaf).agg(F.min("order")).collect()}
-    cuts = spark.createDataFrame([(*p, ends.get(p[:3], 2**63 - 1 if p[4] > 0 else -2**63)) for p in plan], kinds + ", `end` bigint")
+    ends = {tuple(r[:3]): r[3] for r in within.where(F.col("upto") > F.col("__rest")).groupBy(*leaf).agg(F.min("order")).collect()}
+    cuts = spark.createDataFrame([(*p, ends.get(p[:3], 2**63 - 1 if p[4] > 0 else -2**63)) for p in plan], kinds + ", __end bigint")
 
-    taken = F.col("full") + (order(F.xxhash64(F.col(key))) < F.col("end")).cast("int")
+    taken = F.col("__full") + (order(F.xxhash64(F.col(key))) < F.col("__end")).cast("int")
     return (rows.join(F.broadcast(cuts), leaf).withColumn("__taken", taken).where("__taken > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__taken") - 1)))
-            .drop(*names, "end", "__taken"))
+            .drop(*names, "__end", "__taken"))
 
 
 def corpus_domain():
