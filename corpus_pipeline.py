@@ -21,22 +21,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts without letters go, and those without a language of their own that lie
     between two. If no document has a language, there is none to fill in.
     """
-    found = language_id.with_language(docs, language_id.fit(docs))
+    # The classifier adds columns, which must not replace any of the documents'.
+    own = {c: f"{c}__own" for c in docs.columns if c in ("lang_pred", "score", "ambiguous")}
+    found = language_id.with_language(docs.withColumnsRenamed(own), language_id.fit(docs))
     told = found.where((F.col("score") > 0) & (F.col("lang").isNotNull() | ~F.col("ambiguous")))
-    return told.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))).select(*docs.columns)
+    told = told.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))))
+    return told.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates. A document without an id stays."""
+    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that repeat from an earlier document. A character that a cut splits goes as a whole."""
+    """Cut passages that repeat from an earlier document. A character that a cut splits goes as a
+    whole. If there is a column n_chars, it follows."""
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(F.make_valid_utf8(text), "�", ""))
-    return (suffix_dedup.without_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    own = {c: f"{c}__own" for c in docs.columns if c in ("kept", "n_bytes", "n_removed", "n_spans")}
+    cut = suffix_dedup.without_repeats(docs.withColumnsRenamed(own)).withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
