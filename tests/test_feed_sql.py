@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.plans import feed
+from churnlens.plans import feed, returning
 from churnlens.sources import tables
 from tests.oracle import assert_matches_sql, dataset as dataset_dir
 
@@ -72,3 +72,23 @@ def test_small_batch_leaves_other_parts_unwritten(spark, data_root, tmp_path):
     new = {(r.customer_id, r.month): r for r in table.read().collect()}
     assert len(new) == len(rows) + 1 and sum(new[k] != rows[k] for k in rows) == 1
     assert table.merge(batch).isEmpty() and table.folders() == after
+
+
+def test_returning_customers_without_reading_old_deliveries(spark, data_root, tmp_path):
+    tables_dir = dataset_dir(data_root, "sf0.01")
+    rows = tables.read_table(spark, tables_dir, "subscriber_months").where("month IN (6, 7, 8, 9)").select("month", "customer_id").distinct().collect()
+    active = {m: {r.customer_id for r in rows if r.month == m} for m in tables.MONTHS}
+    expected = {(a, b): (len(active[a]), len(active[b]), len(active[a] & active[b])) for a in active for b in active if a < b}
+    target = str(tmp_path / "summaries")
+    for _ in range(2):  # the second time only the newest delivery is read
+        found = {tuple(r)[:2]: tuple(r)[2:] for r in returning.returning_customers_approx(spark, tables_dir, target).collect()}
+        assert found == expected
+    assert returning.summaries(spark, target).groupBy("delivery", "month").count().where("count > 1").select("delivery").distinct().count() == 1
+
+
+def test_estimates_beyond_the_sketch_size(spark, tmp_path):
+    rows = spark.range(60_000).select(F.col("id").cast("string").alias("customer_id"), F.explode(F.when(F.col("id") % 4 == 0, F.array(F.lit(6), F.lit(7))).otherwise(F.array(F.lit(6)))).alias("month"))
+    returning.add_deliveries(spark, rows.withColumn("delivery", F.lit("2026-07")), str(tmp_path))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in returning.returning_customers(spark, str(tmp_path)).collect()}
+    assert len(found) == 6 and found[8, 9] == (0, 0, 0)
+    assert all(abs(a - b) < 0.05 * 60_000 for a, b in zip(found[6, 7], (60_000, 15_000, 15_000)))
