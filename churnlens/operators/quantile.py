@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 BINS = 1024
 MAX_EXACT = 1024
-#: Values beyond it, infinite ones too, count as it: so the width of any range is a finite number.
+#: Values beyond it count as infinite, and as it while ranges narrow: so the width of any range is a finite number.
 LARGEST = 8e307
 #: The smallest positive double, so that no bucket has a width of 0.
 LEAST_WIDTH = 5e-324
@@ -67,8 +67,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], weigh
                 out[(c, p)] = None
                 continue
             position, low, high = _ranks(p, totals[i])
-            v0, v1 = found[(i, low)], found[(i, high)]
-            out[(c, p)] = v0 + (position - low) * (v1 - v0)
+            v0, v1 = (math.copysign(math.inf, v) if abs(v) >= LARGEST else v for v in (found[(i, low)], found[(i, high)]))
+            out[(c, p)] = v0 if v0 == v1 or position == low or math.isinf(v0) else v0 + (position - low) * (v1 - v0)
     return out
 
 

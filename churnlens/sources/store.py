@@ -3,12 +3,11 @@ them back.
 
 Outputs go under one shared folder: the session setting
 `churnlens.output.dir` if given, else a `churnlens` folder inside the
-cluster's checkpoint folder (`spark.checkpoint.dir`), else one inside the
-SQL warehouse folder (`spark.sql.warehouse.dir`). All of these name storage
-every executor can reach on a cluster (HDFS, object store, shared volume);
-the library never picks a machine-local temporary folder itself.
+cluster's checkpoint folder (`spark.checkpoint.dir`); one of them must name
+storage that every executor can reach (HDFS, object store, shared volume). Only
+a session on one machine falls back to the SQL warehouse folder.
 
-Writes never replace or delete anything: every write goes to a fresh
+Writes never replace anything: every write goes to a fresh
 `attempt=<time>-<id>` folder below its logical location (with Spark's
 `errorifexists` mode), and readers take the newest attempt that finished,
 i.e. that has Spark's `_SUCCESS` marker (or, for saved ML models, the
@@ -35,6 +34,8 @@ def output_root(spark: SparkSession) -> str:
     if not ckpt:
         ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set churnlens.output.dir or spark.checkpoint.dir to a folder that all executors reach")
         ckpt = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(ckpt, "churnlens")
 
@@ -120,7 +121,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to a fresh folder under the output root and read it
     back: later branches of a plan read the written rows instead of
     recomputing the whole lineage, and the lineage is cut."""
-    return spark.read.parquet(write_table(df, os.path.join(output_root(spark), "materialized", name)))
+    folder = write_table(df, os.path.join(output_root(spark), "materialized", name))
+    _intermediate.append(folder)
+    return spark.read.parquet(folder)
+
+
+# Folders that materialize() has written in this process.
+_intermediate: list[str] = []
+
+
+def remove_intermediate_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables that jobs of this process have written, and return
+    how many. Call it when their results are written or collected: a result that isn't
+    yet may still read them."""
+    removed = 0
+    while _intermediate:
+        fs, path = _fs(spark, _intermediate.pop())
+        removed += bool(fs.delete(path, True))
+    return removed
 
 
 def write_json_document(spark: SparkSession, df: DataFrame, path: str) -> str:

@@ -58,3 +58,10 @@ def test_thresholds_hold_no_column_in_one_task(spark):
     plan = segment.high_value_long(rows)._jdf.queryExecution().toString()
     assert "percentile" not in plan
     assert segment.high_value_long(rows).where("high_value = 1").count() == 150
+
+
+def test_infinite_values_give_infinite_quantiles(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(-inf,), (1.0,), (2.0,), (3.0,), (inf,), (inf,), (inf,)], "x double")
+    found = exact_quantiles(df, ["x"], [0.0, 1 / 6, 0.5, 0.6, 1.0])
+    assert [found["x", p] for p in (0.0, 1 / 6, 0.5, 0.6, 1.0)] == [-inf, 1.0, 3.0, inf, inf]

@@ -38,3 +38,13 @@ def test_versions_are_never_reused(spark, tmp_path):
     os.makedirs(os.path.join(base, "v=2"))  # a version whose write never finished
     n, path, highest = store.latest_version(spark, base)
     assert (n, highest) == (1, 2) and path.endswith("v=1")
+
+
+def test_intermediate_tables_are_removed_on_request(spark):
+    store.remove_intermediate_tables(spark)
+    kept = store.write_table(spark.range(3), f"{store.output_root(spark)}/kept")
+    made = [store.materialize(spark, spark.range(n), "numbers") for n in (1, 2)]
+    assert [t.count() for t in made] == [1, 2]
+    folders = list(store._intermediate)
+    assert store.remove_intermediate_tables(spark) == 2 and store.remove_intermediate_tables(spark) == 0
+    assert not any(store.exists(spark, f) for f in folders) and spark.read.parquet(kept).count() == 3
