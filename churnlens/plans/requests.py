@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.operators import requests as rq
+from churnlens.operators.as_of import last_known
 from churnlens.sources import tables
 
 
@@ -33,6 +37,42 @@ def magnitude_top_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select("request_id", "customer_id", rq.magnitude_top_factors(v).alias("top_factors"))
 
 
+@F.arrow_udf(T.StringType())
+def _compatible(text: pa.Array) -> pa.Array:
+    return pc.utf8_trim_whitespace(pc.utf8_normalize(text, "NFKC"))
+
+
+def same_customer(customer_id: str) -> Column:
+    """A customer id as it is compared: in Unicode's compatible form (full-width digits are
+    digits), without outer white space, in capitals."""
+    return F.upper(_compatible(F.col(customer_id)))
+
+
+def complete_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """Requests with their missing inputs filled from what the usage feed knew at the time.
+
+    An input that was sent stays; one that nothing was known of stays null. Adds
+    filled_inputs and complete (nothing but data usage is missing)."""
+    inputs, measures = list(tables.REQUEST_INPUTS), list(tables.REQUEST_MEASURES)
+    months = sorted({int(c[-1]) for c in inputs})
+    asked = requests.select("request_id", same_customer("customer_id").alias("customer"), F.col("requested_at").alias("at"), F.explode(F.array_compact(F.array(*(
+        F.when(F.greatest(*(F.col(f"{m}_m{k}").isNull() for m in measures)), k) for k in months)))).alias("month"))
+    history = feed.where(F.col("month").isin(months)).select(
+        same_customer("customer_id").alias("customer"), "month", F.col("loaded_at").alias("at"), *(F.col(m).cast("double").alias(m) for m in measures))
+    known = last_known(asked, history, ["customer", "month"], "at", measures)
+    known = known.groupBy("request_id").agg(*(F.max(F.when(F.col("month") == k, F.col(m))).alias(f"known_{m}_m{k}") for m in measures for k in months))
+    filled = requests.join(known, "request_id", "left")
+    count = sum(F.when(F.col(c).isNull() & F.col(f"known_{c}").isNotNull(), 1).otherwise(0) for c in inputs)
+    filled = filled.withColumn("filled_inputs", count.cast("int")).withColumns({c: F.coalesce(c, f"known_{c}") for c in inputs})
+    lacking = F.greatest(*(F.col(c).isNull() for c in tables.REQUIRED_INPUTS))
+    return filled.select("request_id", "customer_id", *inputs, "filled_inputs", (~lacking).alias("complete"))
+
+
+def complete_scoring_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests completed from the customers' usage, so that they can be scored."""
+    return complete_requests(_requests(spark, tables_dir), tables.subscriber_months(spark, tables_dir))
+
+
 # ------------------------------------------------------------ oracle SQL
 
 def _clean(c):
