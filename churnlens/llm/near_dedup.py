@@ -34,6 +34,8 @@ REGISTERS = BANDS * ROWS
 HASH_BITS = 44
 #: Counters of shingles, all in one broadcast array, and how many of them make a row when tasks add theirs up.
 COUNTERS, COUNTERS_A_ROW = 1 << 20, 256
+#: Bits to mark documents with.
+MOST_MARKS = 1 << 27
 
 
 def shingles(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +89,21 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, content bigint, bands array<bigint>, shingles array<int>")
 
 
+def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in `ids`, and a few others, without an exchange of rows.
+
+    The ids are marked in bitmaps, which take 64 bits an id and 16 MB at most; once those
+    are full, more and more other rows pass."""
+    bits = 1 << min(MOST_MARKS.bit_length() - 1, (64 * ids.count()).bit_length())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    maps = ids.select(place.alias("__place")).groupBy(F.bitmap_bucket_number("__place").alias("__map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__place")).alias("__marks"))
+    at = F.bitmap_bit_position("__place")
+    byte = F.conv(F.hex(F.substring("__marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("__place", place).withColumn("__map", F.bitmap_bucket_number("__place"))
+            .join(F.broadcast(maps), "__map").where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets are at least so similar."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s{name}"))
@@ -210,7 +227,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
                .select("doc_id", F.posexplode("bands").alias("band", "hash")))
     buckets = members.groupBy("band", "hash").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = store.materialize(spark, members.join(buckets, ["band", "hash"]), "buckets")
-    sets = store.materialize(spark, sketch.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
+    sets = store.materialize(spark, among(sketch.select("doc_id", "shingles"), members.select("doc_id").distinct()), "shingles")
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     group = components(similar(pairs, sets, similarity))
     several = with_component(members, group).groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")

@@ -108,3 +108,12 @@ def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 99), (100, 99)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {i: 0 for i in range(41)} | {99: 99, 100: 99}
+
+
+def test_marked_rows_pass(spark, monkeypatch):
+    rows, ids = spark.range(5000).withColumnRenamed("id", "doc_id"), spark.range(0, 5000, 50).withColumnRenamed("id", "doc_id")
+    found = {r.doc_id for r in near_dedup.among(rows, ids).collect()}
+    assert found >= set(range(0, 5000, 50)) and len(found) < 300
+    assert near_dedup.among(rows, ids.limit(0)).count() == 0
+    monkeypatch.setattr(near_dedup, "MOST_MARKS", 128)  # full bitmaps let others pass, but lose none
+    assert {r.doc_id for r in near_dedup.among(rows, ids).collect()} >= set(range(0, 5000, 50))
