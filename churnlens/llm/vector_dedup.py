@@ -21,13 +21,16 @@ from churnlens.llm.components import components
 from churnlens.sources import store
 
 COSINE = 0.9
-#: Width of a step, for vectors of length 1.
-STEP = 1.0
+#: Width of a step, for vectors of length 1. About 2 takes the fewest tables.
+STEP = 2.0
 #: Vectors in a comparison block; a larger bucket is compared block by block.
-BLOCK = 2048
-#: Unrelated vectors that a bucket holds on average, at most.
-STRANGERS = 256
-PART_ROWS = 50_000
+BLOCK = 32_768
+#: Unrelated vectors that a bucket holds on average, at most. Every table moves all
+#: vectors once, so buckets are as large as matrix products compare with ease.
+STRANGERS = 8192
+PART_ROWS = 20_000
+#: Products of two vectors held at once.
+PRODUCTS = 1 << 22
 
 
 def agreement(distance: float) -> float:
@@ -39,17 +42,22 @@ def agreement(distance: float) -> float:
 def tables_for(n: int, cosine: float, recall: float) -> tuple[int, int]:
     """Number of tables and of projections in each, for n vectors."""
     far, near = agreement(math.sqrt(2)), agreement(math.sqrt(2 - 2 * cosine))
-    projections = max(4, math.ceil(math.log(max(n, 1) / STRANGERS) / -math.log(far))) if n > STRANGERS else 4
+    projections = max(1, math.ceil(math.log(max(n, 1) / STRANGERS) / -math.log(far)))
     return math.ceil(math.log(1 - recall) / math.log(1 - near ** projections)), projections
 
 
+def unit_vectors(column, length) -> np.ndarray:
+    """The vectors of an Arrow list column, divided by their lengths in double precision."""
+    return vectors.matrix(column).astype(np.float64) / length.to_numpy()[:, None]
+
+
 def hashed(df: DataFrame, tables: int, projections: int, dim: int, seed: int = 5) -> DataFrame:
     """Adds codes: the bucket of each vector in every table."""
     def run(batches):
         rng = np.random.default_rng(seed)
         directions, shifts = rng.normal(size=(dim, tables * projections)), rng.uniform(0, STEP, tables * projections)
         for batch in batches:
-            v = vectors.matrix(batch.column("vector"))
+            v = unit_vectors(batch.column("vector"), batch.column("length"))
             steps = np.floor((v @ directions + shifts) / STEP).astype(np.int64).astype(np.uint64).reshape(-1, tables, projections)
             code = np.zeros(steps.shape[:2], np.uint64)
             for i in range(projections):
@@ -58,7 +66,7 @@ def hashed(df: DataFrame, tables: int, projections: int, dim: int, seed: int = 5
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(np.arange(len(v) + 1) * tables, pa.int32()), code)],
                                              [*batch.schema.names, "codes"])
 
-    return df.mapInArrow(run, "vec_id bigint, copies bigint, vector array<double>, codes array<int>")
+    return df.mapInArrow(run, f"vec_id bigint, copies bigint, vector {df.schema['vector'].dataType.simpleString()}, length double, codes array<int>")
 
 
 def linked(v: np.ndarray, codes: np.ndarray, table: int, side: np.ndarray, cosine: float):
@@ -67,8 +75,9 @@ def linked(v: np.ndarray, codes: np.ndarray, table: int, side: np.ndarray, cosin
     first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
     alone = not len(second)
     second = first if alone else second
-    for at in range(0, len(first), 256):
-        rows = first[at:at + 256]
+    step = max(1, PRODUCTS // max(len(second), 1))
+    for at in range(0, len(first), step):
+        rows = first[at:at + step]
         i, j = np.nonzero(v[rows] @ v[second].T >= cosine)
         i, j = rows[i], second[j]
         if alone:
@@ -84,7 +93,7 @@ def compare(cosine: float):
         table = table.combine_chunks().sort_by([("table", "ascending"), ("code", "ascending"), ("low", "ascending"), ("high", "ascending")])
         unit = np.stack([table[c].to_numpy().astype(np.int64) for c in ("table", "code", "low", "high")], 1)
         ids, copies, own = (table[c].to_numpy() for c in ("vec_id", "copies", "own"))
-        v = vectors.matrix(table["vector"].combine_chunks())
+        v = unit_vectors(table["vector"].combine_chunks(), table["length"])
         codes = vectors.matrix(table["codes"].combine_chunks())
         cuts = np.r_[0, np.flatnonzero((unit[1:] != unit[:-1]).any(1)) + 1, len(ids)]
         counts, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -122,9 +131,11 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     valid = vectors.usable(df, key, vector)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     own = store.materialize(spark, valid.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vector-classes")
-    unit = own.select(F.col("first").alias("vec_id"), "copies", F.transform("vector", lambda x: x / length).alias("vector"))
+    # Single-precision vectors travel as such, which loses nothing.
+    kind = "array<float>" if df.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    plain = own.select(F.col("first").alias("vec_id"), "copies", F.col("vector").cast(kind).alias("vector"), length.alias("length"))
     tables, projections = tables_for(own.count(), cosine, recall)
-    coded = store.materialize(spark, hashed(unit, tables, projections, vectors.dimension(own)), "vector-codes")
+    coded = store.materialize(spark, hashed(plain, tables, projections, vectors.dimension(own)), "vector-codes")
 
     # Buckets beyond one block become units of two blocks each.
     sizes = coded.select(F.posexplode("codes").alias("table", "code")).groupBy("table", "code").count().where("count > 1")
@@ -133,7 +144,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     units = (coded.select("*", F.posexplode("codes").alias("table", "code")).join(sizes, ["table", "code"])
              .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("vec_id", "copies", "vector", "codes", "table", "code", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+             .select("vec_id", "copies", "vector", "length", "codes", "table", "code", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
              .withColumn("part", F.pmod(F.xxhash64("table", "code", "low", "high"), F.lit(parts))))
     found = store.materialize(spark, units.groupBy("part").applyInArrow(compare(cosine), "vec_id bigint, n bigint, other bigint"), "vector-links")
     counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("n"))

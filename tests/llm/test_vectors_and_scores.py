@@ -41,6 +41,14 @@ def test_vector_links_and_groups(vectors, monkeypatch):
     assert vector_dedup.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_vectors_travel_to_few_tables():
+    """Each table of buckets moves all vectors, so their number sets what a large run takes of the disk."""
+    for n, most in ((600_000, 12), (15_000_000, 35)):
+        tables, projections = vector_dedup.tables_for(n, 0.9, 0.98)
+        near = vector_dedup.agreement(math.sqrt(0.2)) ** projections
+        assert tables <= most and 1 - (1 - near) ** tables >= 0.98
+
+
 def test_vector_search_recall(vectors):
     _, ids, v = usable(vectors)
     found = vector_search.search(vectors, F.col("vec_id") % 7 == 0, k=10).collect()
