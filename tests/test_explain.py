@@ -75,3 +75,34 @@ def test_contributions_are_shapley_values(spark, tmp_path, kind):
         expected = sum(brute_force(tree, x[r.id]) for tree in trees)
         found = dict(r.contributions)
         assert [found[n] for n in names] == pytest.approx(list(expected), abs=1e-9)
+
+
+def grown(rng, depth, features):
+    """A made-up full tree of the given depth with random splits."""
+    nodes = []
+
+    def add(level, weight):
+        at = len(nodes)
+        nodes.append([-1, 0.0, -1, -1, weight, rng.normal()])
+        if level < depth:
+            share = rng.uniform(0.2, 0.8)
+            nodes[at][:4] = rng.integers(features), rng.normal(), add(level + 1, weight * share), add(level + 1, weight * (1 - share))
+        return at
+
+    add(0, 1000.0)
+    return shapley.Tree(*map(np.array, zip(*nodes)))
+
+
+def test_integrals_of_a_tree_do_not_grow_with_its_rows(monkeypatch):
+    rng = np.random.default_rng(3)
+    tree, taken = grown(rng, 8, 6), []
+    contributions = shapley.Tree._contributions
+    monkeypatch.setattr(shapley.Tree, "_contributions", lambda *a: taken.append(1) or contributions(*a))
+    x = rng.normal(size=(20_000, 6))
+    few, many = np.zeros((5, 6)), np.zeros(x.shape)
+    tree.add_contributions(x[:5], few)
+    once = len(taken)
+    tree.add_contributions(x, many)
+    assert len(taken) == 2 * once and 1 < once < 2 ** 8
+    assert many[:5] == pytest.approx(few)
+    assert few == pytest.approx(np.array([brute_force(tree, row) for row in x[:5]]), abs=1e-9)
