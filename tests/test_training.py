@@ -251,3 +251,8 @@ def test_score_upload_csv(spark, tables_dir, tmp_path):
     bad.write_text("id,x\n1,2\n")
     with pytest.raises(ValueError):
         tr.score_upload_csv(spark, str(bad), tables_dir)
+
+
+def test_forest_remembers_the_nodes_of_its_rows():
+    forest = tr.estimators(10.0)["random_forest"]
+    assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (100, 10, 2)
