@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product with randomly rotated one-bit codes.
 
-After a random rotation, a vector is kept as one sign bit for each dimension,
-its length and how well the signs point its way. With a query cut into a few
-bit planes, the inner product follows from bit counts, with a known error. Only
+After a random rotation, a vector is coded as one sign bit for each dimension and
+a scale. What this leaves of the vector is coded in the same way again, a few times.
+The inner product with a query follows from the codes, with a known error. Only
 vectors whose upper bound reaches the best ones found so far are scored exactly.
 Queries and vectors meet in blocks: every block of the one with every block of
 the other.
@@ -21,8 +21,8 @@ from churnlens.llm import vectors
 
 NEIGHBOURS = 20
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 4096
-#: Bits of a query's components, and standard errors that a bound allows for.
-PLANES, SIGMAS = 6, 3.0
+#: One-bit codes of each vector, and standard errors that a bound allows for.
+CODES, SIGMAS = 4, 3.0
 SLICE = 64
 
 
@@ -30,39 +30,24 @@ def rotation(dim: int, seed: int = 9) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(dim, dim)))[0]
 
 
-def bits(signs: np.ndarray) -> np.ndarray:
-    """Rows of booleans as rows of 64-bit words."""
-    spare = -signs.shape[1] % 64
-    return np.packbits(np.pad(signs, ((0, 0), (0, spare))), axis=1).view(np.uint64)
-
-
 class OneBitIndex:
-    """Codes of some vectors; estimates inner products with queries, and their error."""
+    """Some vectors as their codes give them; estimates inner products with queries, and their error."""
 
     def __init__(self, v: np.ndarray, turn: np.ndarray):
         turned = v @ turn
-        self.dim = v.shape[1]
-        self.codes = bits(turned > 0)
-        self.ones = np.bitwise_count(self.codes).sum(1)
-        length = np.linalg.norm(v, axis=1)
-        straight = np.abs(turned).sum(1) / (math.sqrt(self.dim) * length)
-        self.scale = length / (straight * math.sqrt(self.dim))
-        self.error = length * np.sqrt(np.maximum(1 - straight ** 2, 0)) / straight / math.sqrt(max(self.dim - 1, 1))
+        rest = turned.copy()
+        for _ in range(CODES):
+            rest -= np.where(rest > 0, 1.0, -1.0) * np.abs(rest).mean(1, keepdims=True)
+        coded = turned - rest
+        # At this length, a code's product with its own vector is exact; what is off is at right angles to it.
+        square = (turned ** 2).sum(1)
+        self.coded = coded * (square / (coded * turned).sum(1))[:, None]
+        off = np.maximum((self.coded ** 2).sum(1) - square, 0)
+        self.error = SIGMAS * np.sqrt(off / max(v.shape[1] - 1, 1)) + 1e-9 * np.sqrt(square)
 
     def estimate(self, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Queries (rotated) x vectors: estimated inner product and its bound."""
-        low = turned.min(1, keepdims=True)
-        step = np.maximum((turned.max(1, keepdims=True) - low) / (2 ** PLANES - 1), 1e-300)
-        level = np.rint((turned - low) / step).astype(np.int64)
-        counted = np.zeros((len(turned), len(self.codes)), np.float64)
-        for plane in range(PLANES):
-            words = bits((level >> plane & 1).astype(bool))
-            for w in range(words.shape[1]):
-                counted += np.bitwise_count(words[:, w, None] & self.codes[None, :, w]) * float(1 << plane)
-        positive = low * self.ones + step * counted
-        total = low * self.dim + step * level.sum(1, keepdims=True)
-        rounding = step * math.sqrt(self.dim / 12) * self.scale
-        return (2 * positive - total) * self.scale, SIGMAS * (np.linalg.norm(turned, axis=1)[:, None] * self.error + rounding)
+        return turned @ self.coded.T, np.linalg.norm(turned, axis=1)[:, None] * self.error
 
 
 def nearest(query_ids, queries, ids, v, turn, k: int):

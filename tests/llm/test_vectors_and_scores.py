@@ -65,6 +65,17 @@ def test_vector_search_recall(vectors):
     assert vector_search.search(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_codes_leave_few_vectors_to_score():
+    # Made-up vectors in all directions, among which the nearest ones stand out least.
+    rng = np.random.default_rng(8)
+    v, q = rng.normal(size=(4000, 64)), rng.normal(size=(50, 64))
+    turn = vector_search.rotation(64)
+    estimate, bound = vector_search.OneBitIndex(v, turn).estimate(q @ turn)
+    score = q @ v.T
+    assert (np.abs(estimate - score) <= bound).mean() > 0.99
+    assert (estimate + bound >= np.sort(score, axis=1)[:, -20:-19]).mean() < 0.05
+
+
 def test_language_model(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
     fold = {r.doc_id: zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in docs.collect()}
