@@ -30,8 +30,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. A document without an id stays."""
-    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates. A document without an id stays.
+
+    The tables of the search are as large as the corpus and go before the next stage needs the disk."""
+    others = store.materialize_alone(spark, lambda: near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "near-duplicates")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

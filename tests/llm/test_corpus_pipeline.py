@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from churnlens.sources import store
 
 ENGLISH, GERMAN = "the cat and the dog went to the house with that thing", "der Hund und die Katze gingen nicht in das Haus"
 COLUMNS = "doc_id bigint, text string, lang string, source string"
@@ -69,3 +70,10 @@ def test_whole_pipeline(spark, tmp_path):
     assert set(found) == {*range(10), 12, 13}
     assert found[0] == texts[0] and found[12] == texts[12]
     assert "passage20" not in found[13] and "last29" in found[13]
+
+
+def test_only_a_list_is_left_of_the_search_for_near_duplicates(spark):
+    store.remove_intermediate_tables(spark)
+    docs = spark.createDataFrame([(i, f"{ENGLISH} {i // 2} " * 5, "en", "src1") for i in range(10)], COLUMNS)
+    assert corpus_pipeline.one_of_each_group(spark, docs, "").count() < 10
+    assert store.remove_intermediate_tables(spark) == 1

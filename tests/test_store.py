@@ -48,3 +48,16 @@ def test_intermediate_tables_are_removed_on_request(spark):
     folders = list(store._intermediate)
     assert store.remove_intermediate_tables(spark) == 2 and store.remove_intermediate_tables(spark) == 0
     assert not any(store.exists(spark, f) for f in folders) and spark.read.parquet(kept).count() == 3
+
+
+def test_tables_behind_a_result_go_when_it_is_written(spark):
+    store.remove_intermediate_tables(spark)
+    before = store.materialize(spark, spark.range(5), "numbers")
+
+    def build():
+        inner = store.materialize_alone(spark, lambda: store.materialize(spark, before, "more-numbers").where("id > 0"), "some-numbers")
+        return inner.where("id > 1")
+
+    found = store.materialize_alone(spark, build, "few-numbers")
+    assert found.count() == 3 and before.count() == 5
+    assert store.remove_intermediate_tables(spark) == 2
