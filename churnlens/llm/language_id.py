@@ -10,6 +10,7 @@ whose two best languages lie close together is flagged as ambiguous.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from churnlens.llm import blocks
 
 SLOTS = 1 << 16
-BLOCK_BYTES = 1 << 20
+#: Small blocks stay in the processor's cache: each trigram looks up a weight for every bit.
+BLOCK_BYTES = 1 << 17
 UNDETERMINED = "und"
+NEW = ["lang_pred", "score", "ambiguous"]
 #: Loss gap between the two best languages below which a text is ambiguous.
 AMBIGUOUS_GAP = 0.1
 SHARPNESS = 5.0
@@ -113,6 +116,17 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> OutputCo
     return OutputCodes(languages, counts)
 
 
+def predicted(model: OutputCodes, texts: pa.Array, letters: pa.Array) -> pa.StructArray:
+    """lang_pred, score and ambiguous of prepared texts; letters: has the text any?"""
+    names, made = np.array(model.languages, object), []
+    for part in blocks.by_size([pa.record_batch([texts, letters], ["text", "letters"])], "text", BLOCK_BYTES):
+        best, score, gap = model.predict(part.column("text"))
+        known = part.column("letters").to_numpy(zero_copy_only=False)
+        made.append(pa.StructArray.from_arrays([pa.array(np.where(known, names[best], UNDETERMINED), pa.string()),
+                                                pa.array(np.where(known, score, 0.0), pa.float64()), pa.array(known & (gap < AMBIGUOUS_GAP))], NEW))
+    return pa.concat_arrays(made)
+
+
 def with_language(df: DataFrame, model: OutputCodes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add lang_pred, score (0 to 1) and ambiguous (boolean) from whole texts.
 
@@ -120,23 +134,17 @@ def with_language(df: DataFrame, model: OutputCodes, text: str = "text", keep: l
     columns of these names are replaced. A text that is null or has no letter
     gets `und` with score 0 and is not ambiguous.
     """
-    new = ["lang_pred", "score", "ambiguous"]
-    keep = [c for c in (df.columns if keep is None else keep) if c not in new]
-    out = df.select(*keep, prepared(text).alias("__text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema if not f.name.startswith("__")]
+    keep = [c for c in (df.columns if keep is None else keep) if c not in NEW]
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        model = shared.value
-        names = np.array(model.languages, object)
-        for batch in blocks.by_size(batches, "__text", BLOCK_BYTES):
-            best, score, gap = model.predict(batch.column("__text"))
-            known = batch.column("__letters").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(np.where(known, names[best], UNDETERMINED), pa.string()),
-                 pa.array(np.where(known, score, 0.0), pa.float64()), pa.array(known & (gap < AMBIGUOUS_GAP))], [*keep, *new])
-
-    return out.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double", "ambiguous boolean"]))
+    def predict(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, letters in columns:
+            yield predicted(shared.value, texts, letters)
+
+    # Only the text goes to Python. If the result counted as deterministic, a filter on it would compute it again.
+    found = F.arrow_udf(predict, "lang_pred string, score double, ambiguous boolean").asNondeterministic()
+    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    return df.select(*keep, found(prepared(text), letters).alias("__found")).select(*keep, *(F.col(f"__found.{c}").alias(c) for c in NEW))
 
 
 def remainder(column: str, n: int):

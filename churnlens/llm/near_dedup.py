@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 HASH_BITS = 44
+#: Bytes of text that are sketched at once.
+BLOCK_BYTES = 1 << 19
 #: Counters of shingles, all in one broadcast array, and how many of them make a row when tasks add theirs up.
 COUNTERS, COUNTERS_A_ROW = 1 << 20, 256
 #: Bits to mark documents with.
@@ -72,7 +74,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, content (a hash of all words), bands[] and shingles[] (sorted, distinct) of texts with words."""
     def run(batches):
-        for batch in blocks.by_size(batches, "text", repeats.BLOCK_BYTES):
+        for batch in blocks.by_size(batches, "text", BLOCK_BYTES):
             codes, bounds = word_codes(batch.column("text"))
             text, shingle = shingles(codes, bounds)
             registers = signatures(text, shingle, np.ones(len(text)), batch.num_rows).reshape(-1, BANDS, ROWS)

@@ -1,7 +1,10 @@
 """Byte-level BPE, token counts and language identification."""
 
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnlens.llm import byte_bpe, language_id, token_counts
@@ -75,3 +78,14 @@ def test_language_odd_texts(spark):
 def test_many_languages_have_distant_codewords():
     code = language_id.codewords(12)
     assert min((code[i] != code[j]).sum() for i in range(12) for j in range(i)) >= code.shape[1] // 4
+
+
+def test_language_of_many_texts_takes_little_memory():
+    model = language_id.OutputCodes(list("abcdefg"), np.random.default_rng(0).random((7, language_id.SLOTS)))
+    texts = pa.array([" made up for this test " * 200] * 500)
+    tracemalloc.start()
+    found = language_id.predicted(model, texts, pa.array([True] * 500))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 500 and len(set(found.field("score").to_pylist())) == 1
+    assert peak < 50 << 20
