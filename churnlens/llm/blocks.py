@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of `column` in each piece take about `limit`
-    bytes. A single longer text forms a piece of its own."""
+    bytes. A single longer text forms a piece of its own. Memory that is free after the
+    last one goes back to the system, since Python workers stay for later tasks."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(size, dtype=np.int64)
@@ -21,6 +22,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
